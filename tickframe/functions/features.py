@@ -146,8 +146,11 @@ def feature_table(labelled: DataFrame, instruments: DataFrame,
 
     Infinities stay.  A series of ``n`` labelled rows keeps ``max(0, n - 21)``.
     """
-    full = add_features(labelled, instruments, chunk_rows=chunk_rows)
-    return full.dropna().select(*FEATURE_TABLE_COLUMNS)
+    full = add_features(labelled, instruments, chunk_rows=chunk_rows).select(*FEATURE_TABLE_COLUMNS)
+    complete = F.lit(True)
+    for c in FEATURE_TABLE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    return full.filter(complete)
 
 
 def feature_group(name: str) -> str:

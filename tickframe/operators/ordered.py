@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_NS = 3_600_000_000_000
@@ -32,27 +32,49 @@ CHUNK = "_chunk"
 OWN = "_own"
 
 
-def add_row_index(df: DataFrame, by: Sequence[str] = ("instrument_id",),
-                  order: Sequence[str] = ("ts_ns", "seq"), time_col: str = "ts_ns",
-                  block_ns: int = HOUR_NS, name: str = IDX) -> DataFrame:
-    """Add a 0-based dense row index per ``by`` group in ``order``.
+def add_position(df: DataFrame, by: Sequence[str], order: Sequence, block: Column,
+                 name: str = IDX, running: dict[str, str] | None = None) -> DataFrame:
+    """Add a 0-based dense position per ``by`` group in ``order``, and running sums.
 
-    The first ordering column must be ``time_col`` (integer nanoseconds), so
-    that time blocks respect the order.
+    ``block`` must be non-decreasing in ``order`` (a time bucket, or a value
+    bucket from quantile boundaries).  Rows are numbered inside each
+    ``(group, block)`` and shifted by the totals of earlier blocks, read from a
+    table with one row per block.  ``running`` maps output names to columns
+    whose inclusive running sum in ``order`` is wanted.
     """
     by = list(by)
-    blk = "_blk"
-    local = "_local"
-    d = df.withColumn(blk, F.expr(f"{time_col} div {int(block_ns)}"))
+    running = running or {}
+    blk, local = "_blk", "_local"
+    d = df.withColumn(blk, block)
     w = Window.partitionBy(*by, blk).orderBy(*order)
     d = d.withColumn(local, F.row_number().over(w) - 1)
-    counts = d.groupBy(*by, blk).agg((F.max(local) + 1).alias("_cnt"))
+    for out, src in running.items():
+        d = d.withColumn(f"_rs_{out}", F.sum(src).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = d.groupBy(*by, blk).agg(
+        (F.max(local) + 1).alias("_cnt"),
+        *[F.sum(src).alias(f"_tot_{o}") for o, src in running.items()])
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, blk, F.coalesce(F.sum("_cnt").over(before), F.lit(0))
-                            .cast("bigint").alias("_off"))
-    return (d.join(offsets, [*by, blk])
-            .withColumn(name, (F.col("_off") + F.col(local)).cast("bigint"))
-            .drop(blk, local, "_off"))
+    offsets = counts.select(
+        *by, blk, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("bigint").alias("_off"),
+        *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_offs_{o}")
+          for o in running])
+    d = (d.join(offsets, [*by, blk])
+         .withColumn(name, (F.col("_off") + F.col(local)).cast("bigint")))
+    for o in running:
+        d = d.withColumn(o, F.col(f"_offs_{o}") + F.col(f"_rs_{o}"))
+    drop = [blk, local, "_off"] + [f"_offs_{o}" for o in running] + [f"_rs_{o}" for o in running]
+    return d.drop(*drop)
+
+
+def add_row_index(df: DataFrame, by: Sequence[str] = ("instrument_id",),
+                  order: Sequence[str] = ("ts_ns", "seq"), time_col: str = "ts_ns",
+                  block_ns: int = HOUR_NS, name: str = IDX) -> DataFrame:
+    """Add a 0-based dense row index per ``by`` group in ``order``.
+
+    The first ordering column must be ``time_col`` (an integer clock), so that
+    the bounded time blocks respect the order.
+    """
+    return add_position(df, by, order, F.expr(f"{time_col} div {int(block_ns)}"), name)
 
 
 def chunked(df: DataFrame, before: int, after: int,
@@ -95,3 +117,17 @@ def own_rows(df: DataFrame) -> DataFrame:
 def series_counts(df: DataFrame, by: Sequence[str] = ("instrument_id",)) -> DataFrame:
     """Row count per series; one row per group, so bounded by the number of series."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
+
+
+def value_blocks(df: DataFrame, by: Sequence[str], value: str, n_blocks: int = 64) -> DataFrame:
+    """Add ``_vb``, a value bucket from approximate quantile boundaries per group.
+
+    Buckets are non-decreasing in ``value`` and equal values share one, so
+    ordered work can be split into bounded ``(group, bucket)`` partitions.
+    """
+    by = list(by)
+    qs = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = df.groupBy(*by).agg(F.percentile_approx(value, qs, 10000).alias("_bounds"))
+    return (df.join(bounds, by)
+            .withColumn("_vb", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
+            .drop("_bounds"))
