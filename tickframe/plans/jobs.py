@@ -8,17 +8,21 @@ folder (see :mod:`tickframe.sources.tables`) and return the stage read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.features import add_features
 from tickframe.operators import book, labels, sampling, splits
-from tickframe.plans import imbalance, quality, runs, validation
+from tickframe.functions.stats import r2_score
+from tickframe.plans import imbalance, linear, quality, runs, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
                                       label_job, new_stages)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS)
 from tickframe.sources.ingest import ingest_report
+from tickframe.sources.runlog import write_results
 from tickframe.sources.tables import read_table, table_shape
 
 
@@ -416,3 +420,174 @@ def concat_results_job(spark, root):
     out = log.select(*RUN_LOG_COLUMNS).unionByName(rec, allowMissingColumns=True)
     types = dict(log.dtypes)
     return out.select(*[F.col(c).cast(types[c]).alias(c) for c in RUN_LOG_COLUMNS])
+
+
+# ---- linear models ---------------------------------------------------------------
+
+def _split_features(spark, root, stages: Stages | None = None):
+    """Feature rows with the chronological 80/20 ``split`` column."""
+    return splits.time_split(_features(spark, root, stages))
+
+
+def _ols_fit(spark, root, models=("ols",), labels_=(linear.TARGET,)):
+    d = _split_features(spark, root)
+    train = d.filter(F.col("split") == "train")
+    scaler, stats = linear.group_stats(train, ["instrument_id"], FEATURES, labels_)
+    fits = linear.fit_models(stats, models)
+    return d, scaler, stats, fits
+
+
+def standardize_job(spark, root):
+    d = _split_features(spark, root).filter(F.col("split") == "train")
+    scaler = linear.scaler_stats(d, ["instrument_id"], FEATURES, [])
+    return linear.standardize_table(scaler, ["instrument_id"])
+
+
+def _coefficients_job(spark, root, model):
+    _, _, stats, fits = _ols_fit(spark, root, (model,))
+    coefs = linear.coefficient_table(spark, stats, fits, model, ["instrument_id"])
+    out = linear.long_coefficients(coefs, ["instrument_id"])
+    if model == "lasso":
+        obj = spark.createDataFrame([(k[0], float(v["lasso"]["objective"])) for k, v in fits.items()],
+                                    "instrument_id bigint, objective double")
+        out = out.join(obj, "instrument_id")
+    return out
+
+
+def fit_ols_job(spark, root):
+    return _coefficients_job(spark, root, "ols")
+
+
+def fit_ridge_job(spark, root):
+    return _coefficients_job(spark, root, "ridge")
+
+
+def fit_lasso_job(spark, root):
+    return _coefficients_job(spark, root, "lasso")
+
+
+def predict_job(spark, root):
+    d, _, stats, fits = _ols_fit(spark, root)
+    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
+    test = d.filter(F.col("split") == "test")
+    return linear.score(test, coefs, ["instrument_id"]).select(
+        "instrument_id", "seq", "ts_ns", F.col(linear.TARGET).alias("y"), "p")
+
+
+def feature_importance_job(spark, root):
+    _, _, stats, fits = _ols_fit(spark, root)
+    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
+    return linear.importance(linear.long_coefficients(coefs, ["instrument_id"]))
+
+
+def horizon_sweep_job(spark, root):
+    """One split and one scaling per instrument; a ridge fit per label."""
+    d, _, stats, _ = _ols_fit(spark, root, (), tuple(LABELS))
+    by = ["instrument_id"]
+    parts = []
+    for li, lab in enumerate(LABELS):
+        fits = linear.fit_models(stats, ("ridge",), label_index=li)
+        coefs = linear.coefficient_table(spark, stats, fits, "ridge", by)
+        scored = linear.score(d, coefs, by).withColumn("y", F.col(lab))
+        m = linear.r2_by(scored, by + ["split"])
+        parts.append(m.withColumn("label", F.lit(lab)))
+    allm = parts[0]
+    for p in parts[1:]:
+        allm = allm.unionByName(p)
+    return (allm.groupBy("instrument_id", "label").pivot("split", ["train", "test"])
+            .agg(F.first("n").alias("n"), F.first("r2").alias("r2"))
+            .select("instrument_id", "label", F.col("train_n").alias("n_train"),
+                    F.col("test_n").alias("n_test"), "train_r2", "test_r2"))
+
+
+def cross_validate_job(spark, root):
+    """Walk-forward folds; scaler and least squares refitted on each fold's training rows."""
+    f = _features(spark, root)
+    folds = splits.walk_forward_folds(f)
+    by = ["instrument_id", "fold"]
+    train = folds.filter(F.col("role") == "train")
+    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
+    fits = linear.fit_models(stats, ("ols",))
+    coefs = linear.coefficient_table(spark, stats, fits, "ols", by)
+    val = folds.filter(F.col("role") == "validate")
+    scored = linear.score(val, coefs, by).withColumn("y", F.col(linear.TARGET))
+    r2 = linear.r2_by(scored, by).withColumnRenamed("n", "n_val")
+    ntr = train.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n_train"))
+    per = r2.join(ntr, by)
+    summary = per.groupBy("instrument_id").agg(F.avg("r2").alias("mean_r2"),
+                                               F.stddev_pop("r2").alias("std_r2"))
+    return per.join(summary, "instrument_id").select(
+        "instrument_id", "fold", "n_train", "n_val", "r2", "mean_r2", "std_r2")
+
+
+def linear_phase_job(spark, root):
+    """OLS, ridge and lasso per instrument; metrics per split, run log and saved models."""
+    stages = new_stages(spark, "linear_phase")
+    d = _split_features(spark, root, stages)
+    train = d.filter(F.col("split") == "train")
+    by = ["instrument_id"]
+    t0 = time.perf_counter()
+    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
+    stat_secs = time.perf_counter() - t0
+    models = ("ols", "ridge", "lasso")
+    fits = linear.fit_models(stats, models)
+    parts = []
+    for m in models:
+        coefs = linear.coefficient_table(spark, stats, fits, m, by)
+        linear.save_linear_model(coefs, stages.path(f"models/{m}"))
+        scored = linear.score(d, coefs, by).withColumn("y", F.col(linear.TARGET))
+        met = linear.split_fit_metrics(scored, by + ["split"]).withColumn("model", F.lit(m))
+        secs = spark.createDataFrame(
+            [(k[0], m, stat_secs + v[m]["secs"]) for k, v in fits.items()],
+            "instrument_id bigint, model string, train_time_sec double")
+        parts.append(met.join(secs, ["instrument_id", "model"]))
+    allm = parts[0]
+    for p in parts[1:]:
+        allm = allm.unionByName(p)
+    metrics = ["r2", "mae_bps", "rmse_bps", "direction_acc_all", "direction_acc_nonzero",
+               "correlation", "pct_zeros"]
+    wide = allm.groupBy("instrument_id", "model", "train_time_sec").pivot("split", ["train", "test"]) \
+        .agg(F.first("n").alias("n"), *[F.first(c).alias(c) for c in metrics])
+    out = wide.select(
+        "instrument_id", "model", F.lit(linear.TARGET).alias("horizon"),
+        F.lit(len(FEATURES)).cast("bigint").alias("n_features"),
+        F.col("train_n").alias("n_train"), F.col("test_n").alias("n_test"), "train_time_sec",
+        *[F.col(f"train_{c}") for c in metrics], *[F.col(f"test_{c}") for c in metrics])
+    write_results(out.withColumn("phase", F.lit("linear")), stages.path("run_log/linear"))
+    return out
+
+
+def pooled_ols_fit_job(spark, root):
+    """One least-squares model over all instruments, split at one shared time."""
+    f = _features(spark, root)
+    cut = splits.shared_time_cut(f, 0.8)
+    d = f.withColumn("_all", F.lit(0).cast("bigint")).withColumn(
+        "split", F.when(F.col("ts_ns") < F.lit(cut), "train").otherwise("test"))
+    by = ["_all"]
+    train = d.filter(F.col("split") == "train")
+    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
+    fits = linear.fit_models(stats, ("ols",))
+    coefs = linear.coefficient_table(spark, stats, fits, "ols", by)
+    test = linear.score(d.filter(F.col("split") == "test"), coefs, by).withColumn(
+        "y", F.col(linear.TARGET))
+    r2 = test.agg(r2_score("y", "p").alias("test_r2"))
+    counts = d.groupBy().agg(F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
+                             F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
+    terms = linear.long_coefficients(coefs, by).drop("_all")
+    return (terms.crossJoin(F.broadcast(counts.crossJoin(r2)))
+            .select("term", "coefficient", F.lit(cut).cast("bigint").alias("cut_ns"),
+                    "n_train", "n_test", "test_r2"))
+
+
+def model_roundtrip_job(spark, root):
+    """Fit OLS per instrument, save it with its scaler, reload, and score test rows twice."""
+    stages = new_stages(spark, "model_roundtrip")
+    d, _, stats, fits = _ols_fit(spark, root)
+    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
+    path = stages.path("models/ols")
+    linear.save_linear_model(coefs, path)
+    loaded = linear.load_linear_model(spark, path)
+    test = d.filter(F.col("split") == "test").select("instrument_id", "seq", *FEATURES)
+    before = linear.score(test, coefs, ["instrument_id"], out="p_before")
+    after = linear.score(test, loaded, ["instrument_id"], out="p_after").select("seq", "p_after")
+    return before.join(after, "seq").select("instrument_id", "seq", "p_before", "p_after")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.features import manifest_position
+from tickframe.functions.moments import column_moments, cross_products
 from tickframe.functions.stats import r2_score
 from tickframe.plans.validation import direction_accuracy, regression_metrics
 from tickframe.schema import FEATURES
@@ -50,67 +51,38 @@ class GroupStats:
 def scaler_stats(train: DataFrame, by: Sequence[str], features: Sequence[str],
                  labels: Sequence[str]) -> DataFrame:
     """Per group: row count, and mean and population std of every feature and label."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in list(features) + list(labels):
-        aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}")]
-    return train.groupBy(*by).agg(*aggs)
-
-
-def standardized(df: DataFrame, scaler: DataFrame, by: Sequence[str], features: Sequence[str],
-                 labels: Sequence[str] = ()) -> DataFrame:
-    """Adds ``_z_f = (f - mean) / scale`` (scale 1 where the std is 0) and centred labels.
-
-    The scaler has one row per group (bounded by the instrument universe), so
-    it is broadcast.
-    """
-    d = df.join(F.broadcast(scaler), list(by))
-    cols = {}
-    for c in features:
-        s = F.col(f"_s_{c}")
-        cols[f"_z_{c}"] = (F.col(c) - F.col(f"_m_{c}")) / F.when(s == 0, F.lit(1.0)).otherwise(s)
-    for c in labels:
-        cols[f"_y_{c}"] = F.col(c) - F.col(f"_m_{c}")
-    return d.withColumns(cols)
-
-
-def cross_products(z: DataFrame, by: Sequence[str], features: Sequence[str],
-                   labels: Sequence[str]) -> DataFrame:
-    """One aggregation: every ``sum(z_i z_j)`` (i <= j), ``sum(z_j y)`` and ``sum(y^2)``."""
-    fs = list(features)
-    aggs = []
-    for i, a in enumerate(fs):
-        for b in fs[i:]:
-            aggs.append(F.sum(F.col(f"_z_{a}") * F.col(f"_z_{b}")).alias(f"_g_{a}__{b}"))
-    for lab in labels:
-        for a in fs:
-            aggs.append(F.sum(F.col(f"_z_{a}") * F.col(f"_y_{lab}")).alias(f"_c_{a}__{lab}"))
-        aggs.append(F.sum(F.col(f"_y_{lab}") * F.col(f"_y_{lab}")).alias(f"_yy_{lab}"))
-    return z.groupBy(*by).agg(*aggs)
+    return column_moments(train, by, list(features) + list(labels))
 
 
 def group_stats(train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES,
                 labels: Sequence[str] = (TARGET,)) -> tuple[DataFrame, dict[tuple, GroupStats]]:
-    """Scaler table and per-group statistics of the training rows."""
+    """Scaler table and per-group standardised Gram statistics of the training rows."""
     by, fs, ls = list(by), list(features), list(labels)
+    cols = fs + ls
     scaler = scaler_stats(train, by, fs, ls).cache()
-    xp = cross_products(standardized(train, scaler, by, fs, ls), by, fs, ls)
+    xp = cross_products(train, scaler, by, cols)
     sc_rows = {tuple(r[c] for c in by): r for r in scaler.collect()}
-    out = {}
-    p = len(fs)
+    mats: dict[tuple, np.ndarray] = {}
+    q = len(cols)
     for r in xp.collect():
         key = tuple(r[c] for c in by)
+        m = mats.setdefault(key, np.zeros((q, q)))
+        m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["v"]
+    out = {}
+    p = len(fs)
+    for key, m in mats.items():
         s = sc_rows[key]
-        g = np.zeros((p, p))
-        for i, a in enumerate(fs):
-            for j in range(i, p):
-                g[i, j] = g[j, i] = r[f"_g_{a}__{fs[j]}"]
-        zy = np.array([[r[f"_c_{a}__{lab}"] for lab in ls] for a in fs]).reshape(p, len(ls))
         std = np.array([s[f"_s_{c}"] for c in fs], dtype=float)
+        scale = np.where(std == 0, 1.0, std)
+        g = m[:p, :p] / np.outer(scale, scale)
+        g[std == 0, :] = 0.0
+        g[:, std == 0] = 0.0
+        zy = m[:p, p:] / scale[:, None]
+        zy[std == 0, :] = 0.0
         out[key] = GroupStats(
             n=int(s["_n"]), mean=np.array([s[f"_m_{c}"] for c in fs], dtype=float),
-            scale=np.where(std == 0, 1.0, std), gram=g, zy=zy,
-            syy=np.array([r[f"_yy_{lab}"] for lab in ls], dtype=float),
-            ybar=np.array([s[f"_m_{lab}"] for lab in ls], dtype=float))
+            scale=scale, gram=g, zy=zy, syy=np.diag(m)[p:].copy(),
+            ybar=np.array([s[f"_m_{c}"] for c in ls], dtype=float))
     return scaler, out
 
 
