@@ -167,3 +167,64 @@ def utc_day(ts_ns: str = "ts_ns") -> Column:
     """UTC calendar date of an epoch-nanosecond column, by integer division."""
     return F.expr(f"date_from_unix_date(cast(({ts_ns} - pmod({ts_ns}, {NS_PER_DAY})) "
                   f"div {NS_PER_DAY} as int))")
+
+
+# ---- The same steps in plain SQL over the stored tables (used as tests) ----
+
+FLAT_EVENTS_SQL = """
+SELECT seq, instrument_id, ts_ns,
+       levels[1].bid_px AS bid_px_0, levels[1].bid_sz AS bid_sz_0,
+       levels[1].ask_px AS ask_px_0, levels[1].ask_sz AS ask_sz_0,
+       levels[2].bid_px AS bid_px_1, levels[2].bid_sz AS bid_sz_1,
+       levels[2].ask_px AS ask_px_1, levels[2].ask_sz AS ask_sz_1,
+       levels[3].bid_px AS bid_px_2, levels[3].bid_sz AS bid_sz_2,
+       levels[3].ask_px AS ask_px_2, levels[3].ask_sz AS ask_sz_2,
+       levels[1].bid_ct AS bid_ct_0, levels[1].ask_ct AS ask_ct_0,
+       CASE WHEN levels[1].ask_px::HUGEINT - levels[1].bid_px
+                 BETWEEN -9223372036854775808 AND 9223372036854775807
+            THEN CAST(levels[1].ask_px::HUGEINT - levels[1].bid_px AS BIGINT) END AS spread,
+       (CAST(levels[1].bid_px AS DOUBLE) + CAST(levels[1].ask_px AS DOUBLE)) / 2 AS mid_price,
+       action, side, depth, sequence
+FROM feed_records
+"""
+
+FEED_TO_BOOK_EVENTS_SQL = FLAT_EVENTS_SQL + "WHERE rtype = 'mbp-10' AND len(levels) >= 3\n"
+
+SELECT_RECORDS_SQL = "SELECT * FROM feed_records WHERE rtype = 'mbp-10'"
+
+FLATTEN_LEVELS_SQL = """
+SELECT seq, bid_px_0, bid_sz_0, ask_px_0, ask_sz_0, bid_px_1, bid_sz_1, ask_px_1, ask_sz_1,
+       bid_px_2, bid_sz_2, ask_px_2, ask_sz_2, bid_ct_0, ask_ct_0, action, side
+FROM (""" + FLAT_EVENTS_SQL + ")"
+
+QUOTE_METRICS_SQL = "SELECT seq, spread, mid_price FROM (" + FLAT_EVENTS_SQL + ")"
+
+DROP_CROSSED_SQL = "SELECT * FROM book_events WHERE bid_px_0 < ask_px_0"
+
+CLEAN_BOOK_EVENTS_SQL = """
+WITH uncrossed AS (
+  SELECT * FROM book_events WHERE bid_px_0 < ask_px_0
+), bounds AS (
+  SELECT instrument_id,
+         round(quantile_cont(spread, 0.001), 3) AS lo,
+         round(quantile_cont(spread, 0.999), 3) AS hi
+  FROM uncrossed GROUP BY instrument_id
+)
+SELECT u.* FROM uncrossed u JOIN bounds b USING (instrument_id)
+WHERE u.spread BETWEEN b.lo AND b.hi
+"""
+
+TRIM_SPREAD_SQL = CLEAN_BOOK_EVENTS_SQL
+
+SCALE_PRICES_SQL = """
+SELECT e.seq, e.mid_price / i.price_scale AS mid_price_usd,
+       CAST(e.spread AS DOUBLE) / i.price_scale AS spread_usd,
+       CAST(e.bid_px_0 AS DOUBLE) / i.price_scale AS bid_px_0_usd,
+       CAST(e.ask_px_0 AS DOUBLE) / i.price_scale AS ask_px_0_usd,
+       CAST(e.bid_px_1 AS DOUBLE) / i.price_scale AS bid_px_1_usd,
+       CAST(e.ask_px_1 AS DOUBLE) / i.price_scale AS ask_px_1_usd,
+       CAST(e.bid_px_2 AS DOUBLE) / i.price_scale AS bid_px_2_usd,
+       CAST(e.ask_px_2 AS DOUBLE) / i.price_scale AS ask_px_2_usd,
+       CASE WHEN e.mid_price > 0 THEN ln(e.mid_price) END AS log_mid
+FROM book_events e JOIN instruments i USING (instrument_id)
+"""

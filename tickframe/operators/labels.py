@@ -84,3 +84,91 @@ def forward_returns_asof(cleaned: DataFrame, horizons_ms: Sequence[int] = HORIZO
     return m.groupBy("seq", *by, "ts_ns").agg(*[
         F.max(F.when(F.col("_h") == h, F.col("_ret"))).alias(f"return_{h}ms_asof")
         for h in horizons_ms])
+
+
+# ---- The same steps in plain SQL over book_events and instruments (used as tests) ----
+
+def _sampled_cte() -> str:
+    from tickframe.operators.sampling import SAMPLED_CTE_SQL
+    return SAMPLED_CTE_SQL
+
+
+RETURNS_CTE_SQL = _sampled_cte() + """, returns AS (
+  SELECT *,
+         lead(log_mid, 1) OVER w - log_mid AS return_50ms,
+         lead(log_mid, 2) OVER w - log_mid AS return_100ms,
+         lead(log_mid, 4) OVER w - log_mid AS return_200ms,
+         lead(log_mid, 10) OVER w - log_mid AS return_500ms
+  FROM (SELECT *, CASE WHEN mid_price > 0 THEN ln(mid_price) END AS log_mid FROM picked)
+  WINDOW w AS (PARTITION BY instrument_id ORDER BY ts_ns, seq)
+), labelled AS (
+  SELECT r.seq, r.instrument_id, r.ts_ns, r.mid_price, r.spread,
+         r.bid_px_0, r.bid_sz_0, r.ask_px_0, r.ask_sz_0, r.bid_px_1, r.bid_sz_1, r.ask_px_1,
+         r.ask_sz_1, r.bid_px_2, r.bid_sz_2, r.ask_px_2, r.ask_sz_2,
+         r.mid_price / i.price_scale AS mid_price_usd, r.log_mid,
+         r.return_50ms, r.return_100ms, r.return_200ms, r.return_500ms
+  FROM returns r JOIN instruments i USING (instrument_id)
+  WHERE r.return_50ms IS NOT NULL AND r.return_100ms IS NOT NULL
+    AND r.return_200ms IS NOT NULL AND r.return_500ms IS NOT NULL
+)"""
+
+FORWARD_RETURNS_SQL = ("WITH " + RETURNS_CTE_SQL + """
+SELECT seq, instrument_id, log_mid, return_50ms, return_100ms, return_200ms, return_500ms
+FROM returns
+""")
+
+LABEL_SNAPSHOTS_SQL = "WITH " + RETURNS_CTE_SQL + "\nSELECT * FROM labelled\n"
+
+SIGN_DISTRIBUTION_SQL = "WITH " + RETURNS_CTE_SQL + """, v AS (
+  SELECT instrument_id, 'return_50ms' AS label, return_50ms AS x FROM labelled
+  UNION ALL SELECT instrument_id, 'return_100ms', return_100ms FROM labelled
+  UNION ALL SELECT instrument_id, 'return_200ms', return_200ms FROM labelled
+  UNION ALL SELECT instrument_id, 'return_500ms', return_500ms FROM labelled
+), c AS (
+  SELECT instrument_id, label, count(*) AS n, count(*) FILTER (WHERE x = 0) AS n_zero,
+         count(*) FILTER (WHERE x > 0) AS n_up, count(*) FILTER (WHERE x < 0) AS n_down
+  FROM v GROUP BY instrument_id, label
+)
+SELECT *, n_zero / n AS zero_share, n_up / n AS up_share, n_down / n AS down_share,
+       CASE WHEN n_up + n_down = 0 THEN 0.0 ELSE n_up / (n_up + n_down) END AS up_share_nonzero
+FROM c
+"""
+
+LABEL_STATS_SQL = "WITH " + RETURNS_CTE_SQL + """, valid AS (
+  SELECT instrument_id, 'return_50ms' AS label, count(return_50ms) AS n_valid FROM returns GROUP BY 1
+  UNION ALL SELECT instrument_id, 'return_100ms', count(return_100ms) FROM returns GROUP BY 1
+  UNION ALL SELECT instrument_id, 'return_200ms', count(return_200ms) FROM returns GROUP BY 1
+  UNION ALL SELECT instrument_id, 'return_500ms', count(return_500ms) FROM returns GROUP BY 1
+), v AS (
+  SELECT instrument_id, 'return_50ms' AS label, return_50ms AS x FROM labelled
+  UNION ALL SELECT instrument_id, 'return_100ms', return_100ms FROM labelled
+  UNION ALL SELECT instrument_id, 'return_200ms', return_200ms FROM labelled
+  UNION ALL SELECT instrument_id, 'return_500ms', return_500ms FROM labelled
+), s AS (
+  SELECT instrument_id, label, count(x) AS n, avg(x) * 10000 AS mean_bps,
+         stddev_samp(x) * 10000 AS std_bps
+  FROM v GROUP BY instrument_id, label
+)
+SELECT valid.instrument_id, valid.label, valid.n_valid, coalesce(s.n, 0) AS n, s.mean_bps, s.std_bps
+FROM valid LEFT JOIN s USING (instrument_id, label)
+"""
+
+FORWARD_RETURNS_ASOF_SQL = """
+WITH """ + _sampled_cte().split(", span AS")[0] + """, ev AS (
+  SELECT seq, instrument_id, ts_ns, CASE WHEN mid_price > 0 THEN ln(mid_price) END AS log_mid
+  FROM cleaned
+), h AS (SELECT * FROM (VALUES (50), (100), (200), (500)) t(h)),
+probe AS (
+  SELECT e.seq, e.instrument_id, e.ts_ns, e.log_mid, h.h,
+         (SELECT f.log_mid FROM ev f
+          WHERE f.instrument_id = e.instrument_id AND f.ts_ns >= e.ts_ns + h.h * 1000000
+          ORDER BY f.ts_ns, f.seq LIMIT 1) AS fut
+  FROM ev e CROSS JOIN h
+)
+SELECT seq, instrument_id, ts_ns,
+       max(fut - log_mid) FILTER (WHERE h = 50) AS return_50ms_asof,
+       max(fut - log_mid) FILTER (WHERE h = 100) AS return_100ms_asof,
+       max(fut - log_mid) FILTER (WHERE h = 200) AS return_200ms_asof,
+       max(fut - log_mid) FILTER (WHERE h = 500) AS return_500ms_asof
+FROM probe GROUP BY seq, instrument_id, ts_ns
+"""

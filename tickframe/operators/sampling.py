@@ -171,3 +171,47 @@ def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 42,
     """
     return (df.withColumn("_h", hash_key(seed, *key))
             .orderBy("_h", *key).limit(int(n)).drop("_h"))
+
+
+# ---- The same steps in plain SQL over book_events (used as tests) ----
+
+ORDER_BY_TIME_SQL = """
+SELECT seq, instrument_id, ts_ns,
+       row_number() OVER (PARTITION BY instrument_id ORDER BY ts_ns, seq) - 1 AS row_index
+FROM book_events
+"""
+
+PREVIEW_SQL = """
+SELECT instrument_id, 'head' AS "end", k AS position, seq, ts_ns FROM (
+  SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY ts_ns, seq) AS k FROM book_events)
+WHERE k <= 5
+UNION ALL
+SELECT instrument_id, 'tail', k, seq, ts_ns FROM (
+  SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY ts_ns DESC, seq DESC) AS k
+  FROM book_events)
+WHERE k <= 5
+"""
+
+# Cleaned events, then the events each 50 ms clock tick picks.
+SAMPLED_CTE_SQL = """
+uncrossed AS (
+  SELECT * FROM book_events WHERE bid_px_0 < ask_px_0
+), bounds AS (
+  SELECT instrument_id, round(quantile_cont(spread, 0.001), 3) AS lo,
+         round(quantile_cont(spread, 0.999), 3) AS hi
+  FROM uncrossed GROUP BY instrument_id
+), cleaned AS (
+  SELECT u.* FROM uncrossed u JOIN bounds b USING (instrument_id)
+  WHERE u.spread BETWEEN b.lo AND b.hi
+), span AS (
+  SELECT instrument_id, min(ts_ns) AS t0, max(ts_ns) AS tmax FROM cleaned GROUP BY instrument_id
+), bucketed AS (
+  SELECT c.*, (c.ts_ns - s.t0 + 49999999) // 50000000 AS b, s.t0, s.tmax
+  FROM cleaned c JOIN span s USING (instrument_id)
+), picked AS (
+  SELECT * EXCLUDE (rn, b, t0, tmax) FROM (
+    SELECT *, row_number() OVER (PARTITION BY instrument_id, b ORDER BY ts_ns DESC, seq DESC) AS rn
+    FROM bucketed WHERE t0 + b * 50000000 < tmax) WHERE rn = 1
+)"""
+
+SAMPLE_SNAPSHOTS_SQL = "WITH " + SAMPLED_CTE_SQL + "\nSELECT * FROM picked\n"

@@ -22,7 +22,7 @@ from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, event
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS)
 from tickframe.sources.ingest import ingest_report
-from tickframe.sources.runlog import write_results
+from tickframe.sources.runlog import read_results, write_results
 from tickframe.sources.tables import read_table, table_shape
 
 
@@ -591,3 +591,20 @@ def model_roundtrip_job(spark, root):
     before = linear.score(test, coefs, ["instrument_id"], out="p_before")
     after = linear.score(test, loaded, ["instrument_id"], out="p_after").select("seq", "p_after")
     return before.join(after, "seq").select("instrument_id", "seq", "p_before", "p_after")
+
+
+def run_log_roundtrip_job(spark, root):
+    """Write each phase's runs as a CSV log of the columns it fills, read all back by name."""
+    stages = new_stages(spark, "run_logs")
+    log = _t(spark, root, "run_log")
+    schema = dict(log.dtypes)
+    filled = log.groupBy("phase").agg(*[F.count(c).alias(c) for c in RUN_LOG_COLUMNS if c != "phase"])
+    paths = []
+    for row in filled.collect():
+        phase = row["phase"]
+        cols = [c for c in RUN_LOG_COLUMNS if c == "phase" or row[c] > 0]
+        path = stages.path(f"run_log/{phase}")
+        write_results(log.filter(F.col("phase") == phase).select(*cols), path, "overwrite")
+        paths.append(path)
+    paths.append(stages.path("run_log/never_written"))
+    return read_results(spark, paths, schema)

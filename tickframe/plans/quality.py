@@ -305,3 +305,110 @@ def feed_quality_by_day(events: DataFrame) -> DataFrame:
         F.count_if(is_crossed()).cast("bigint").alias("n_crossed"),
         F.min("spread").alias("min_spread"), F.max("spread").alias("max_spread"),
         F.min("ts_ns").alias("start_ns"), F.max("ts_ns").alias("end_ns")))
+
+
+# ---- The same reports in plain SQL over the stored tables (used as tests) ----
+
+SPREAD_QUANTILES_SQL = """
+WITH a AS (
+  SELECT instrument_id,
+         quantile_cont(spread, [0.001, 0.01, 0.5, 0.99, 0.999]::DOUBLE[]) AS v
+  FROM book_events WHERE bid_px_0 < ask_px_0 GROUP BY instrument_id
+)
+SELECT instrument_id, ([0.001, 0.01, 0.5, 0.99, 0.999]::DOUBLE[])[i] AS q,
+       CAST(v[i] AS DOUBLE) AS spread_q
+FROM a, range(1, 6) t(i)
+"""
+
+PRICE_RANGES_SQL = """
+SELECT instrument_id, count(*) AS n, min(spread) AS min_spread, max(spread) AS max_spread,
+       min(mid_price) AS min_mid_price, max(mid_price) AS max_mid_price
+FROM book_events GROUP BY instrument_id
+"""
+
+CHECK_MONOTONIC_SQL = """
+WITH s AS (
+  SELECT instrument_id,
+         ts_ns < lag(ts_ns) OVER (PARTITION BY instrument_id ORDER BY seq) AS back
+  FROM book_events
+)
+SELECT instrument_id, count(*) AS n, count(*) FILTER (WHERE back) AS n_backward,
+       count(*) FILTER (WHERE back) = 0 AS monotonic
+FROM s GROUP BY instrument_id
+"""
+
+COUNT_CROSSED_SQL = """
+SELECT instrument_id, count(*) AS n,
+       count(*) FILTER (WHERE bid_px_0 >= ask_px_0) AS n_crossed,
+       count(*) FILTER (WHERE bid_px_0 >= ask_px_0) / count(*) AS crossed_share
+FROM book_events GROUP BY instrument_id
+"""
+
+TIME_COVERAGE_SQL = """
+SELECT instrument_id, min(ts_ns) AS start_ns, max(ts_ns) AS end_ns,
+       CAST(max(ts_ns) - min(ts_ns) AS DOUBLE) / 1e9 AS seconds,
+       CAST(max(ts_ns) - min(ts_ns) AS DOUBLE) / 1e9 / 3600 AS hours,
+       count(*) AS events
+FROM book_events GROUP BY instrument_id
+"""
+
+NONFINITE_COUNTS_SQL = """
+SELECT 'y' AS "column", count(*) AS n, count(*) FILTER (WHERE y IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(y)) AS n_nan,
+       count(*) FILTER (WHERE y = 'inf'::DOUBLE) AS n_pos_inf,
+       count(*) FILTER (WHERE y = '-inf'::DOUBLE) AS n_neg_inf
+FROM signal_scores
+UNION ALL
+SELECT 'p', count(*), count(*) FILTER (WHERE p IS NULL), count(*) FILTER (WHERE isnan(p)),
+       count(*) FILTER (WHERE p = 'inf'::DOUBLE), count(*) FILTER (WHERE p = '-inf'::DOUBLE)
+FROM signal_scores
+"""
+
+DESCRIBE_COLUMNS_SQL = """
+WITH v AS (
+  SELECT 'y' AS "column", y AS x FROM signal_scores WHERE y IS NOT NULL AND NOT isnan(y)
+  UNION ALL
+  SELECT 'p', p FROM signal_scores WHERE p IS NOT NULL AND NOT isnan(p)
+)
+SELECT "column", count(*) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
+       quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM v GROUP BY "column"
+"""
+
+SIZE_AUDIT_SQL = """
+WITH v AS (
+  SELECT instrument_id, 'bid_sz_0' AS "column", CAST(bid_sz_0 AS DOUBLE) AS x FROM book_events
+  UNION ALL SELECT instrument_id, 'ask_sz_0', CAST(ask_sz_0 AS DOUBLE) FROM book_events
+  UNION ALL SELECT instrument_id, 'bid_sz_1', CAST(bid_sz_1 AS DOUBLE) FROM book_events
+  UNION ALL SELECT instrument_id, 'ask_sz_1', CAST(ask_sz_1 AS DOUBLE) FROM book_events
+  UNION ALL SELECT instrument_id, 'bid_sz_2', CAST(bid_sz_2 AS DOUBLE) FROM book_events
+  UNION ALL SELECT instrument_id, 'ask_sz_2', CAST(ask_sz_2 AS DOUBLE) FROM book_events
+  UNION ALL SELECT instrument_id, 'imbalance_0_raw',
+         CASE WHEN CAST(bid_sz_0 AS DOUBLE) + ask_sz_0 <> 0
+              THEN (CAST(bid_sz_0 AS DOUBLE) - ask_sz_0) / (CAST(bid_sz_0 AS DOUBLE) + ask_sz_0) END
+  FROM book_events
+)
+SELECT instrument_id, "column", count(x) AS n, min(x) AS min, max(x) AS max, avg(x) AS mean,
+       count(*) FILTER (WHERE x = 0) AS n_zero
+FROM v GROUP BY instrument_id, "column"
+"""
+
+FEED_QUALITY_BY_DAY_SQL = """
+WITH e AS (
+  SELECT instrument_id, seq, ts_ns, levels[1].bid_px AS b, levels[1].ask_px AS a,
+         CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day
+  FROM feed_records WHERE rtype = 'mbp-10' AND len(levels) >= 3
+), g AS (
+  SELECT instrument_id, day, ts_ns,
+         CASE WHEN a::HUGEINT - b BETWEEN -9223372036854775808 AND 9223372036854775807
+              THEN CAST(a::HUGEINT - b AS BIGINT) END AS spread,
+         b >= a AS crossed,
+         ts_ns < lag(ts_ns) OVER (PARTITION BY instrument_id, day ORDER BY seq) AS back
+  FROM e
+)
+SELECT instrument_id, day, count(*) AS n, count(*) FILTER (WHERE back) AS n_backward,
+       count(*) FILTER (WHERE crossed) AS n_crossed, min(spread) AS min_spread,
+       max(spread) AS max_spread, min(ts_ns) AS start_ns, max(ts_ns) AS end_ns
+FROM g GROUP BY instrument_id, day
+"""

@@ -337,3 +337,201 @@ def run_record(scores: DataFrame, run_log: DataFrame) -> DataFrame:
     cols += [F.coalesce(F.col(f"{s}_n"), F.lit(0)).cast("bigint").alias(f"n_{s}") for s in splits]
     cols += [F.col(f"{s}_{c}").alias(f"{s}_{c}") for s in splits for c in metrics]
     return out.select(*cols)
+
+
+# ---- The same reports in plain SQL over signal_scores (used as tests) ----
+
+SCORED_ROWS_SQL = """
+scored AS (
+  SELECT DISTINCT ON (run_id, seq) *
+  FROM signal_scores
+  WHERE split = 'test' AND y IS NOT NULL AND p IS NOT NULL AND NOT isnan(y) AND NOT isnan(p)
+)"""
+
+REGRESSION_METRICS_SQL = "WITH" + SCORED_ROWS_SQL + """
+SELECT run_id, count(*) AS n,
+       CASE WHEN var_pop(y) = 0 THEN CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2,
+       avg(abs(y - p)) * 10000 AS mae_bps, sqrt(avg((y - p) * (y - p))) * 10000 AS rmse_bps,
+       CASE WHEN stddev_pop(y) = 0 OR stddev_pop(p) = 0 THEN NULL
+            ELSE covar_pop(y, p) / (stddev_pop(y) * stddev_pop(p)) END AS correlation,
+       count(*) FILTER (WHERE y = 0) / count(*) AS pct_zeros
+FROM scored GROUP BY run_id
+"""
+
+DIRECTION_ACCURACY_SQL = "WITH" + SCORED_ROWS_SQL + """
+SELECT run_id, count(*) AS n, count(*) FILTER (WHERE y <> 0) AS n_nonzero,
+       count(*) FILTER (WHERE sign(y) = sign(p)) / count(*) AS acc_all,
+       CASE WHEN count(*) FILTER (WHERE y <> 0) > 0
+            THEN count(*) FILTER (WHERE y <> 0 AND sign(y) = sign(p))
+                 / count(*) FILTER (WHERE y <> 0) END AS acc_nonzero
+FROM scored GROUP BY run_id
+"""
+
+DEAD_ZONE_ACCURACY_SQL = "WITH" + SCORED_ROWS_SQL + """, m AS (
+  SELECT *, abs(y) * 10000 > 0.5 AS mv, sign(y) = sign(p) AS ok FROM scored
+)
+SELECT run_id, count(*) AS n, count(*) FILTER (WHERE mv) AS n_moves,
+       count(*) FILTER (WHERE mv) / count(*) AS move_share,
+       CASE WHEN count(*) FILTER (WHERE mv) > 0
+            THEN count(*) FILTER (WHERE mv AND ok) / count(*) FILTER (WHERE mv) END AS acc_all,
+       CASE WHEN count(*) FILTER (WHERE mv AND y > 0) > 0
+            THEN count(*) FILTER (WHERE mv AND y > 0 AND ok) / count(*) FILTER (WHERE mv AND y > 0)
+            END AS acc_up,
+       CASE WHEN count(*) FILTER (WHERE mv AND y < 0) > 0
+            THEN count(*) FILTER (WHERE mv AND y < 0 AND ok) / count(*) FILTER (WHERE mv AND y < 0)
+            END AS acc_down
+FROM m GROUP BY run_id
+"""
+
+_RANKED = """, ranked AS (
+  SELECT *,
+         rank() OVER (PARTITION BY {g} ORDER BY y)
+           + (count(*) OVER (PARTITION BY {g}, y) - 1) / 2.0 AS ry,
+         rank() OVER (PARTITION BY {g} ORDER BY p)
+           + (count(*) OVER (PARTITION BY {g}, p) - 1) / 2.0 AS rp
+  FROM {src}
+)"""
+
+_IC = """CASE WHEN stddev_pop(ry) = 0 OR stddev_pop(rp) = 0 THEN NULL
+            ELSE covar_pop(ry, rp) / (stddev_pop(ry) * stddev_pop(rp)) END"""
+
+_R2 = """CASE WHEN var_pop(y) = 0 THEN CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END"""
+
+INFORMATION_COEFFICIENT_SQL = ("WITH" + SCORED_ROWS_SQL + _RANKED.format(g="run_id", src="scored")
+                               + f"\nSELECT run_id, count(*) AS n, {_IC} AS ic FROM ranked GROUP BY run_id\n")
+
+_DAILY = ("WITH" + SCORED_ROWS_SQL + """, d AS (
+  SELECT *, CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day FROM scored
+), big AS (
+  SELECT * FROM d WHERE (run_id, day) IN (
+    SELECT (run_id, day) FROM d GROUP BY run_id, day HAVING count(*) > 10)
+)""" + _RANKED.format(g="run_id, day", src="big") + f""", daily AS (
+  SELECT run_id, day, count(*) AS n, {_IC} AS ic, {_R2} AS r2 FROM ranked GROUP BY run_id, day
+)""")
+
+DAILY_METRICS_SQL = _DAILY + "\nSELECT * FROM daily\n"
+
+IC_STABILITY_SQL = _DAILY + """
+SELECT run_id, count(*) AS n_days, avg(ic) AS ic_mean, stddev_pop(ic) AS ic_std,
+       min(ic) AS ic_min, max(ic) AS ic_max,
+       CASE WHEN stddev_pop(ic) <> 0 THEN avg(ic) / (stddev_pop(ic) / sqrt(count(*))) END AS t_stat,
+       count(*) FILTER (WHERE ic > 0) AS positive_days,
+       count(*) FILTER (WHERE ic > 0) / count(*) AS positive_share, avg(r2) AS mean_r2
+FROM daily WHERE ic IS NOT NULL GROUP BY run_id
+"""
+
+TRADING_DAYS_SQL = """
+WITH u AS (
+  SELECT run_id,
+         CASE WHEN max(abs(ts_ns)) >= 1e17 THEN 'ns' WHEN max(abs(ts_ns)) >= 1e14 THEN 'us'
+              WHEN max(abs(ts_ns)) >= 1e11 THEN 'ms' ELSE 's' END AS unit
+  FROM signal_scores GROUP BY run_id
+), d AS (
+  SELECT s.run_id, u.unit,
+         DATE '1970-01-01' + CAST(s.ts_ns //
+           CASE u.unit WHEN 'ns' THEN 86400000000000 WHEN 'us' THEN 86400000000
+                       WHEN 'ms' THEN 86400000 ELSE 86400 END AS INTEGER) AS day
+  FROM signal_scores s JOIN u USING (run_id)
+)
+SELECT run_id, unit, count(DISTINCT day) AS n_days, min(day) AS first_day, max(day) AS last_day
+FROM d GROUP BY run_id, unit
+"""
+
+PREDICTION_MOMENTS_SQL = "WITH" + SCORED_ROWS_SQL + """
+SELECT run_id, count(*) AS n, avg(p * 10000) AS mean_p_bps, stddev_pop(p * 10000) AS std_p_bps,
+       avg(y * 10000) AS mean_y_bps, stddev_pop(y * 10000) AS std_y_bps
+FROM scored GROUP BY run_id
+"""
+
+CALIBRATION_QUANTILES_SQL = "WITH" + SCORED_ROWS_SQL + """, a AS (
+  SELECT run_id,
+         quantile_cont(p * 10000, [0.01, 0.05, 0.10, 0.90, 0.95, 0.99]::DOUBLE[]) AS qp,
+         quantile_cont(y * 10000, [0.01, 0.05, 0.10, 0.90, 0.95, 0.99]::DOUBLE[]) AS qy
+  FROM scored GROUP BY run_id
+)
+SELECT run_id, ([0.01, 0.05, 0.10, 0.90, 0.95, 0.99]::DOUBLE[])[i] AS q, qp[i] AS p_bps, qy[i] AS y_bps
+FROM a, range(1, 7) t(i)
+"""
+
+THRESHOLD_PNL_SQL = "WITH" + SCORED_ROWS_SQL + """, t AS (
+  SELECT run_id, CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day,
+         CASE WHEN p * 10000 > 2 THEN 1.0 WHEN p * 10000 < -2 THEN -1.0 END * y * 10000 - 0.5 AS pnl
+  FROM scored
+)
+SELECT run_id, count(pnl) AS n_trades, count(DISTINCT day) AS n_days,
+       count(pnl) / count(DISTINCT day) AS trades_per_day,
+       CASE WHEN count(pnl) > 0 THEN count(*) FILTER (WHERE pnl > 0) / count(pnl) END AS win_rate,
+       avg(pnl) AS mean_pnl_bps, stddev_pop(pnl) AS std_pnl_bps, sum(pnl) AS total_pnl_bps
+FROM t GROUP BY run_id
+"""
+
+_HIST = """, r AS (
+  SELECT {g}, min(v) AS mn, max(v) AS mx FROM vals GROUP BY {g}
+), rr AS (
+  SELECT {g}, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS a,
+         CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS z FROM r
+), b AS (
+  SELECT {g}, least(100, CAST(floor((v - a) / ((z - a) / 100.0)) AS BIGINT) + 1) AS bin, count(*) AS c
+  FROM vals JOIN rr USING ({g}) GROUP BY ALL
+)
+SELECT g.*, coalesce(b.c, 0) AS count FROM (
+  SELECT {g}, i AS bin, a + (i - 1) * (z - a) / 100 AS lo, a + i * (z - a) / 100 AS hi
+  FROM rr, range(1, 101) t(i)
+) g LEFT JOIN b USING ({g}, bin)
+"""
+
+RESIDUAL_HISTOGRAM_SQL = ("WITH" + SCORED_ROWS_SQL
+                          + ", vals AS (SELECT run_id, (y - p) * 10000 AS v FROM scored)"
+                          + _HIST.format(g="run_id"))
+
+RETURN_HISTOGRAMS_SQL = ("WITH" + SCORED_ROWS_SQL + """, vals AS (
+  SELECT run_id, 'p' AS series, p * 10000 AS v FROM scored
+  UNION ALL SELECT run_id, 'y', y * 10000 FROM scored
+  UNION ALL SELECT run_id, 'abs_p', abs(p) * 10000 FROM scored
+)""" + _HIST.format(g="run_id, series"))
+
+SORTED_CUMULATIVE_RETURN_SQL = "WITH" + SCORED_ROWS_SQL + """
+SELECT run_id, seq, row_number() OVER w AS position, p * 10000 AS p_bps,
+       sum(y * 10000) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_y_bps
+FROM scored
+WINDOW w AS (PARTITION BY run_id ORDER BY p, seq)
+"""
+
+LATENCY_DECAY_SQL = "WITH" + SCORED_ROWS_SQL + """, lat AS (
+  SELECT * FROM (VALUES (0, 0), (10, 0), (20, 0), (50, 0), (100, 0), (200, 1)) v(latency_ms, shift)
+), o AS (
+  SELECT run_id, instrument_id, y, p,
+         row_number() OVER (PARTITION BY run_id, instrument_id ORDER BY ts_ns, seq) AS k
+  FROM scored
+), pairs0 AS (
+  SELECT a.run_id, l.latency_ms, l.shift, a.y, b.p
+  FROM o a CROSS JOIN lat l
+  JOIN o b ON b.run_id = a.run_id AND b.instrument_id = a.instrument_id AND b.k = a.k - l.shift
+), pairs AS (
+  SELECT * FROM pairs0
+)""" + _RANKED.format(g="run_id, latency_ms", src="pairs") + f"""
+SELECT run_id, CAST(latency_ms AS BIGINT) AS latency_ms, CAST(shift AS BIGINT) AS shift,
+       count(*) AS n, {_R2} AS r2, {_IC} AS ic,
+       CASE WHEN stddev_pop(y) = 0 OR stddev_pop(p) = 0 THEN NULL
+            ELSE covar_pop(y, p) / (stddev_pop(y) * stddev_pop(p)) END AS correlation
+FROM ranked
+WHERE shift < (SELECT count(*) FROM scored s WHERE s.run_id = ranked.run_id)
+GROUP BY run_id, latency_ms, shift
+"""
+
+IC_BY_STRENGTH_SQL = "WITH" + SCORED_ROWS_SQL + """, e AS (
+  SELECT run_id, quantile_cont(abs(p), [0, 0.25, 0.5, 0.75, 0.9, 1]::DOUBLE[]) AS q
+  FROM scored GROUP BY run_id
+), banded AS (
+  SELECT s.run_id, s.y, s.p, i AS band, e.q[i] AS lo, e.q[i + 1] AS hi
+  FROM scored s JOIN e USING (run_id), range(1, 6) t(i)
+  WHERE abs(s.p) >= e.q[i] AND abs(s.p) < e.q[i + 1]
+), big AS (
+  SELECT * FROM banded WHERE (run_id, band) IN (
+    SELECT (run_id, band) FROM banded GROUP BY run_id, band HAVING count(*) > 10)
+)""" + _RANKED.format(g="run_id, band", src="big") + f"""
+SELECT run_id, CAST(band AS BIGINT) AS band, lo, hi, count(*) AS n, {_IC} AS ic
+FROM ranked GROUP BY run_id, band, lo, hi
+"""

@@ -34,3 +34,24 @@ def ingest_totals(report: DataFrame) -> DataFrame:
     return (report.rollup("file_id")
             .agg(F.sum("all_records").alias("all_records"),
                  F.sum("kept_records").alias("kept_records")))
+
+
+# ---- The same reports in plain SQL over the stored tables (used as tests) ----
+
+INGEST_REPORT_SQL = """
+WITH c AS (
+  SELECT file_id, count(*) AS all_records, count(*) FILTER (WHERE rtype = 'mbp-10') AS kept_records
+  FROM feed_records GROUP BY file_id
+)
+SELECT f.file_id, f.path, f.session_date, CAST(f.declared_records AS BIGINT) AS declared_records,
+       coalesce(c.all_records, 0) AS all_records, coalesce(c.kept_records, 0) AS kept_records,
+       CASE WHEN coalesce(c.all_records, 0) = 0 THEN 'missing'
+            WHEN f.declared_records IS NOT NULL AND coalesce(c.all_records, 0) < f.declared_records
+              THEN 'short'
+            ELSE 'ok' END AS status
+FROM feed_files f LEFT JOIN c USING (file_id)
+"""
+
+FEED_TABLE_SHAPE_SQL = """
+SELECT file_id, count(*) AS rows, 11 AS n_columns FROM feed_records GROUP BY ROLLUP (file_id)
+"""

@@ -9,6 +9,7 @@ lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,14 @@ def stage_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or tickframe.stage.dir")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir or tickframe.stage.dir")
+        # A single-machine session with nothing configured: its own temporary
+        # folder is shared by every task, so it serves as the stage folder.
+        root = tempfile.mkdtemp(prefix="tickframe-")
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+        spark.conf.set("tickframe.stage.dir", root)
     return root.rstrip("/")
 
 
