@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.operators.book import with_price_scale
+from tickframe.operators.book import log_mid, with_price_scale
 from tickframe.operators.ordered import (DEFAULT_CHUNK_ROWS, IDX, add_row_index, chunk_window,
                                          chunked, own_rows)
 from tickframe.schema import FEATURE_GROUPS, FEATURE_TABLE_COLUMNS, FEATURES, LEVELS
@@ -127,6 +127,8 @@ def add_features(snapshots: DataFrame, instruments: DataFrame,
     d = with_price_scale(snapshots, instruments)
     if "mid_price_usd" not in d.columns:
         d = d.withColumn("mid_price_usd", F.col("mid_price") / F.col("price_scale"))
+    if "log_mid" not in d.columns:
+        d = d.withColumn("log_mid", log_mid())
     d = d.withColumns(usd_price_columns())
     d = d.withColumns(book_shape_columns())
     d = chunked(add_row_index(d, by), before=LOOKBACK_ROWS, after=0, chunk_rows=chunk_rows)

@@ -103,15 +103,11 @@ def lasso_objective(g, c, syy, n, alpha, w) -> float:
     return float((syy - 2.0 * c @ w + w @ g @ w) / (2.0 * n) + alpha * np.abs(w).sum())
 
 
-def solve_lasso(g: np.ndarray, c: np.ndarray, syy: float, n: int, alpha: float = LASSO_ALPHA,
-                max_sweeps: int = LASSO_MAX_SWEEPS, tol: float = 1e-13) -> np.ndarray:
-    """Minimiser of ``SSE / (2n) + alpha * |w|_1`` by cyclic coordinate descent on ``Z'Z``."""
+def _lasso_cd(g, c, lam, w, max_sweeps, tol):
+    """Cyclic coordinate descent from ``w``; stops when no coordinate moves by ``tol``."""
     p = g.shape[0]
-    w = np.zeros(p)
-    grad = c.astype(float).copy()          # c - G w
-    diag = np.diag(g).copy()
-    lam = n * alpha
-    scale = max(np.abs(c).max(initial=0.0), 1e-300)
+    grad = c - g @ w
+    diag = np.diag(g)
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
@@ -124,11 +120,50 @@ def solve_lasso(g: np.ndarray, c: np.ndarray, syy: float, n: int, alpha: float =
                 grad -= g[:, j] * d
                 w[j] = new
                 biggest = max(biggest, abs(d) * diag[j])
-        if biggest <= tol * scale:
+        if biggest <= tol:
             break
     return w
 
 
+def _lasso_polish(g, c, lam, w):
+    """Exact minimiser on ``w``'s active set and signs, if it satisfies the optimality conditions."""
+    active = np.flatnonzero(w != 0)
+    signs = np.sign(w[active])
+    out = np.zeros_like(w)
+    if active.size:
+        try:
+            out[active] = np.linalg.solve(g[np.ix_(active, active)], c[active] - lam * signs)
+        except np.linalg.LinAlgError:
+            return None
+        if np.any(np.sign(out[active]) != signs):
+            return None
+    grad = c - g @ out
+    inactive = np.setdiff1d(np.arange(len(w)), active)
+    if inactive.size and np.any(np.abs(grad[inactive]) > lam * (1 + 1e-9)):
+        return None
+    return out
+
+
+def solve_lasso(g: np.ndarray, c: np.ndarray, syy: float, n: int, alpha: float = LASSO_ALPHA,
+                max_sweeps: int = LASSO_MAX_SWEEPS) -> np.ndarray:
+    """Minimiser of ``SSE / (2n) + alpha * |w|_1``.
+
+    Coordinate descent on ``Z'Z`` finds the active set and signs; the exact
+    minimiser on that set is then solved directly and accepted when the
+    optimality conditions hold, otherwise descent continues to a tight
+    tolerance.
+    """
+    lam = n * alpha
+    scale = max(float(np.abs(c).max(initial=0.0)), 1e-300)
+    w = np.zeros(g.shape[0])
+    for tol in (1e-6, 1e-9, 1e-12):
+        w = _lasso_cd(g, c.astype(float), lam, w, max_sweeps, tol * scale)
+        exact = _lasso_polish(g, c.astype(float), lam, w)
+        if exact is not None:
+            return exact
+    return w
+
+
 def fit_models(stats: dict[tuple, GroupStats], models: Sequence[str] = ("ols",),
                label_index: int = 0, ridge_alpha: float = RIDGE_ALPHA,
                lasso_alpha: float = LASSO_ALPHA) -> dict[tuple, dict[str, dict]]:
