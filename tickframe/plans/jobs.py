@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.features import add_features
 from tickframe.operators import book, labels, sampling, splits
 from tickframe.functions.stats import r2_score
-from tickframe.plans import imbalance, linear, quality, runs, validation
+from tickframe.plans import imbalance, linear, quality, runs, trees, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
                                       label_job, new_stages)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
@@ -608,3 +608,155 @@ def run_log_roundtrip_job(spark, root):
         paths.append(path)
     paths.append(stages.path("run_log/never_written"))
     return read_results(spark, paths, schema)
+
+
+# ---- tree models -------------------------------------------------------------------
+
+def _tree_data(spark, root, stages: Stages | None = None):
+    """Pooled design rows with the shared-time 70/10/20 split, cached for the fits."""
+    d = trees.design(trees.pooled_splits(_features(spark, root, stages))).persist()
+    return d, d.filter(F.col("split") == "train"), d.filter(F.col("split") == "val")
+
+
+def _forest_attrs(fitted, extra=None):
+    attrs = {"phase": "forest", "model": "random_forest", "horizon": trees.TARGET,
+             "n_features": len(FEATURES), "train_time_sec": fitted.secs,
+             "max_depth": trees.FOREST["maxDepth"], "n_estimators": trees.FOREST["numTrees"]}
+    attrs.update(extra or {})
+    return attrs
+
+
+def fit_forest_job(spark, root):
+    """The 200-tree forest on the training split: its feature importances."""
+    d, train, _ = _tree_data(spark, root)
+    fitted = trees.fit_forest(train)
+    rows = [(r, f, i, fitted.secs) for r, f, i in trees.feature_importances(fitted.model)]
+    return spark.createDataFrame(rows, "rank bigint, feature string, importance double, "
+                                       "train_time_sec double")
+
+
+def oob_score_job(spark, root):
+    d, train, _ = _tree_data(spark, root)
+    r2, n = trees.oob_score(train)
+    return spark.createDataFrame([(train.count(), n, r2, trees.FOREST["numTrees"])],
+                                 "n_train bigint, n_scored bigint, oob_r2 double, n_trees bigint")
+
+
+def tree_depth_stats_job(spark, root):
+    d, train, _ = _tree_data(spark, root)
+    depths = trees.tree_depths(trees.fit_forest(train).model)
+    df = spark.createDataFrame([(x,) for x in depths], "depth int")
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_trees"), F.avg("depth").alias("mean_depth"),
+                  F.max("depth").cast("bigint").alias("max_depth"),
+                  F.min("depth").cast("bigint").alias("min_depth"),
+                  F.median("depth").alias("median_depth"))
+
+
+def forest_phase_job(spark, root):
+    """Forest fit, out-of-bag score, metrics per split; logged and saved."""
+    stages = new_stages(spark, "forest_phase")
+    d, train, _ = _tree_data(spark, root, stages)
+    fitted = trees.fit_forest(train)
+    oob, _ = trees.oob_score(train)
+    fitted.model.write().overwrite().save(stages.path("models/random_forest"))
+    rec = trees.run_row(spark, trees.fit_metrics(fitted.model, d),
+                        _forest_attrs(fitted, {"oob_score": oob}))
+    write_results(rec, stages.path("run_log/forest"))
+    return rec
+
+
+def _boost_attrs(fitted, model="hist_boosting", phase="hist_boosting", params=trees.BOOSTING):
+    return {"phase": phase, "model": model, "horizon": trees.TARGET, "n_features": len(FEATURES),
+            "train_time_sec": fitted.secs, "max_depth": params["maxDepth"],
+            "n_estimators": fitted.best_round, "learning_rate": params["stepSize"],
+            "stopped_early": fitted.stopped_early}
+
+
+def fit_boosted_job(spark, root):
+    """Histogram boosting on the training split, stopped on the validation split."""
+    d, train, val = _tree_data(spark, root)
+    fitted = trees.fit_boosted(train, val)
+    return trees.run_row(spark, trees.fit_metrics(fitted.model, d), _boost_attrs(fitted))
+
+
+def boosting_phase_job(spark, root):
+    stages = new_stages(spark, "boosting_phase")
+    d, train, val = _tree_data(spark, root, stages)
+    fitted = trees.fit_boosted(train, val)
+    fitted.model.write().overwrite().save(stages.path("models/hist_boosting"))
+    rec = trees.run_row(spark, trees.fit_metrics(fitted.model, d), _boost_attrs(fitted))
+    write_results(rec, stages.path("run_log/hist_boosting"))
+    return rec
+
+
+def _sweep(spark, root, stages=None):
+    d, train, val = _tree_data(spark, root, stages)
+    out = []
+    for name, params in trees.sweep_configs():
+        fitted = trees.fit_boosted(train, val, params, trees.SWEEP_PATIENCE)
+        out.append((name, params, fitted))
+    return d, out
+
+
+def early_stopping_job(spark, root):
+    """For the boosting preset and each sweep preset: rounds trained, best round, stopped or not."""
+    d, train, val = _tree_data(spark, root)
+    rows = []
+    configs = [("hist_boosting", trees.BOOSTING, trees.BOOSTING_PATIENCE)] + \
+        [(n, p, trees.SWEEP_PATIENCE) for n, p in trees.sweep_configs()]
+    for name, params, patience in configs:
+        f = trees.fit_boosted(train, val, params, patience)
+        rows.append((name, params["maxIter"], patience, f.rounds, f.best_round, f.stopped_early))
+    return spark.createDataFrame(rows, "config string, max_rounds bigint, patience bigint, "
+                                       "rounds_trained bigint, best_round bigint, stopped_early boolean")
+
+
+def fit_boosted_sweep_job(spark, root):
+    d, fits = _sweep(spark, root)
+    recs = [trees.run_row(spark, trees.fit_metrics(f.model, d),
+                          _boost_attrs(f, name, "boosting_sweep", p)) for name, p, f in fits]
+    out = recs[0]
+    for r in recs[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def boosting_sweep_phase_job(spark, root):
+    """Three presets; keep and save the best by test R²; lift over the least-squares baseline."""
+    stages = new_stages(spark, "boosting_sweep_phase")
+    d, fits = _sweep(spark, root, stages)
+    recs = [trees.run_row(spark, trees.fit_metrics(f.model, d),
+                          _boost_attrs(f, name, "boosting_sweep", p)) for name, p, f in fits]
+    out = recs[0]
+    for r in recs[1:]:
+        out = out.unionByName(r)
+    out = out.cache()
+    best = out.orderBy(F.col("test_r2").desc_nulls_last(), "model").first()["model"]
+    dict((n, f) for n, _, f in fits)[best].model.write().overwrite().save(
+        stages.path(f"models/{best}"))
+    base = (runs.baseline_lift(_t(spark, root, "run_log")).select("horizon", "baseline_r2")
+            .dropDuplicates(["horizon"]))
+    res = (out.join(F.broadcast(base), "horizon", "left")
+           .withColumn("abs_gain", F.col("test_r2") - F.col("baseline_r2"))
+           .withColumn("rel_gain", F.when(F.col("baseline_r2") == 0, 0.0)
+                       .otherwise(F.col("abs_gain") / F.col("baseline_r2")))
+           .withColumn("to_target", F.lit(trees.TARGET_R2) - F.col("test_r2"))
+           .withColumn("saved", F.col("model") == best))
+    write_results(res.drop("saved"), stages.path("run_log/boosting_sweep"))
+    return res
+
+
+def model_validation_report_job(spark, root):
+    """Fit and save per-instrument least squares, reload it, score the last 20%, grade the signal."""
+    stages = new_stages(spark, "model_validation")
+    d = splits.time_split(_features(spark, root, stages))
+    train = d.filter(F.col("split") == "train")
+    _, stats = linear.group_stats(train, ["instrument_id"], FEATURES, (linear.TARGET,))
+    fits = linear.fit_models(stats, ("ols",))
+    path = stages.path("models/ols")
+    linear.save_linear_model(linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"]), path)
+    model = linear.load_linear_model(spark, path)
+    scored = (linear.score(d.filter(F.col("split") == "test"), model, ["instrument_id"])
+              .select(F.col("instrument_id").alias("run_id"), "instrument_id", "ts_ns", "seq",
+                      F.col(linear.TARGET).alias("y"), "p"))
+    return validation.signal_report(scored)
