@@ -190,6 +190,9 @@ FROM feed_records
 
 FEED_TO_BOOK_EVENTS_SQL = FLAT_EVENTS_SQL + "WHERE rtype = 'mbp-10' AND len(levels) >= 3\n"
 
+STREAM_CLEAN_QUOTES_SQL = ("SELECT * FROM (" + FEED_TO_BOOK_EVENTS_SQL
+                           + ") WHERE bid_px_0 < ask_px_0\n")
+
 SELECT_RECORDS_SQL = "SELECT * FROM feed_records WHERE rtype = 'mbp-10'"
 
 FLATTEN_LEVELS_SQL = """

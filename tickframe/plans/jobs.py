@@ -22,6 +22,8 @@ from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, event
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS)
 from tickframe.sources.ingest import ingest_report
+from tickframe.streaming import quotes as streaming_quotes
+from tickframe.streaming import snapshots as streaming_snapshots
 from tickframe.sources.runlog import read_results, write_results
 from tickframe.sources.tables import read_table, table_shape
 
@@ -760,3 +762,29 @@ def model_validation_report_job(spark, root):
               .select(F.col("instrument_id").alias("run_id"), "instrument_id", "ts_ns", "seq",
                       F.col(linear.TARGET).alias("y"), "p"))
     return validation.signal_report(scored)
+
+
+# ---- streaming -------------------------------------------------------------------
+
+def stream_clean_quotes_job(spark, root):
+    """Drain the feed records through the streaming cleaner and read the event table."""
+    stages = new_stages(spark, "stream_quotes")
+    q = streaming_quotes.start_clean_quotes(spark, f"{root}/feed_records.parquet",
+                                            stages.path("events"), stages.path("checkpoint"))
+    q.awaitTermination()
+    return spark.read.parquet(stages.path("events")).select(*EVENT_COLUMNS)
+
+
+def stream_snapshots_job(spark, root):
+    """Drain book events through the streaming sampler; bounds and clocks come from history."""
+    stages = new_stages(spark, "stream_snapshots")
+    events = _events(spark, root)
+    uncrossed = book.drop_crossed(events)
+    bounds = book.spread_bounds(uncrossed)
+    clock = streaming_snapshots.clock_table(book.trim_spread(uncrossed, bounds))
+    bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
+    clock = spark.createDataFrame(clock.collect(), clock.schema)
+    q = streaming_snapshots.start_snapshots(spark, f"{root}/book_events.parquet", bounds, clock,
+                                            stages.path("buckets"), stages.path("checkpoint"))
+    q.awaitTermination()
+    return streaming_snapshots.read_snapshots(spark, stages.path("buckets"))
