@@ -72,3 +72,20 @@ def test_ols_matches_numpy_and_ranks_planted_feature(spark):
     assert np.allclose(fit["ridge"]["w"], ridge, rtol=1e-6, atol=1e-12)
     assert int(np.argmax(np.abs(fit["ols"]["w"]))) == 2
     assert int(np.argmax(np.abs(fit["lasso"]["w"]))) == 2
+
+
+def test_lasso_optimal_when_rows_are_fewer_than_features():
+    rng = np.random.default_rng(7)
+    n, p = 12, len(FEATURES)
+    z = rng.normal(size=(n, p))
+    z = (z - z.mean(0)) / z.std(0)
+    y = 1e-4 * z[:, 0] + 1e-5 * rng.normal(size=n)
+    g, c = z.T @ z, z.T @ (y - y.mean())
+    syy = float(((y - y.mean()) ** 2).sum())
+    alpha = 1e-6
+    w = linear.solve_lasso(g, c, syy, n, alpha)
+    grad = c - g @ w
+    lam = n * alpha
+    on = w != 0
+    assert np.allclose(grad[on], lam * np.sign(w[on]), rtol=1e-6, atol=1e-12)
+    assert np.all(np.abs(grad[~on]) <= lam * (1 + 1e-6))

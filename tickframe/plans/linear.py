@@ -4,8 +4,8 @@ Fitting is two grouped aggregations over the training rows: first the means
 and population standard deviations of the features and labels, then the
 centred, standardised cross-products ``Z'Z`` and ``Z'y``.  Only those small
 matrices (31 x 31 per instrument) reach the driver, where OLS (minimum-norm
-pseudo-inverse), ridge (closed form) and lasso (coordinate descent on the
-Gram matrix) are solved.  Scoring is a broadcast join of the per-instrument
+pseudo-inverse), ridge (closed form) and lasso (the solution path on the
+Gram matrix, then the exact minimiser on its active set) are solved.  Scoring is a broadcast join of the per-instrument
 coefficients back onto the rows, so no row ever leaves the executors.
 
 Because features are centred on the training mean, the intercept of every
@@ -144,21 +144,65 @@ def _lasso_polish(g, c, lam, w):
     return out
 
 
+def _lasso_homotopy(g, c, lam_target, max_steps=None):
+    """Follow the lasso solution path from ``w = 0`` down to penalty ``lam_target``.
+
+    On the active set the gradient equals ``lam * sign``; between events the
+    coefficients move linearly.  An event is a feature joining (its gradient
+    reaches the penalty) or an active coefficient reaching zero.
+    """
+    p = len(c)
+    max_steps = max_steps or 8 * p + 8
+    w = np.zeros(p)
+    r = c.copy()
+    lam = float(np.abs(r).max(initial=0.0))
+    if lam <= lam_target:
+        return w
+    active = [int(np.argmax(np.abs(r)))]
+    for _ in range(max_steps):
+        a_idx = np.array(active)
+        s = np.sign(r[a_idx])
+        d = np.linalg.lstsq(g[np.ix_(a_idx, a_idx)], s, rcond=None)[0]
+        slope = g[:, a_idx] @ d
+        step, event = lam - lam_target, None
+        inactive = np.ones(p, bool)
+        inactive[a_idx] = False
+        for j in np.flatnonzero(inactive):
+            for num, den in ((lam - r[j], 1 - slope[j]), (lam + r[j], 1 + slope[j])):
+                if den > 1e-12 and 1e-18 < num / den < step:
+                    step, event = num / den, ("add", int(j))
+        for i, j in enumerate(a_idx):
+            if d[i] != 0 and 1e-18 < -w[j] / d[i] < step:
+                step, event = -w[j] / d[i], ("drop", int(j))
+        w[a_idx] += step * d
+        lam -= step
+        r = c - g @ w
+        if event is None:
+            break
+        if event[0] == "add":
+            active.append(event[1])
+        else:
+            active.remove(event[1])
+            w[event[1]] = 0.0
+    return w
+
+
 def solve_lasso(g: np.ndarray, c: np.ndarray, syy: float, n: int, alpha: float = LASSO_ALPHA,
                 max_sweeps: int = LASSO_MAX_SWEEPS) -> np.ndarray:
     """Minimiser of ``SSE / (2n) + alpha * |w|_1``.
 
-    Coordinate descent on ``Z'Z`` finds the active set and signs; the exact
-    minimiser on that set is then solved directly and accepted when the
-    optimality conditions hold, otherwise descent continues to a tight
-    tolerance.
+    The solution path gives the active set and signs; a few coordinate-descent
+    sweeps clean up rounding, and the exact minimiser on the active set is
+    accepted when the optimality conditions hold.  Otherwise descent runs to
+    a tight tolerance.
     """
+    c = c.astype(float)
     lam = n * alpha
     scale = max(float(np.abs(c).max(initial=0.0)), 1e-300)
-    w = np.zeros(g.shape[0])
-    for tol in (1e-6, 1e-9, 1e-12):
-        w = _lasso_cd(g, c.astype(float), lam, w, max_sweeps, tol * scale)
-        exact = _lasso_polish(g, c.astype(float), lam, w)
+    w = _lasso_homotopy(g, c, lam)
+    for sweeps, tol in ((200, 1e-12), (max_sweeps, 1e-13)):
+        w = _lasso_cd(g, c, lam, w, sweeps, tol * scale)
+        exact = _lasso_polish(g, c, lam, w)
         if exact is not None:
             return exact
     return w
