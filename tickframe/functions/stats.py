@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.ordered import add_position, value_blocks
+
 
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over complete pairs; NULL if either side is constant."""
@@ -32,18 +34,33 @@ def r2_score(y: str, p: str) -> Column:
             .otherwise(F.lit(1.0) - sse / sst))
 
 
+def distinct_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Distinct values per group with their count ``_c`` and running count ``_end``.
+
+    ``_end`` is the number of rows with a value at or below this one.  The
+    running count is built over value blocks (approximate quantile
+    boundaries), so no group's distinct values are sorted in one task.
+    """
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    keyed = by if by else ["_all"]
+    if not by:
+        counts = counts.withColumn("_all", F.lit(0))
+    blocked = value_blocks(counts, keyed, value)
+    out = add_position(blocked, keyed, [value], F.col("_vb"), "_pos", running={"_end": "_c"})
+    return out.drop("_vb", "_pos", *([] if by else ["_all"]))
+
+
 def with_avg_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``, the 1-based rank of ``value`` within ``by``, ties averaged.
 
-    Ranks come from a table of distinct values with their counts, so heavily
-    tied values (tick-quantised returns are mostly exact zeros) collapse to one
-    row before anything is sorted; the ranks are joined back on the value.
+    Ranks come from the distinct values with their counts, so heavily tied
+    values (tick-quantised returns are mostly exact zeros) collapse to one row
+    before anything is ordered; the ranks are joined back on the value.
     """
     by = list(by)
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = counts.select(*by, value, (F.sum("_c").over(w) - (F.col("_c") - 1) / 2.0)
-                          .cast("double").alias(out))
+    ranks = distinct_positions(df, by, value).select(
+        *by, value, (F.col("_end") - (F.col("_c") - 1) / 2.0).cast("double").alias(out))
     return df.join(ranks, [*by, value])
 
 
@@ -62,20 +79,18 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
                     qs: Sequence[float], out: str = "value") -> DataFrame:
     """Linearly interpolated quantiles at position ``q * (n - 1)``, per group.
 
-    Works on the distinct values of each group with their counts, so memory
-    and sort size follow the number of distinct values, and spills when that
-    is large.  Returns ``(*by, q, out)``.  NULL values are ignored.
+    Works on the distinct values of each group with their counts and running
+    counts (see :func:`distinct_positions`).  Returns ``(*by, q, out)``.  NULL
+    values are ignored.
     """
     by = list(by)
-    d = df.filter(F.col(value).isNotNull())
-    counts = d.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wall = Window.partitionBy(*by)
-    runs = (counts.withColumn("_end", F.sum("_c").over(w))
-            .withColumn("_n", F.sum("_c").over(wall))
+    if not by:
+        raise ValueError("exact_quantiles needs at least one grouping column")
+    runs = (distinct_positions(df.filter(F.col(value).isNotNull()), by, value)
             .withColumn("_start", F.col("_end") - F.col("_c")))
+    totals = runs.groupBy(*by).agg(F.sum("_c").alias("_n"))
     qtab = F.explode(F.array(*[F.lit(float(q)) for q in qs]))
-    targets = (runs.select(*by, "_n").distinct().withColumn("q", qtab)
+    targets = (totals.withColumn("q", qtab)
                .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
                .withColumn("_lo", F.floor("_pos").cast("bigint"))
                .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
@@ -83,8 +98,11 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     vals = runs.select(*by, "_start", "_end", F.col(value).cast("double").alias("_v"))
 
     def at(pos: str, name: str) -> DataFrame:
-        return (targets.join(vals, by)
-                .filter((F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("_end")))
+        # Each target position falls in exactly one distinct value's run of rows.
+        # The targets have one row per group and quantile, so they are
+        # broadcast and the distinct values are never shuffled by group.
+        cond = (F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("_end"))
+        return (vals.join(F.broadcast(targets), by).filter(cond)
                 .select(*by, "q", F.col("_v").alias(name), "_frac"))
 
     lo = at("_lo", "_vlo")

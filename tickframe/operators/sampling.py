@@ -161,16 +161,27 @@ def hash_key(seed: int, *cols: str) -> Column:
 
 
 def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 42,
-                key: Sequence[str] = ("seq",)) -> DataFrame:
+                key: Sequence[str] = ("seq",), margin: float = 1.2) -> DataFrame:
     """Exactly ``min(n, count)`` rows without replacement, reproducible from ``seed``.
 
     Rows are ordered by a seeded hash of their key (ties by the key itself) and
-    the first ``n`` kept: every row has the same chance and the choice does not
-    depend on partitioning.  ``orderBy().limit()`` runs as a distributed
-    top-k, so no partition holds more than ``n`` rows.
+    the first ``n`` are kept, so every row has the same chance and the choice
+    does not depend on partitioning.  Hashes are uniform, so rows whose hash
+    falls in the lowest ``margin * n / count`` share are kept first; the final
+    top-``n`` then sorts only about ``n`` rows.  If the prefilter keeps fewer
+    than ``n`` rows (a rare tail event) the whole table is ranked instead.
     """
-    return (df.withColumn("_h", hash_key(seed, *key))
-            .orderBy("_h", *key).limit(int(n)).drop("_h"))
+    h = df.withColumn("_h", hash_key(seed, *key))
+    total = df.count()
+    if total <= n:
+        return df
+    share = min(1.0, margin * n / total + 1e-6)
+    # Signed 64-bit hashes, shifted to [0, 1).
+    u = (F.col("_h").cast("double") + 9.223372036854775808e18) / 1.8446744073709551616e19
+    pre = h.filter(u < share)
+    if share >= 1.0 or pre.count() < n:
+        pre = h
+    return pre.orderBy("_h", *key).limit(int(n)).drop("_h")
 
 
 # ---- The same steps in plain SQL over book_events (used as tests) ----
