@@ -18,14 +18,15 @@ from tickframe.operators import book, labels, sampling, splits
 from tickframe.functions.stats import r2_score
 from tickframe.plans import imbalance, linear, quality, runs, trees, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
-                                      label_job, new_stages)
+                                      feature_job, label_job, new_stages)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
-                              LABELS, RUN_LOG_COLUMNS)
+                              LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS)
 from tickframe.sources.ingest import ingest_report
 from tickframe.streaming import quotes as streaming_quotes
 from tickframe.streaming import snapshots as streaming_snapshots
 from tickframe.sources.runlog import read_results, write_results
-from tickframe.sources.tables import read_table, table_shape
+from tickframe.sources.tables import (fingerprint, publish, read_table, stage_exists, stage_root,
+                                     table_shape)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,19 +41,44 @@ def _instruments(spark, root):
     return _t(spark, root, "instruments")
 
 
+def _stage(spark, root, level: str) -> DataFrame:
+    """A book-pipeline stage (cleaned, sampled, labelled, features) for the tables under ``root``.
+
+    Stages are shared between jobs: each is published once under a name
+    derived from the input files' paths, sizes and modification times, and
+    later jobs on the same inputs read it instead of recomputing it.
+    """
+    key = fingerprint(spark, [f"{root}/book_events.parquet", f"{root}/instruments.parquet"])
+    final = f"{stage_root(spark)}/shared/book-{key}/{level}"
+    if stage_exists(spark, final):
+        return spark.read.parquet(final)
+    run = new_stages(spark, level)
+    if level == "cleaned":
+        clean_job(spark, _events(spark, root), run)
+        names = ["cleaned"]
+    elif level in ("sampled", "labelled"):
+        label_job(spark, _stage(spark, root, "cleaned"), _instruments(spark, root), run)
+        names = ["sampled", "labelled"]
+    elif level == "features":
+        feature_job(spark, _stage(spark, root, "labelled"), _instruments(spark, root), run)
+        names = ["features"]
+    else:
+        raise ValueError(level)
+    for name in names:
+        publish(spark, run.path(name), final.rsplit("/", 1)[0] + "/" + name)
+    return spark.read.parquet(final)
+
+
 def _labelled(spark, root, stages: Stages | None = None) -> DataFrame:
-    stages = stages or new_stages(spark, "labelled")
-    return book_to_features(spark, _events(spark, root), _instruments(spark, root), stages, "labelled")
+    return _stage(spark, root, "labelled").select(*SNAPSHOT_COLUMNS)
 
 
 def _features(spark, root, stages: Stages | None = None) -> DataFrame:
-    stages = stages or new_stages(spark, "features")
-    return book_to_features(spark, _events(spark, root), _instruments(spark, root), stages)
+    return _stage(spark, root, "features").select(*FEATURE_TABLE_COLUMNS)
 
 
 def _cleaned(spark, root, stages: Stages | None = None) -> DataFrame:
-    stages = stages or new_stages(spark, "cleaned")
-    return clean_job(spark, _events(spark, root), stages)
+    return _stage(spark, root, "cleaned").select(*EVENT_COLUMNS)
 
 
 def _scored(spark, root, split="test"):
@@ -206,10 +232,7 @@ def forward_returns_asof_job(spark, root):
 
 
 def drop_incomplete_job(spark, root):
-    stages = new_stages(spark, "drop_incomplete")
-    cleaned = clean_job(spark, _events(spark, root), stages)
-    label_job(spark, cleaned, _instruments(spark, root), stages)
-    sampled = spark.read.parquet(stages.path("sampled"))
+    sampled = _stage(spark, root, "sampled")
     full = add_features(sampled.dropna(subset=LABELS), _instruments(spark, root))
     complete = F.lit(True)
     for c in FEATURE_TABLE_COLUMNS:
@@ -253,9 +276,7 @@ def research_features_job(spark, root):
 
 
 def label_stats_job(spark, root):
-    stages = new_stages(spark, "label_stats")
-    labelled = _labelled(spark, root, stages)
-    return quality.label_stats(spark.read.parquet(stages.path("sampled")), labelled)
+    return quality.label_stats(_stage(spark, root, "sampled"), _labelled(spark, root))
 
 
 def sign_distribution_job(spark, root):

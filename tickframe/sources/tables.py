@@ -9,6 +9,7 @@ lineage.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,3 +74,35 @@ def table_shape(df: DataFrame, by: str = "file_id") -> DataFrame:
             .select(F.col(by).cast("bigint").alias(by),
                     F.col("rows").cast("bigint").alias("rows"),
                     F.lit(n_columns).cast("bigint").alias("n_columns")))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the inputs' paths, sizes and modification times."""
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        st = fs.getFileStatus(p)
+        size = fs.getContentSummary(p).getLength()
+        parts.append(f"{path}|{size}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def stage_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stage was completely written (its commit marker is present)."""
+    fs, p = _fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def publish(spark: SparkSession, tmp: str, final: str) -> None:
+    """Move a finished stage into place; if another run published first, keep theirs."""
+    fs, src = _fs(spark, tmp)
+    _, dst = _fs(spark, final)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst) and not stage_exists(spark, final):
+        raise RuntimeError(f"could not publish stage {final}")
