@@ -45,3 +45,31 @@ def test_stream_snapshots_equal_batch_sampling(spark, data_dir):
     got = sorted(r.seq for r in snapshots.read_snapshots(spark, f"{work}/buckets").collect())
     want = sorted(r.seq for r in sampling.sample_snapshots(cleaned).collect())
     assert got == want
+
+
+def test_streamed_features_equal_the_feature_table(spark, data_dir):
+    import math
+
+    from tickframe.functions.features import feature_table
+    from tickframe.operators.labels import label_snapshots
+    from tickframe.schema import FEATURE_TABLE_COLUMNS
+    from tickframe.streaming.features import FeatureStream
+
+    root = os.path.join(data_dir, "sf0.001")
+    events = spark.read.parquet(os.path.join(root, "book_events.parquet"))
+    instruments = spark.read.parquet(os.path.join(root, "instruments.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    _land(spark, events, f"{work}/landing", 5)
+    uncrossed = book.drop_crossed(events)
+    bounds = book.spread_bounds(uncrossed)
+    cleaned = book.trim_spread(uncrossed, bounds)
+    job = FeatureStream(spark, f"{work}/out", bounds, snapshots.clock_table(cleaned), instruments)
+    job.start(f"{work}/landing/part*", f"{work}/ckpt").awaitTermination()
+    job.flush()
+    got = {r.seq: r for r in job.features().collect()}
+    want = {r.seq: r for r in feature_table(label_snapshots(cleaned, instruments), instruments).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        for c in FEATURE_TABLE_COLUMNS:
+            a, b = got[k][c], want[k][c]
+            assert (a is None and b is None) or a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-15)

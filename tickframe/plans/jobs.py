@@ -22,6 +22,7 @@ from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, event
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS)
 from tickframe.sources.ingest import ingest_report
+from tickframe.streaming import features as streaming_features
 from tickframe.streaming import quotes as streaming_quotes
 from tickframe.streaming import snapshots as streaming_snapshots
 from tickframe.sources.runlog import read_results, write_results
@@ -809,3 +810,19 @@ def stream_snapshots_job(spark, root):
                                             stages.path("buckets"), stages.path("checkpoint"))
     q.awaitTermination()
     return streaming_snapshots.read_snapshots(spark, stages.path("buckets"))
+
+
+def stream_features_labels_job(spark, root):
+    """Drain book events through the streaming feature job; bounds and clocks from history."""
+    stages = new_stages(spark, "stream_features")
+    events = _events(spark, root)
+    uncrossed = book.drop_crossed(events)
+    bounds = book.spread_bounds(uncrossed)
+    clock = streaming_snapshots.clock_table(book.trim_spread(uncrossed, bounds))
+    bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
+    clock = spark.createDataFrame(clock.collect(), clock.schema)
+    job = streaming_features.FeatureStream(spark, stages.path("stream"), bounds, clock,
+                                           _instruments(spark, root))
+    job.start(f"{root}/book_events.parquet", stages.path("checkpoint")).awaitTermination()
+    job.flush()
+    return job.features()
