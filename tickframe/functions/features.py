@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tickframe.operators.book import log_mid, with_price_scale
 from tickframe.operators.ordered import (DEFAULT_CHUNK_ROWS, IDX, add_row_index, chunk_window,
                                          chunked, own_rows)
-from tickframe.schema import FEATURE_GROUPS, FEATURE_TABLE_COLUMNS, FEATURES, LEVELS
+from tickframe.schema import (ELECTIVE_FEATURES, FEATURE_GROUPS, FEATURE_TABLE_COLUMNS, FEATURES,
+                              LEVELS)
 
 EPS = 1e-10
 LOOKBACK_ROWS = 21
@@ -166,3 +167,117 @@ def feature_group(name: str) -> str:
 def manifest_position(name: str) -> int:
     """1-based position of a feature in manifest order."""
     return FEATURES.index(name) + 1
+
+
+# ---- The same features in plain SQL over book_events and instruments (used as tests) ----
+
+def _rolling_sql(fn: str, x: str, lo: int, hi: int) -> str:
+    frame = (f"(PARTITION BY instrument_id ORDER BY ts_ns, seq ROWS BETWEEN {lo} PRECEDING AND "
+             + ("CURRENT ROW)" if hi == 0 else f"{hi} PRECEDING)"))
+    n = lo - hi + 1
+    return f"CASE WHEN count({x}) OVER {frame} = {n} THEN {fn}({x}) OVER {frame} END"
+
+
+FEATURE_LAYERS_SQL = """, f0 AS (
+  SELECT l.*, CAST(i.price_scale AS DOUBLE) AS s FROM labelled l JOIN instruments i USING (instrument_id)
+), f1 AS (
+  SELECT *, bid_px_0 / s AS bid_px_0_usd, ask_px_0 / s AS ask_px_0_usd,
+         bid_px_1 / s AS bid_px_1_usd, ask_px_1 / s AS ask_px_1_usd,
+         bid_px_2 / s AS bid_px_2_usd, ask_px_2 / s AS ask_px_2_usd,
+         CAST(bid_sz_0 AS DOUBLE) + bid_sz_1 + bid_sz_2 AS bb,
+         CAST(ask_sz_0 AS DOUBLE) + ask_sz_1 + ask_sz_2 AS aa
+  FROM f0
+), f2 AS (
+  SELECT *, (ask_px_0_usd - bid_px_0_usd) / mid_price_usd * 10000 AS spread_bps,
+         (CAST(bid_sz_0 AS DOUBLE) - ask_sz_0) / (CAST(bid_sz_0 AS DOUBLE) + ask_sz_0 + 1e-10) AS imbalance_0,
+         (CAST(bid_sz_1 AS DOUBLE) - ask_sz_1) / (CAST(bid_sz_1 AS DOUBLE) + ask_sz_1 + 1e-10) AS imbalance_1,
+         (CAST(bid_sz_2 AS DOUBLE) - ask_sz_2) / (CAST(bid_sz_2 AS DOUBLE) + ask_sz_2 + 1e-10) AS imbalance_2,
+         (bb - aa) / (bb + aa + 1e-10) AS cumulative_imbalance,
+         (bid_px_0_usd - bid_px_2_usd) / mid_price_usd AS bid_slope,
+         (ask_px_2_usd - ask_px_0_usd) / mid_price_usd AS ask_slope,
+         bb + aa AS total_depth
+  FROM f1
+), f3 AS (
+  SELECT *, log_mid - lag(log_mid, 5) OVER w AS momentum_5,
+         log_mid - lag(log_mid, 10) OVER w AS momentum_10,
+         log_mid - lag(log_mid, 20) OVER w AS momentum_20,
+         lag(log_mid, 1) OVER w - lag(log_mid, 2) OVER w AS r,
+         lag(mid_price_usd, 1) OVER w - lag(mid_price_usd, 6) OVER w AS microprice_mom,
+         (CAST(lag(bid_sz_0, 1) OVER w AS DOUBLE) - lag(bid_sz_0, 2) OVER w)
+           - (CAST(lag(ask_sz_0, 1) OVER w AS DOUBLE) - lag(ask_sz_0, 2) OVER w) AS flow_0,
+         lag(imbalance_0, 1) OVER w - lag(imbalance_0, 6) OVER w AS imbalance_change,
+         """ + _rolling_sql("avg", "imbalance_0", 20, 1) + """ AS persistent_imbalance,
+         lag(spread_bps, 1) OVER w - lag(spread_bps, 6) OVER w AS spread_change,
+         """ + _rolling_sql("stddev_samp", "spread_bps", 20, 1) + """ AS spread_volatility,
+         (total_depth - lag(total_depth, 11) OVER w) / (lag(total_depth, 11) OVER w + 1e-10)
+           AS volume_acceleration
+  FROM f2 WINDOW w AS (PARTITION BY instrument_id ORDER BY ts_ns, seq)
+), f4 AS (
+  SELECT *, """ + _rolling_sql("stddev_samp", "r", 9, 0) + """ AS volatility_10,
+         """ + _rolling_sql("stddev_samp", "r", 19, 0) + """ AS volatility_20,
+         momentum_10 - lag(momentum_10, 11) OVER w AS price_acceleration
+  FROM f3 WINDOW w AS (PARTITION BY instrument_id ORDER BY ts_ns, seq)
+), feat AS (
+  SELECT *, spread_bps / (volatility_20 * 10000 + 1e-10) AS spread_vol_ratio,
+         volatility_10 / (volatility_20 + 1e-10) AS vol_ratio,
+         imbalance_0 * volatility_10 AS imb_vol_interaction,
+         spread_bps * abs(momentum_10) AS spread_mom_interaction,
+         flow_0 / (total_depth + 1e-10) AS ofi_simple,
+         spread_bps / (total_depth + 1e-10) AS spread_depth_ratio,
+         spread_bps / (volatility_10 * 10000 + 1e-10) AS effective_spread,
+         (sign(momentum_5) + sign(momentum_10) + sign(momentum_20)) / 3.0 AS momentum_alignment
+  FROM f4
+), ftable AS (
+  SELECT """ + ", ".join(FEATURE_TABLE_COLUMNS) + """ FROM feat
+  WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_TABLE_COLUMNS) + """
+)"""
+
+
+def _with_features(select: str) -> str:
+    from tickframe.operators.labels import RETURNS_CTE_SQL
+    return "WITH " + RETURNS_CTE_SQL + FEATURE_LAYERS_SQL + "\n" + select + "\n"
+
+
+FEATURE_TABLE_SQL = _with_features("SELECT * FROM ftable")
+
+BOOK_SHAPE_FEATURES_SQL = _with_features(
+    "SELECT seq, spread_bps, mid_price_usd, imbalance_0, imbalance_1, imbalance_2, "
+    "cumulative_imbalance, bid_slope, ask_slope, total_depth, spread_depth_ratio FROM feat")
+
+MOMENTUM_VOLATILITY_FEATURES_SQL = _with_features(
+    "SELECT seq, momentum_5, momentum_10, momentum_20, volatility_10, volatility_20, "
+    "microprice_mom, flow_0 FROM feat")
+
+ELECTIVE_FEATURES_SQL = _with_features("SELECT seq, " + ", ".join(ELECTIVE_FEATURES) + " FROM feat")
+
+RESEARCH_FEATURES_SQL = _with_features(
+    "SELECT seq, ofi_simple, spread_volatility, effective_spread, price_acceleration, "
+    "volume_acceleration, momentum_alignment FROM feat")
+
+DESIGN_MATRIX_SQL = _with_features(
+    "SELECT seq, instrument_id, [" + ", ".join(FEATURES) + "] AS features, return_200ms AS label "
+    "FROM ftable")
+
+DOWNCAST_FLOATS_SQL = _with_features(
+    "SELECT " + ", ".join(f"CAST({c} AS FLOAT) AS {c}" if c not in (
+        "seq", "instrument_id", "ts_ns", "spread", "bid_px_0", "bid_sz_0", "ask_px_0", "ask_sz_0",
+        "bid_px_1", "bid_sz_1", "ask_px_1", "ask_sz_1", "bid_px_2", "bid_sz_2", "ask_px_2",
+        "ask_sz_2") else c for c in FEATURE_TABLE_COLUMNS) + " FROM ftable")
+
+_INDEXED = ("SELECT instrument_id, seq, ts_ns, row_number() OVER (PARTITION BY instrument_id "
+            "ORDER BY ts_ns, seq) - 1 AS k, count(*) OVER (PARTITION BY instrument_id) AS n FROM ftable")
+
+TIME_SPLIT_SQL = _with_features(
+    "SELECT instrument_id, seq, CASE WHEN k < floor(n * 0.8) THEN 'train' ELSE 'test' END AS split "
+    "FROM (" + _INDEXED + ")")
+
+TRAIN_VAL_TEST_SPLIT_SQL = _with_features(
+    "SELECT instrument_id, seq, CASE WHEN k < floor(n * 0.7) THEN 'train' "
+    "WHEN k < floor(n * 0.7) + floor((n - floor(n * 0.7)) * (1 - 0.2 / 0.3)) THEN 'val' "
+    "ELSE 'test' END AS split FROM (" + _INDEXED + ")")
+
+WALK_FORWARD_FOLDS_SQL = _with_features(
+    "SELECT instrument_id, CAST(fold AS BIGINT) AS fold, seq, "
+    "CASE WHEN k >= n - (3 - fold) * (n // 4) AND k < n - (2 - fold) * (n // 4) THEN 'validate' "
+    "ELSE 'train' END AS role "
+    "FROM (" + _INDEXED + "), range(0, 3) t(fold) WHERE k < n - (2 - fold) * (n // 4)")
