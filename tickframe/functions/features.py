@@ -281,3 +281,84 @@ WALK_FORWARD_FOLDS_SQL = _with_features(
     "CASE WHEN k >= n - (3 - fold) * (n // 4) AND k < n - (2 - fold) * (n // 4) THEN 'validate' "
     "ELSE 'train' END AS role "
     "FROM (" + _INDEXED + "), range(0, 3) t(fold) WHERE k < n - (2 - fold) * (n // 4)")
+
+
+def _long_features(src: str) -> str:
+    """SQL rows ``(instrument_id, seq, pos, feature, value)`` of the features of ``src``."""
+    items = ", ".join(f"({i}, '{c}', {c})" for i, c in enumerate(FEATURES))
+    return (f"SELECT instrument_id, seq, t.pos, t.feature, t.value FROM {src}, "
+            f"LATERAL (VALUES {items}) t(pos, feature, value)")
+
+
+IMBALANCE_RESPONSE_SQL = _with_features("""
+SELECT instrument_id, count(*) FILTER (WHERE imbalance_0 > 0.1) AS n_up,
+       count(*) FILTER (WHERE imbalance_0 < -0.1) AS n_down,
+       avg(return_50ms) FILTER (WHERE imbalance_0 > 0.1) AS mean_up,
+       avg(return_50ms) FILTER (WHERE imbalance_0 < -0.1) AS mean_down,
+       NOT (avg(return_50ms) FILTER (WHERE imbalance_0 > 0.1)
+            > avg(return_50ms) FILTER (WHERE imbalance_0 < -0.1)) AS inverted,
+       CASE WHEN stddev_pop(imbalance_0) = 0 OR stddev_pop(return_50ms) = 0 THEN NULL
+            ELSE covar_pop(imbalance_0, return_50ms)
+                 / (stddev_pop(imbalance_0) * stddev_pop(return_50ms)) END AS correlation
+FROM ftable GROUP BY instrument_id""")
+
+_PAIRS = """, lf AS (""" + _long_features("ftable") + """)
+, pairs AS (
+  SELECT a.instrument_id, a.feature AS feature_a, b.feature AS feature_b,
+         CASE WHEN stddev_pop(a.value) = 0 OR stddev_pop(b.value) = 0 THEN NULL
+              ELSE covar_pop(a.value, b.value) / (stddev_pop(a.value) * stddev_pop(b.value)) END
+           AS corr
+  FROM lf a JOIN lf b ON a.instrument_id = b.instrument_id AND a.seq = b.seq AND a.pos < b.pos
+  GROUP BY a.instrument_id, a.feature, b.feature
+)"""
+
+def _with_pairs(select: str) -> str:
+    from tickframe.operators.labels import RETURNS_CTE_SQL
+    return "WITH " + RETURNS_CTE_SQL + FEATURE_LAYERS_SQL + _PAIRS + "\n" + select + "\n"
+
+
+CORRELATION_MATRIX_SQL = _with_pairs("SELECT * FROM pairs")
+
+COLLINEAR_PAIRS_SQL = _with_pairs("SELECT * FROM pairs WHERE abs(corr) > 0.9")
+
+TARGET_CORRELATIONS_SQL = _with_features("""
+, lf AS (""" + _long_features("ftable").replace("seq, t.pos", "seq, return_200ms, t.pos") + """)
+, c AS (
+  SELECT instrument_id, pos, feature,
+         CASE WHEN stddev_pop(value) = 0 OR stddev_pop(return_200ms) = 0 THEN NULL
+              ELSE covar_pop(value, return_200ms) / (stddev_pop(value) * stddev_pop(return_200ms))
+              END AS corr
+  FROM lf GROUP BY instrument_id, pos, feature
+)
+SELECT instrument_id, rank, feature, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY instrument_id
+                               ORDER BY abs(corr) DESC NULLS LAST, pos) AS rank FROM c)
+WHERE rank <= 20""".lstrip())
+
+STANDARDIZE_SQL = _with_features("""
+, tr AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY ts_ns, seq) - 1 AS k,
+                        count(*) OVER (PARTITION BY instrument_id) AS n FROM ftable)
+  WHERE k < floor(n * 0.8)
+), lf AS (""" + _long_features("tr") + """)
+SELECT instrument_id, feature, avg(value) AS mean,
+       CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE stddev_pop(value) END AS scale
+FROM lf GROUP BY instrument_id, feature""".lstrip())
+
+DROP_INCOMPLETE_SQL = _with_features("""
+SELECT r.seq, r.instrument_id,
+       CASE WHEN r.return_50ms IS NULL OR r.return_100ms IS NULL OR r.return_200ms IS NULL
+                 OR r.return_500ms IS NULL THEN 'label'
+            WHEN f.seq IS NULL THEN 'feature' ELSE 'kept' END AS dropped_for
+FROM returns r LEFT JOIN ftable f USING (seq)""")
+
+
+def _from_feed(sql: str) -> str:
+    """The same statement with the book events extracted from the feed records."""
+    from tickframe.operators.book import FEED_TO_BOOK_EVENTS_SQL
+    src = "SELECT * FROM book_events WHERE bid_px_0 < ask_px_0"
+    assert src in sql
+    return sql.replace(src, "SELECT * FROM (" + FEED_TO_BOOK_EVENTS_SQL + ") WHERE bid_px_0 < ask_px_0")
+
+
+FEED_FEATURE_TABLE_SQL = _from_feed(FEATURE_TABLE_SQL)

@@ -193,6 +193,10 @@ FEED_TO_BOOK_EVENTS_SQL = FLAT_EVENTS_SQL + "WHERE rtype = 'mbp-10' AND len(leve
 STREAM_CLEAN_QUOTES_SQL = ("SELECT * FROM (" + FEED_TO_BOOK_EVENTS_SQL
                            + ") WHERE bid_px_0 < ask_px_0\n")
 
+CONCAT_EVENTS_SQL = (
+    "SELECT 'feed' AS source, " + ", ".join(EVENT_COLUMNS) + " FROM (" + FEED_TO_BOOK_EVENTS_SQL
+    + ") UNION ALL SELECT 'book', " + ", ".join(EVENT_COLUMNS) + " FROM book_events")
+
 SELECT_RECORDS_SQL = "SELECT * FROM feed_records WHERE rtype = 'mbp-10'"
 
 FLATTEN_LEVELS_SQL = """

@@ -99,3 +99,13 @@ FROM ranked
 GROUP BY instrument_id, day
 HAVING count(*) > 10
 """
+
+# The same result computed from the decoded feed records instead of the stored events.
+UNIVERSE_DAILY_IC_SQL = DAILY_IMBALANCE_IC_SQL.replace(
+    "SELECT * FROM book_events WHERE bid_px_0 < ask_px_0",
+    "SELECT * FROM (SELECT seq, instrument_id, ts_ns, levels[1].bid_px AS bid_px_0, "
+    "levels[1].bid_sz AS bid_sz_0, levels[1].ask_px AS ask_px_0, levels[1].ask_sz AS ask_sz_0, "
+    "CASE WHEN levels[1].ask_px::HUGEINT - levels[1].bid_px BETWEEN -9223372036854775808 "
+    "AND 9223372036854775807 THEN CAST(levels[1].ask_px::HUGEINT - levels[1].bid_px AS BIGINT) END "
+    "AS spread, (CAST(levels[1].bid_px AS DOUBLE) + CAST(levels[1].ask_px AS DOUBLE)) / 2 AS mid_price "
+    "FROM feed_records WHERE rtype = 'mbp-10' AND len(levels) >= 3) WHERE bid_px_0 < ask_px_0")
