@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.ordered import add_position, value_blocks
@@ -75,6 +75,20 @@ def spearman(df: DataFrame, by: Sequence[str], x: str, y: str, out: str = "ic")
     return r.groupBy(*by).agg(pearson("_rx", "_ry").alias(out))
 
 
+def avg_rank_in_group(by: Sequence[str], value: str) -> Column:
+    """1-based rank of ``value`` within ``by``, ties averaged, as a window expression.
+
+    For groups whose size has a fixed bound only: the whole group is one
+    window partition.  Both windows partition on ``by`` (the ties window on a
+    superset of it), so together with a later grouping on ``by`` they share one
+    shuffle.
+    """
+    by = list(by)
+    order = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first())
+    ties = Window.partitionBy(*by, value)
+    return (F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0).cast("double")
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
                     qs: Sequence[float], out: str = "value") -> DataFrame:
     """Linearly interpolated quantiles at position ``q * (n - 1)``, per group.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.features import EPS
-from tickframe.functions.stats import r2_score, spearman
+from tickframe.functions.stats import avg_rank_in_group, pearson, r2_score
 from tickframe.operators.book import utc_day
 
 SIGNAL_SCALE = 1e-5
@@ -26,19 +26,22 @@ def imbalance_signal(labelled: DataFrame, label: str = "return_200ms") -> DataFr
                            F.col(label).alias("y"), (F.lit(SIGNAL_SCALE) * imb).alias("p"))
 
 
-def daily_signal_quality(scored: DataFrame, by: list[str], min_rows: int = MIN_DAY_ROWS) -> DataFrame:
-    """Per group with more than ``min_rows`` rows: n, Spearman ic and R² of ``p`` for ``y``."""
-    fit = (scored.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                                   r2_score("y", "p").alias("r2"))
-           .filter(F.col("n") > min_rows))
-    kept = scored.join(fit.select(*by), by, "left_semi")
-    ic = spearman(kept, by, "y", "p")
-    return fit.join(ic, by).select(*by, "n", "ic", "r2")
+def daily_imbalance_ic(labelled: DataFrame, min_rows: int = MIN_DAY_ROWS) -> DataFrame:
+    """One row per instrument and day with more than ``min_rows`` labelled snapshots.
 
-
-def daily_imbalance_ic(labelled: DataFrame) -> DataFrame:
-    """One row per instrument and day with more than 10 labelled snapshots."""
-    return daily_signal_quality(imbalance_signal(labelled), ["instrument_id", "day"])
+    Snapshots sit on the 50 ms clock, one per tick at most, so an instrument's
+    day holds at most 1,728,000 rows however much history is stored.  That
+    bound lets each day be ranked as one window partition: the rank windows
+    and the per-day aggregate share a single shuffle on (instrument, day).
+    """
+    by = ["instrument_id", "day"]
+    ranked = imbalance_signal(labelled).select(
+        *by, "y", "p", avg_rank_in_group(by, "y").alias("_ry"),
+        avg_rank_in_group(by, "p").alias("_rp"))
+    return (ranked.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                                    pearson("_ry", "_rp").alias("ic"),
+                                    r2_score("y", "p").alias("r2"))
+            .filter(F.col("n") > min_rows).select(*by, "n", "ic", "r2"))
 
 
 # The same result in plain SQL over book_events and instruments, as a test
