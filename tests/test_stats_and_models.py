@@ -89,3 +89,42 @@ def test_lasso_optimal_when_rows_are_fewer_than_features():
     on = w != 0
     assert np.allclose(grad[on], lam * np.sign(w[on]), rtol=1e-6, atol=1e-12)
     assert np.all(np.abs(grad[~on]) <= lam * (1 + 1e-6))
+
+
+def test_oob_score_matches_tree_by_tree_average(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from tickframe.plans import trees
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3))
+    y = x[:, 0] * 2.0 + rng.normal(scale=0.5, size=300)
+    rows = [(i, 7, Vectors.dense(x[i].tolist()), float(y[i])) for i in range(300)]
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("instrument_id", T.LongType()),
+                           T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType())])
+    train = spark.createDataFrame(rows, schema)
+    params = dict(numTrees=6, maxDepth=3, minInstancesPerNode=5, featureSubsetStrategy="all",
+                  subsamplingRate=1.0, seed=11)
+    r2, n = trees.oob_score(train, params, workers=2)
+
+    # Brute force: refit each bag's tree, then average per row over trees whose bag left it out.
+    single = {k: v for k, v in params.items() if k not in ("numTrees", "subsamplingRate")}
+    weights = train.select("seq", *[trees._poisson_weight(11, k).alias(f"w{k}") for k in range(6)])
+    wpd = weights.toPandas().set_index("seq").sort_index()
+    preds = []
+    for k in range(6):
+        w = train.withColumn("_w", trees._poisson_weight(11, k))
+        m = RandomForestRegressor(featuresCol="features", labelCol="label", weightCol="_w", numTrees=1,
+                                  bootstrap=False, subsamplingRate=1.0, **single).fit(w)
+        preds.append(m.transform(train).select("seq", "prediction").toPandas()
+                     .set_index("seq").sort_index()["prediction"].to_numpy())
+    preds = np.array(preds)
+    out = (wpd.to_numpy().T == 0)
+    has = out.any(axis=0)
+    oob = (preds * out).sum(axis=0)[has] / out.sum(axis=0)[has]
+    yy = y[wpd.index.to_numpy()][has]
+    expected = 1 - ((yy - oob) ** 2).sum() / ((yy - yy.mean()) ** 2).sum()
+    assert n == int(has.sum()) and 0 < n < 300
+    assert math.isclose(r2, expected, rel_tol=1e-9, abs_tol=1e-12)
