@@ -45,13 +45,15 @@ def add_position(df: DataFrame, by: Sequence[str], order: Sequence, block: Colum
     by = list(by)
     running = running or {}
     blk, local = "_blk", "_local"
-    d = df.withColumn(blk, block)
+    blocked = df.withColumn(blk, block)
     w = Window.partitionBy(*by, blk).orderBy(*order)
-    d = d.withColumn(local, F.row_number().over(w) - 1)
+    d = blocked.withColumn(local, F.row_number().over(w) - 1)
     for out, src in running.items():
         d = d.withColumn(f"_rs_{out}", F.sum(src).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = d.groupBy(*by, blk).agg(
-        (F.max(local) + 1).alias("_cnt"),
+    # Block totals come from the rows before the window, so this aggregate and
+    # the window read one shuffle on (group, block).
+    counts = blocked.groupBy(*by, blk).agg(
+        F.count(F.lit(1)).alias("_cnt"),
         *[F.sum(src).alias(f"_tot_{o}") for o, src in running.items()])
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
