@@ -251,6 +251,10 @@ def ic_by_strength(scored: DataFrame, edges: Sequence[float] = STRENGTH_EDGES,
     d = scored.withColumn("_s", F.abs("p"))
     q = exact_quantiles(d, RUN, "_s", edges, "_e")
     wide = q.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("q", "_e"))).alias("_edges"))
+    # One row of band edges per run: computed once and re-read as a small
+    # table, so the bands, counts and ranks below do not each repeat the
+    # quantile plan.
+    wide = scored.sparkSession.createDataFrame(wide.collect(), wide.schema)
     nb = len(edges) - 1
     band = F.lit(None).cast("bigint")
     for b in range(nb, 0, -1):
