@@ -555,19 +555,22 @@ def linear_phase_job(spark, root):
     stat_secs = time.perf_counter() - t0
     models = ("ols", "ridge", "lasso")
     fits = linear.fit_models(stats, models)
-    parts = []
+    tables = []
     for m in models:
         coefs = linear.coefficient_table(spark, stats, fits, m, by)
         linear.save_linear_model(coefs, stages.path(f"models/{m}"))
-        scored = linear.score(d, coefs, by).withColumn("y", F.col(linear.TARGET))
-        met = linear.split_fit_metrics(scored, by + ["split"]).withColumn("model", F.lit(m))
-        secs = spark.createDataFrame(
-            [(k[0], m, stat_secs + v[m]["secs"]) for k, v in fits.items()],
-            "instrument_id bigint, model string, train_time_sec double")
-        parts.append(met.join(secs, ["instrument_id", "model"]))
-    allm = parts[0]
-    for p in parts[1:]:
-        allm = allm.unionByName(p)
+        tables.append(coefs.withColumn("model", F.lit(m)))
+    stacked = tables[0]
+    for t in tables[1:]:
+        stacked = stacked.unionByName(t)
+    # Three coefficient rows per instrument: one read of the feature rows
+    # scores every model, and one aggregate gives all their metrics.
+    scored = linear.score(d, stacked, by, carry=["model"]).withColumn("y", F.col(linear.TARGET))
+    met = linear.split_fit_metrics(scored, by + ["model", "split"])
+    secs = spark.createDataFrame(
+        [(k[0], m, stat_secs + v[m]["secs"]) for m in models for k, v in fits.items()],
+        "instrument_id bigint, model string, train_time_sec double")
+    allm = met.join(secs, ["instrument_id", "model"])
     metrics = ["r2", "mae_bps", "rmse_bps", "direction_acc_all", "direction_acc_nonzero",
                "correlation", "pct_zeros"]
     wide = allm.groupBy("instrument_id", "model", "train_time_sec").pivot("split", ["train", "test"]) \

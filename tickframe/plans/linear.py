@@ -260,12 +260,17 @@ def long_coefficients(coefs: DataFrame, by: Sequence[str],
 
 
 def score(df: DataFrame, coefs: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES,
-          out: str = "p") -> DataFrame:
-    """``p = b + sum w_f (f - mean_f) / scale_f`` with the group's own coefficients."""
+          out: str = "p", carry: Sequence[str] = ()) -> DataFrame:
+    """``p = b + sum w_f (f - mean_f) / scale_f`` with the group's own coefficients.
+
+    ``carry`` names columns of ``coefs`` kept on the scored rows: with several
+    coefficient rows per group (one per model, say), each row is scored once
+    per model in a single pass.
+    """
     expr = F.col("_b0")
     for c in features:
         expr = expr + F.col(f"_w_{c}") * (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sc_{c}")
-    keep = [c for c in coefs.columns if c not in by]
+    keep = [c for c in coefs.columns if c not in by and c not in carry]
     return df.join(F.broadcast(coefs), list(by)).withColumn(out, expr).drop(*keep)
 
 
