@@ -508,16 +508,19 @@ def horizon_sweep_job(spark, root):
     """One split and one scaling per instrument; a ridge fit per label."""
     d, _, stats, _ = _ols_fit(spark, root, (), tuple(LABELS))
     by = ["instrument_id"]
-    parts = []
+    stacked = None
     for li, lab in enumerate(LABELS):
         fits = linear.fit_models(stats, ("ridge",), label_index=li)
-        coefs = linear.coefficient_table(spark, stats, fits, "ridge", by)
-        scored = linear.score(d, coefs, by).withColumn("y", F.col(lab))
-        m = linear.r2_by(scored, by + ["split"])
-        parts.append(m.withColumn("label", F.lit(lab)))
-    allm = parts[0]
-    for p in parts[1:]:
-        allm = allm.unionByName(p)
+        coefs = linear.coefficient_table(spark, stats, fits, "ridge", by).withColumn(
+            "label", F.lit(lab))
+        stacked = coefs if stacked is None else stacked.unionByName(coefs)
+    # One coefficient row per instrument and label: one read of the rows scores
+    # every horizon, each against its own label.
+    y = F.lit(None).cast("double")
+    for lab in LABELS:
+        y = F.when(F.col("label") == lab, F.col(lab)).otherwise(y)
+    scored = linear.score(d, stacked, by, carry=["label"]).withColumn("y", y)
+    allm = linear.r2_by(scored, by + ["label", "split"])
     return (allm.groupBy("instrument_id", "label").pivot("split", ["train", "test"])
             .agg(F.first("n").alias("n"), F.first("r2").alias("r2"))
             .select("instrument_id", "label", F.col("train_n").alias("n_train"),
