@@ -128,3 +128,20 @@ def test_oob_score_matches_tree_by_tree_average(spark):
     expected = 1 - ((yy - oob) ** 2).sum() / ((yy - yy.mean()) ** 2).sum()
     assert n == int(has.sum()) and 0 < n < 300
     assert math.isclose(r2, expected, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_avg_rank_in_group_matches_pandas_average_ranks(spark):
+    import pandas as pd
+
+    from tickframe.functions.stats import avg_rank_in_group
+
+    vals = {1: [3.0, 1.0, 3.0, None, 2.0, 3.0, None], 2: [0.0, 0.0, 0.0, -1.0], 3: [5.0]}
+    rows = [(g, v) for g, vs in vals.items() for v in vs]
+    df = spark.createDataFrame(rows, "g bigint, v double")
+    got = df.select("g", "v", avg_rank_in_group(["g"], "v").alias("r")).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    pdf["r"] = pdf.groupby("g")["v"].rank(method="average", na_option="top")
+    key = ["g", "v", "r"]
+    got = got.sort_values(key, na_position="first").reset_index(drop=True)
+    want = pdf.sort_values(key, na_position="first").reset_index(drop=True)
+    assert np.allclose(got["r"].to_numpy(float), want["r"].to_numpy(float))
