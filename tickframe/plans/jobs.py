@@ -539,7 +539,10 @@ def cross_validate_job(spark, root):
     val = folds.filter(F.col("role") == "validate")
     scored = linear.score(val, coefs, by).withColumn("y", F.col(linear.TARGET))
     r2 = linear.r2_by(scored, by).withColumnRenamed("n", "n_val")
-    ntr = train.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n_train"))
+    # Training row counts come with the fitted statistics (one row per
+    # instrument and fold), not from another pass over the rows.
+    ntr = spark.createDataFrame([(*k, s.n) for k, s in stats.items()],
+                                "instrument_id bigint, fold bigint, n_train bigint")
     per = r2.join(ntr, by)
     summary = per.groupBy("instrument_id").agg(F.avg("r2").alias("mean_r2"),
                                                F.stddev_pop("r2").alias("std_r2"))
