@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, licenses, quality
+from tickframe.llm import bpe, licenses, quality, repeats
 from tickframe.sources.tables import read_table
 
 
@@ -39,3 +39,12 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence names and texts found in every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return licenses.scan_licenses(docs).drop("text")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
