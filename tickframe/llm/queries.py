@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, licenses, quality, repeats, simhash
+from tickframe.llm import bpe, hmm, licenses, quality, repeats, simhash
 from tickframe.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def sequence_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a language model trained on six sevenths of them."""
+    docs = read_table(spark, root, "documents")
+    return hmm.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)

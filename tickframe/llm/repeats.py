@@ -13,7 +13,7 @@ array) tells whether a string has been seen.  To build that order in pieces:
 3. Where one anchor occurs in different contexts, only parts of them can be repeats.
    These contexts alone are sorted into suffix order, string by string.
 
-Documents are grouped into blocks of a few megabytes, and anchors into buckets; both
+Documents are grouped into blocks of a few megabytes of text, and anchors into buckets; both
 grow in number, not in size, with the corpus.  Each block sends a context once,
 however many copies it holds.
 """
@@ -32,6 +32,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, LongType, StructField, Str
 LENGTH = 50
 PIECE = 20
 BLOCK_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 CHUNK_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).max
 
@@ -330,8 +331,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", source: str = "text") -
     spark = docs.sparkSession
     docs = docs.drop("rest", "removed")
     size = docs.agg(F.sum(F.octet_length(source))).first()[0] or 0
-    n = max(math.ceil(size / BLOCK_BYTES), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(key, source), F.lit(n)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each block writes at most one row per bucket, so there are fewer buckets than blocks.
+    n = max(math.ceil(size / BUCKET_BYTES), tasks // 2, 1)
+    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(key, source),
+                                              F.lit(max(math.ceil(size / BLOCK_BYTES), tasks))))
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     out = StructType(docs.schema.fields + [StructField("rest", BinaryType()),
                                            StructField("removed", ArrayType(span))])
