@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, hmm, licenses, quality, repeats, simhash
+from tickframe.llm import bpe, contamination, hmm, licenses, pages, quality, repeats, simhash
 from tickframe.sources.tables import read_table
 
 
@@ -60,3 +60,18 @@ def sequence_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability of every document under a language model trained on six sevenths of them."""
     docs = read_table(spark, root, "documents")
     return hmm.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds: doc_id, item_id and both overlaps."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.add_leaks(docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", "leak.item_id", F.col("leak.question").alias("question_overlap"),
+        F.col("leak.answer").alias("answer_overlap"))

@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, LongType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BinaryType, LongType, StringType, StructField, StructType)
 
 LENGTH = 50
 PIECE = 20
@@ -278,7 +278,7 @@ def _match_strings(table: pa.Table) -> pa.Table:
     return _table(out, REPLY)
 
 
-def _remove(n_buckets: int, key: str, source: str, kept: list[str], schema: pa.Schema):
+def _remove(n_buckets: int, key: str, source: str, kept: list[str], schema: pa.Schema, as_text: bool):
     def remove(_, table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return schema.empty_table()
@@ -312,19 +312,22 @@ def _remove(n_buckets: int, key: str, source: str, kept: list[str], schema: pa.S
             spans.append([{"start": int(x), "end": int(y)} for x, y in edges])
             rest.append(np.frombuffer(text, np.uint8)[~inside].tobytes() if len(edges) else text)
         return pa.table([table.column(k) for k in kept]
-                        + [pa.array(rest, pa.binary()), pa.array(spans, schema.field("removed").type)],
+                        + [pa.array([r.decode("utf-8", "ignore") for r in rest]) if as_text else pa.array(rest, pa.binary()),
+                           pa.array(spans, schema.field("removed").type)],
                         schema=schema)
 
     return remove
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", source: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", source: str = "text",
+                   as_text: bool = False) -> DataFrame:
     """Add ``rest`` (the bytes left) and ``removed`` (the spans taken out) to every row.
 
     Spans are byte offsets, end excluded, and as long as possible.  Matches never cross
     documents, and are judged on the input texts.  A null text counts as empty.  Rows
     with the same id do not remove each other's text; a null id comes after all others.
-    ``removed`` can cut through a UTF-8 character, so ``rest`` is binary.
+    A cut can run through a UTF-8 character, so ``rest`` is binary; with ``as_text`` it is a
+    string without such broken characters.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -337,7 +340,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", source: str = "text") -
     blocks = docs.withColumn("_block", F.pmod(F.xxhash64(key, source),
                                               F.lit(max(math.ceil(size / BLOCK_BYTES), tasks))))
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
-    out = StructType(docs.schema.fields + [StructField("rest", BinaryType()),
+    out = StructType(docs.schema.fields + [StructField("rest", StringType() if as_text else BinaryType()),
                                            StructField("removed", ArrayType(span))])
     # All three passes read one shuffle of the documents.
     seen = (blocks.groupBy("_block").applyInArrow(_send_contexts(n, key, source), MESSAGE)
@@ -346,4 +349,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", source: str = "text") -
              .applyInArrow(_send_mixed(n, key, source), MESSAGE)
              .groupBy("bucket").applyInArrow(_match_strings, REPLY))
     return (blocks.groupBy("_block").cogroup(seen.unionByName(parts).groupBy("block"))
-            .applyInArrow(_remove(n, key, source, docs.columns, to_arrow_schema(out)), out))
+            .applyInArrow(_remove(n, key, source, docs.columns, to_arrow_schema(out), as_text), out))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut from ``text``; those with none left are dropped.
+
+    ``n_chars``, where present, follows the new text.  Documents that were empty before stay as they are.
+    """
+    found = remove_repeats(docs, as_text=True)
+    cut = F.size("removed") > 0
+    kept = (found.withColumn("text", F.when(cut, F.col("rest")).otherwise(F.col("text")))
+            .where(~cut | F.col("text").rlike(r"\S")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType))
+                               .otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
