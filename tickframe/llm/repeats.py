@@ -31,9 +31,9 @@ from pyspark.sql.types import (ArrayType, BinaryType, LongType, StringType, Stru
 
 LENGTH = 50
 PIECE = 20
-BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 32 << 20
-CHUNK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 12 << 20
+CHUNK_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _POSITION = np.uint64((1 << 28) - 1)
