@@ -26,8 +26,8 @@ from tickframe.llm.batches import add_columns
 
 # Unicode white space, without the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -191,7 +191,6 @@ class WordBpe:
 
 _SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
 _CHUNK = re.compile(f"[^{SPACE}]+")
-_loaded: dict[int, WordBpe] = {}
 
 
 def encode_decode(df: DataFrame, vocabulary: str, source: str = "text",
@@ -208,11 +207,7 @@ def encode_decode(df: DataFrame, vocabulary: str, source: str = "text",
         added.append(StructField("decoded", StringType()))
 
     def kernel():
-        key = hash(shared.value)
-        if key not in _loaded:
-            _loaded.clear()
-            _loaded[key] = WordBpe(shared.value)
-        bpe = _loaded[key]
+        bpe = WordBpe(shared.value)  # per task, so that idle workers hold no caches
 
         def apply(rows: list[bytes]) -> list:
             ids = [bpe.encode(t.decode("utf-8", "replace")) for t in rows]
