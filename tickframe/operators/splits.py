@@ -61,7 +61,9 @@ def walk_forward_folds(df: DataFrame, k: int = 3,
 
 
 def shared_time_cut(df: DataFrame, share: float = 0.8) -> int | None:
-    """Smallest time with at least ``share`` of all rows strictly before it.
+    """Smallest row time with at least ``share`` of all rows strictly before it.
+
+    If only a time after the last row qualifies, that is one more than the last.
 
     Works on distinct times with their counts and a running count built over
     hour blocks; only the cut time reaches the driver.
@@ -74,4 +76,7 @@ def shared_time_cut(df: DataFrame, share: float = 0.8) -> int | None:
     cum = add_position(counts, ["_all"], ["ts_ns"], F.expr(f"ts_ns div {HOUR_NS}"), "_p",
                        running={"_cum": "_c"})
     t = cum.filter(F.col("_cum") >= F.lit(float(share)) * F.lit(total)).agg(F.min("ts_ns")).first()[0]
-    return None if t is None else int(t) + 1
+    if t is None:
+        return None
+    later = counts.filter(F.col("ts_ns") > F.lit(t)).agg(F.min("ts_ns")).first()[0]
+    return int(t) + 1 if later is None else int(later)

@@ -198,6 +198,15 @@ def clean_book_events_job(spark, root):
     return _cleaned(spark, root)
 
 
+def cleaning_report_job(spark, root):
+    """Clean the stored events and return the report written beside them."""
+    stages = new_stages(spark, "cleaning")
+    clean_job(spark, _events(spark, root), stages)
+    report = spark.read.parquet(stages.path("clean_report"))
+    return report.select("instrument_id", F.col("n").alias("rows_in"), F.col("n_crossed").alias("crossed"),
+                         F.col("n_trimmed").alias("trimmed"), F.col("n_kept").alias("kept"))
+
+
 def label_snapshots_job(spark, root):
     return _labelled(spark, root)
 

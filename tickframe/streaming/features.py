@@ -25,6 +25,7 @@ already closed and is left out (counted in the event log, not sampled).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +59,9 @@ class FeatureStream:
         path = f"{self.root}/{name}"
         try:
             d = self.spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return d if upto is None else d.filter(F.col("batch") < upto)
 
