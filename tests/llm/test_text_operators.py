@@ -138,7 +138,8 @@ def test_licence_names_and_texts():
     matcher = licenses.TemplateMatcher(licenses.TEMPLATES)
     words = licenses.fold(("start " + licenses.TEMPLATES[1][1] + " MIT-License, cc by").encode())
     assert matcher.spans(words)[0][:2] == (1.0, "isc")
-    assert sorted(licenses.phrase_places(words)) == [(30, "mit"), (32, "cc-by")]
+    n = 1 + len(licenses.fold(licenses.TEMPLATES[1][1].encode()))
+    assert sorted(licenses.phrase_places(words)) == [(n, "mit"), (n + 2, "cc-by")]
     assert licenses.phrase_places([]) == [] and not matcher.spans([b"software"])
 
 
