@@ -16,11 +16,11 @@ SLICE_BYTES = 8 << 20
 _SOURCE = "_source_text"
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that one slice holds about 8 MB of text, or a single longer row."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that one slice holds at most ``limit`` bytes of text, or a single longer row."""
     start, held = 0, 0
     for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-        if held and held + (n or 0) > SLICE_BYTES:
+        if held and held + (n or 0) > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n or 0

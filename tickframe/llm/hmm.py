@@ -36,7 +36,9 @@ START_TEXTS = 600
 START_PASSES = 25
 # Each state's emissions are smoothed with this many tokens of the overall distribution.
 PRIOR_TOKENS = 200.0
-COUNTED_WORDS = 400_000
+COUNTED_WORDS = 200_000
+# Texts run through the recursions together up to this many bytes of symbols (two each).
+SYMBOL_BYTES = 1 << 20
 
 
 def shape(word: bytes) -> int:
@@ -141,13 +143,13 @@ class Vocabulary:
         self.overall = symbols / symbols.sum()
 
     def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """The symbols of a text and its words outside the frequent ones."""
+        """The symbols of a text (16-bit numbers) and its words outside the frequent ones."""
         words, get = tokens(text), self.symbol.get
         ids = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
         rare = np.flatnonzero(ids < 0)
         others = [words[i] for i in rare]
         ids[rare] = [len(self.symbol) + shape(w) for w in others]
-        return ids, others
+        return ids.astype("<u2"), others
 
 
 def count_words(training: DataFrame, source: str) -> DataFrame:
@@ -177,8 +179,19 @@ def count_words(training: DataFrame, source: str) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Collects at most ``FREQUENT`` words and one row per shape."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    """Collects at most ``FREQUENT`` words, one row per shape and one per count level.
+
+    Levels are steps of a sixteenth of a power of two, so there are at most about a
+    thousand.  The frequent words are those of the highest levels that fit together.
+    """
+    level = F.floor(16 * F.log2("n"))
+    cut, room = 0, FREQUENT - 1
+    for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        cut, room = r["level"] + 1, room - r["words"]
+        if room < 0:
+            break
+        cut = r["level"]
+    top = counts.where(level >= cut).orderBy(F.desc("n"), "word").collect()
     frequent = {bytes(r["word"]): r["n"] for r in top}
     frequent.setdefault(END, 0)
     shape_tokens, shape_words = np.zeros(SHAPES, np.int64), np.zeros(SHAPES, np.int64)
@@ -211,17 +224,20 @@ def starting_model(rows: list[np.ndarray], vocab: Vocabulary, states: int) -> Mo
     return model
 
 
-def train_pass(training: DataFrame, source: str, vocab, model, states: int) -> Model:
-    """One Baum-Welch pass over all texts; the summed table has one row per symbol."""
-    spark = training.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+def symbol_rows(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u2") for x in column.to_pylist()]
+
+
+def train_pass(training: DataFrame, vocab: Vocabulary, model: Model) -> Model:
+    """One Baum-Welch pass over all texts' ``symbols``; the summed table has one row per symbol."""
+    states = len(model.start)
+    shared = training.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for part in slices(batch, source):
-                rows = [vocab.value.read(t)[0] for t in texts(part.column(0))]
-                c = expected_counts(shared.value, line_up(rows))
+            for part in slices(batch, "symbols", SYMBOL_BYTES):
+                c = expected_counts(shared.value, line_up(symbol_rows(part.column(0))))
                 table = np.concatenate((c.emit, c.move, c.start[None]))
                 total = table if total is None else total + table
         if total is not None:
@@ -231,17 +247,41 @@ def train_pass(training: DataFrame, source: str, vocab, model, states: int) -> M
                 ["symbol", *[f"s{i}" for i in range(states)]])
 
     schema = "symbol long, " + ", ".join(f"s{i} double" for i in range(states))
-    summed = (training.select(F.coalesce(source, F.lit("")).alias(source)).mapInArrow(run, schema)
+    summed = (training.select("symbols").mapInArrow(run, schema)
               .groupBy("symbol").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(states)]).toPandas())
-    size = vocab.value.size
+    size = vocab.size
     table = np.zeros((size + states + 1, states))
     table[summed["symbol"].to_numpy(np.int64)] = summed.drop(columns="symbol").to_numpy(float)
-    return normalised(Model(table[-1], table[size:-1], table[:size]), vocab.value.overall)
+    return normalised(Model(table[-1], table[size:-1], table[:size]), vocab.overall)
+
+
+READ = StructType([StructField("symbols", BinaryType()), StructField("rare", ArrayType(BinaryType()))])
+SCORED = "row long, n_tokens long, n_frequent long, frequent_log double, model_log double"
+
 
+def score_symbols(read: DataFrame, vocab: Vocabulary, model: Model) -> DataFrame:
+    """Per row: tokens, known frequent words, their log10 counts, and the model's log10 probability.
 
-SCORED = StructType([StructField("n_tokens", LongType()), StructField("n_frequent", LongType()),
-                     StructField("frequent_log", DoubleType()), StructField("model_log", DoubleType()),
-                     StructField("rare", ArrayType(BinaryType()))])
+    The rare words' own counts are left out of both sums.
+    """
+    log_counts = np.concatenate((np.log10(vocab.counts + 1.0), np.zeros(SHAPES)))
+    log_shares = np.concatenate((np.zeros(len(vocab.counts)), np.log10(vocab.shares)))
+    known = np.concatenate((vocab.counts > 0, np.zeros(SHAPES, bool)))
+    shared = read.sparkSession.sparkContext.broadcast((model, log_counts, log_shares, known))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, counted, shares, seen = shared.value
+        for batch in batches:
+            for part in slices(batch, "symbols", SYMBOL_BYTES):
+                rows = symbol_rows(part.column("symbols"))
+                logs = forward(fitted, line_up(rows))[0] / np.log(10)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), pa.array([len(r) for r in rows]), pa.array([int(seen[r].sum()) for r in rows]),
+                     pa.array([float(counted[r].sum()) for r in rows]),
+                     pa.array([float(x - shares[r].sum()) for x, r in zip(logs, rows)])],
+                    ["row", "n_tokens", "n_frequent", "frequent_log", "model_log"])
+
+    return read.select("row", "symbols").mapInArrow(run, SCORED)
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", source: str = "text",
@@ -263,36 +303,27 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", source:
     first = training.where(F.xxhash64(key) <= F.lit(hashes)).select(source).limit(START_TEXTS).collect()
     model = starting_model([vocab.read((r[0] or "").encode())[0] for r in first], vocab, states)
     shared = spark.sparkContext.broadcast(vocab)
-    for _ in range(PASSES):
-        model = train_pass(training, source, shared, model, states)
-    fitted = spark.sparkContext.broadcast(model)
 
     def kernel():
-        v = shared.value
-        log_counts = np.concatenate((np.log10(v.counts + 1.0), np.zeros(SHAPES)))
-        log_shares = np.concatenate((np.zeros(len(v.counts)), np.log10(v.shares)))
-        known = np.concatenate((v.counts > 0, np.zeros(SHAPES, bool)))
-
         def apply(rows: list[bytes]) -> list:
-            read = [v.read(t) for t in rows]
-            logs = forward(fitted.value, line_up([ids for ids, _ in read]))[0] / np.log(10)
-            return [[len(ids) for ids, _ in read], [int(known[ids].sum()) for ids, _ in read],
-                    [float(log_counts[ids].sum()) for ids, _ in read],
-                    [float(x - log_shares[ids].sum()) for x, (ids, _) in zip(logs, read)],
-                    [rare for _, rare in read]]
+            found = [shared.value.read(t) for t in rows]
+            return [[ids.tobytes() for ids, _ in found], [rare for _, rare in found]]
 
         return apply
 
-    scored = store(add_columns(docs, source, SCORED, kernel).drop(source)
-                   .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    read = store(add_columns(docs, source, READ, kernel).drop(source)
+                 .withColumn("row", F.monotonically_increasing_id()), "symbols")
+    for _ in range(PASSES):
+        model = train_pass(read.where("not held_out"), vocab, model)
     # The rare words get their exact counts by a join; frequent ones never reach it.
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    rare = (read.select("row", F.explode("rare").alias("word"))
             .join(counts.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known"),
-                                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("log")))
+            .groupBy("row").agg(F.count("n").alias("known"),
+                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("log")))
     size = float(np.log10(vocab.n_tokens + vocab.n_words + 1))
     rare_log = F.coalesce("log", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    scored = read.select("row", key, "held_out").join(score_symbols(read, vocab, model), "row")
+    return scored.join(rare, "row", "left").select(
         key, "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(vocab.n_tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + rare_log - F.col("n_tokens") * size).alias("base_score"),
