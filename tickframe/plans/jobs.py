@@ -18,7 +18,7 @@ from tickframe.operators import book, labels, sampling, splits
 from tickframe.functions.stats import r2_score
 from tickframe.plans import imbalance, linear, quality, runs, trees, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
-                                      feature_job, label_job, new_stages)
+                                      feature_job, label_job, materialize, new_stages, stage_code)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS)
 from tickframe.sources.ingest import ingest_report
@@ -46,10 +46,11 @@ def _stage(spark, root, level: str) -> DataFrame:
     """A book-pipeline stage (cleaned, sampled, labelled, features) for the tables under ``root``.
 
     Stages are shared between jobs: each is published once under a name
-    derived from the input files' paths, sizes and modification times, and
-    later jobs on the same inputs read it instead of recomputing it.
+    derived from the input files and the code that builds it, and later jobs
+    on the same inputs read it instead of recomputing it.
     """
-    key = fingerprint(spark, [f"{root}/book_events.parquet", f"{root}/instruments.parquet"])
+    key = fingerprint(spark, [f"{root}/book_events.parquet", f"{root}/instruments.parquet"],
+                      stage_code())
     final = f"{stage_root(spark)}/shared/book-{key}/{level}"
     if stage_exists(spark, final):
         return spark.read.parquet(final)
@@ -595,6 +596,7 @@ def linear_phase_job(spark, root):
         F.lit(len(FEATURES)).cast("bigint").alias("n_features"),
         F.col("train_n").alias("n_train"), F.col("test_n").alias("n_test"), "train_time_sec",
         *[F.col(f"train_{c}") for c in metrics], *[F.col(f"test_{c}") for c in metrics])
+    out = materialize(spark, out, stages.path("metrics"))
     write_results(out.withColumn("phase", F.lit("linear")), stages.path("run_log/linear"))
     return out
 

@@ -8,13 +8,18 @@ and gives each stage its own report.
 
 from __future__ import annotations
 
+import inspect
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe import schema
+from tickframe.functions import features as feature_formulas
 from tickframe.functions.features import LOOKBACK_ROWS, feature_table
+from tickframe.operators import book, labels, ordered, sampling
 from tickframe.operators.book import (drop_crossed, feed_to_events, is_crossed, spread_bounds,
                                       trim_spread, utc_day)
 from tickframe.operators.labels import label_snapshots
@@ -22,7 +27,7 @@ from tickframe.operators.ordered import DEFAULT_CHUNK_ROWS
 from tickframe.schema import EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, LABELS, SNAPSHOT_COLUMNS
 from tickframe.sources.ingest import ingest_report
 from tickframe.sources.manifest import write_feature_manifest
-from tickframe.sources.tables import new_run_dir, read_stage, write_stage
+from tickframe.sources.tables import new_run_dir, write_stage
 
 
 @dataclass
@@ -35,6 +40,12 @@ class Stages:
         return f"{self.root}/{name}"
 
 
+def stage_code() -> str:
+    """The source of everything that shapes a stage's rows; a change makes stored stages stale."""
+    return "".join(inspect.getsource(m) for m in (
+        schema, book, sampling, labels, ordered, feature_formulas, sys.modules[__name__]))
+
+
 def new_stages(spark: SparkSession, job: str) -> Stages:
     return Stages(new_run_dir(spark, job))
 
@@ -44,13 +55,13 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
                 cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a stage and return the stage read back.
 
-    ``cluster_by`` sorts rows within each written partition, so readers that
+    Partitioned rows are spread by ranges of ``partition_by`` and ``cluster_by``, so
+    several tasks share a busy folder.  They are sorted the same way, so readers that
     filter on those columns skip row groups by their min/max statistics.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
-    if cluster_by:
-        df = df.sortWithinPartitions(*cluster_by)
+        keys = [*partition_by, *(cluster_by or [])]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     write_stage(df, path, partition_by)
     return spark.read.parquet(path)
 
@@ -151,7 +162,3 @@ def book_to_features(spark: SparkSession, events: DataFrame, instruments: DataFr
     if until == "labelled":
         return labelled
     return feature_job(spark, labelled, instruments, stages)
-
-
-def read_stage_table(spark: SparkSession, stages: Stages, name: str) -> DataFrame:
-    return read_stage(spark, stages.path(name))

@@ -201,9 +201,21 @@ def threshold_pnl(scored: DataFrame, threshold_bps: float = 2.0, cost_bps: float
 
 
 def scatter_sample(scored: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
-    """``min(n, rows)`` rows per run in seeded-hash order (a per-run top-k)."""
+    """``min(n, rows)`` rows per run in seeded-hash order (a per-run top-k).
+
+    Rows are first counted per run and leading 16 bits of the hash.  Only the ranges that
+    hold the first ``n`` rows go on to be ranked, so no task sorts a whole run.
+    """
+    hashed = (scored.withColumn("_h", hash_key(seed, "run_id", "seq"))
+              .withColumn("_range", F.shiftright("_h", 48)))
+    earlier = Window.partitionBy("run_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (hashed.groupBy("run_id", "_range").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+              .filter(F.col("_before") < n)
+              .select(F.col("run_id").alias("_run"), F.col("_range").alias("_wanted")))
     w = Window.partitionBy("run_id").orderBy("_h", "seq")
-    return (scored.withColumn("_h", hash_key(seed, "run_id", "seq"))
+    return (hashed.join(wanted, F.col("run_id").eqNullSafe(F.col("_run"))
+                        & (F.col("_range") == F.col("_wanted")), "left_semi")
             .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
             .select("run_id", "seq", (F.col("y") * BPS).alias("y_bps"),
                     (F.col("p") * BPS).alias("p_bps")))

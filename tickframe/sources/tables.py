@@ -82,15 +82,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the inputs' paths, sizes and modification times."""
-    parts = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        st = fs.getFileStatus(p)
-        size = fs.getContentSummary(p).getLength()
-        parts.append(f"{path}|{size}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def fingerprint(spark: SparkSession, paths: list[str], code: str = "") -> str:
+    """A short digest of every input file's path, size and modification time, and of ``code``.
+
+    Files in subfolders count too.  Only their listing is read, not their content.
+    """
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .agg(F.count(F.lit(1)), F.sum("length"),
+                  F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    return hashlib.sha1(f"{paths}|{tuple(found)}|{code}".encode()).hexdigest()[:16]
 
 
 def stage_exists(spark: SparkSession, path: str) -> bool:
