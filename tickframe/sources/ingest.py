@@ -29,13 +29,6 @@ def ingest_report(feed_files: DataFrame, feed: DataFrame, rtype: str = "mbp-10")
                     status.alias("status")))
 
 
-def ingest_totals(report: DataFrame) -> DataFrame:
-    """Kept records per file and in total (file_id NULL on the total row)."""
-    return (report.rollup("file_id")
-            .agg(F.sum("all_records").alias("all_records"),
-                 F.sum("kept_records").alias("kept_records")))
-
-
 # ---- The same reports in plain SQL over the stored tables (used as tests) ----
 
 INGEST_REPORT_SQL = """
