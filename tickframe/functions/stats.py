@@ -38,15 +38,15 @@ def distinct_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFram
     """Distinct values per group with their count ``_c`` and running count ``_end``.
 
     ``_end`` is the number of rows with a value at or below this one.  The
-    running count is built over value blocks (approximate quantile
-    boundaries), so no group's distinct values are sorted in one task.
+    running count is built over value blocks, so no group's distinct values
+    are sorted in one task.
     """
     by = list(by)
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     keyed = by if by else ["_all"]
     if not by:
         counts = counts.withColumn("_all", F.lit(0))
-    blocked = value_blocks(counts, keyed, value)
+    blocked = value_blocks(counts, keyed, [value])
     out = add_position(blocked, keyed, [value], F.col("_vb"), "_pos", running={"_end": "_c"})
     return out.drop("_vb", "_pos", *([] if by else ["_all"]))
 
@@ -113,10 +113,10 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
 
     def at(pos: str, name: str) -> DataFrame:
         # Each target position falls in exactly one distinct value's run of rows.
-        # The targets have one row per group and quantile, so they are
-        # broadcast and the distinct values are never shuffled by group.
+        # The targets have one row per group and quantile.  Adaptive execution
+        # broadcasts them if they turn out small, and splits hot groups if not.
         cond = (F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("_end"))
-        return (vals.join(F.broadcast(targets), by).filter(cond)
+        return (vals.join(targets, by).filter(cond)
                 .select(*by, "q", F.col("_v").alias(name), "_frac"))
 
     lo = at("_lo", "_vlo")

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.sources.tables import stored
+
 HOUR_NS = 3_600_000_000_000
 DEFAULT_CHUNK_ROWS = 1 << 20
 
@@ -36,8 +38,8 @@ def add_position(df: DataFrame, by: Sequence[str], order: Sequence, block: Colum
                  name: str = IDX, running: dict[str, str] | None = None) -> DataFrame:
     """Add a 0-based dense position per ``by`` group in ``order``, and running sums.
 
-    ``block`` must be non-decreasing in ``order`` (a time bucket, or a value
-    bucket from quantile boundaries).  Rows are numbered inside each
+    ``block`` must be non-decreasing in ``order`` (a time bucket, or a block
+    from :func:`value_blocks`).  Rows are numbered inside each
     ``(group, block)`` and shifted by the totals of earlier blocks, read from a
     table with one row per block.  ``running`` maps output names to columns
     whose inclusive running sum in ``order`` is wanted.
@@ -121,15 +123,14 @@ def series_counts(df: DataFrame, by: Sequence[str] = ("instrument_id",)) -> Data
     return df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
 
 
-def value_blocks(df: DataFrame, by: Sequence[str], value: str, n_blocks: int = 64) -> DataFrame:
-    """Add ``_vb``, a value bucket from approximate quantile boundaries per group.
+def value_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_vb``, a block number that never falls in the order of ``by`` and ``order``.
 
-    Buckets are non-decreasing in ``value`` and equal values share one, so
-    ordered work can be split into bounded ``(group, bucket)`` partitions.
+    Rows are range-partitioned on all these columns, so blocks hold about equally many
+    rows however large a group is, and there are as many as shuffle partitions.  Equal
+    values can lie in different blocks if a later ordering column tells them apart.  The
+    numbered rows are written once: whoever reads them again sees the same blocks.
     """
-    by = list(by)
-    qs = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = df.groupBy(*by).agg(F.percentile_approx(value, qs, 10000).alias("_bounds"))
-    return (df.join(bounds, by)
-            .withColumn("_vb", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
-            .drop("_bounds"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *by, *order)
+    return stored(ranged.withColumn("_vb", F.spark_partition_id()), "value_blocks")

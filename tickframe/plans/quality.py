@@ -120,12 +120,14 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, distinct: bool = True) -> DataFrame:
     """Per column: type, NULLs, zeros, exact distinct count, and moments if numeric.
 
     Integer columns are profiled in a BIGINT long table and floating columns in
     a DOUBLE one, so large integers never collide when counted.  Distinct
-    counts are a two-level aggregation (per value, then per column).
+    counts are a two-level aggregation (per value, then per column); they shuffle
+    the values, so ``distinct=False`` leaves them out and only tells in
+    ``constant`` whether a column has at most one value.
     """
     fields = df.schema.fields
     groups = {
@@ -151,11 +153,15 @@ def column_profile(df: DataFrame) -> DataFrame:
             .alias("n_zero"),
             (F.min(v).cast("double") if numeric else F.lit(None).cast("double")).alias("min"),
             (F.max(v).cast("double") if numeric else F.lit(None).cast("double")).alias("max"),
+            F.min(v).eqNullSafe(F.max(v)).alias("constant"),
             (F.avg(v) if numeric else F.lit(None).cast("double")).alias("mean"),
             (F.stddev_samp(v) if numeric else F.lit(None).cast("double")).alias("std"))
-        distinct = (long.filter(v.isNotNull()).groupBy("column", "value").agg(F.lit(1).alias("_one"))
+        if not distinct:
+            parts.append(stats)
+            continue
+        values = (long.filter(v.isNotNull()).groupBy("column", "value").agg(F.lit(1).alias("_one"))
                     .groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct")))
-        parts.append(stats.join(distinct, "column", "left"))
+        parts.append(stats.join(values, "column", "left"))
     prof = parts[0]
     for p in parts[1:]:
         prof = prof.unionByName(p)
@@ -164,13 +170,13 @@ def column_profile(df: DataFrame) -> DataFrame:
         "column", "data_type", "non_null", (n - F.col("non_null")).alias("n_null"),
         F.try_divide((n - F.col("non_null")).cast("double"), n.cast("double")).alias("null_share"),
         "n_zero", F.try_divide(F.col("n_zero").cast("double"), n.cast("double")).alias("zero_share"),
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct") if distinct else "constant",
         "min", "max", "mean", "std"))
 
 
 def quality_flags(df: DataFrame, zero_pct: float = 90.0) -> DataFrame:
     """Flag columns with NULL or NaN, mostly zeros, one value, or infinities."""
-    prof = column_profile(df)
+    prof = column_profile(df, distinct=False)
     dbl = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
     if dbl:
         nf = nonfinite_counts(df, dbl).select(
@@ -182,7 +188,7 @@ def quality_flags(df: DataFrame, zero_pct: float = 90.0) -> DataFrame:
         "column",
         ((F.col("n_null") > 0) | F.coalesce("_nan", F.lit(False))).alias("has_null"),
         (F.round(F.col("zero_share") * 100.0, 2) > zero_pct).alias("mostly_zero"),
-        (F.col("n_distinct") <= 1).alias("constant"),
+        "constant",
         F.coalesce("_inf", F.lit(False)).alias("has_inf"))
     return out.withColumn("flagged", F.col("has_null") | F.coalesce("mostly_zero", F.lit(False))
                           | F.col("constant") | F.col("has_inf"))

@@ -19,6 +19,7 @@ from tickframe.operators.book import utc_day
 from tickframe.operators.ordered import (add_position, add_row_index, chunk_window, chunked,
                                          own_rows, value_blocks)
 from tickframe.operators.sampling import hash_key
+from tickframe.sources.tables import stored
 
 BPS = 10000.0
 RUN = ["run_id"]
@@ -239,7 +240,7 @@ def return_histograms(scored: DataFrame, bins: int = 100) -> DataFrame:
 def residual_qq(scored: DataFrame) -> DataFrame:
     """Sorted residuals in bps against normal quantiles at Filliben's positions."""
     d = scored.select("run_id", "seq", ((F.col("y") - F.col("p")) * BPS).alias("residual_bps"))
-    d = value_blocks(d, RUN, "residual_bps")
+    d = value_blocks(d, RUN, ["residual_bps", "seq"])
     d = add_position(d, RUN, ["residual_bps", "seq"], F.col("_vb"), "_i").drop("_vb")
     n = d.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
     i = F.col("_i") + 1
@@ -263,10 +264,9 @@ def ic_by_strength(scored: DataFrame, edges: Sequence[float] = STRENGTH_EDGES,
     d = scored.withColumn("_s", F.abs("p"))
     q = exact_quantiles(d, RUN, "_s", edges, "_e")
     wide = q.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("q", "_e"))).alias("_edges"))
-    # One row of band edges per run: computed once and re-read as a small
-    # table, so the bands, counts and ranks below do not each repeat the
-    # quantile plan.
-    wide = scored.sparkSession.createDataFrame(wide.collect(), wide.schema)
+    # One row of band edges per run, stored so that the bands, counts and ranks
+    # below do not each repeat the quantile plan.
+    wide = stored(wide, "band_edges")
     nb = len(edges) - 1
     band = F.lit(None).cast("bigint")
     for b in range(nb, 0, -1):
@@ -285,7 +285,7 @@ def ic_by_strength(scored: DataFrame, edges: Sequence[float] = STRENGTH_EDGES,
 def sorted_cumulative_return(scored: DataFrame) -> DataFrame:
     """Running sum of ``y`` in bps with rows in rising ``p`` (ties by seq)."""
     d = scored.select("run_id", "seq", "p", (F.col("y") * BPS).alias("_yb"))
-    d = value_blocks(d, RUN, "p")
+    d = value_blocks(d, RUN, ["p", "seq"])
     d = add_position(d, RUN, ["p", "seq"], F.col("_vb"), "_pos", running={"cum_y_bps": "_yb"})
     return d.select("run_id", "seq", (F.col("_pos") + 1).cast("bigint").alias("position"),
                     (F.col("p") * BPS).alias("p_bps"), "cum_y_bps")

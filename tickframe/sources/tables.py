@@ -67,6 +67,16 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new run folder and read it back.
+
+    Whatever reads the result more than once starts from the same written rows.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    write_stage(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_shape(df: DataFrame, by: str = "file_id") -> DataFrame:
     """Rows per value of ``by`` plus a total row (``by`` NULL), with the column count."""
     n_columns = len(df.columns)
