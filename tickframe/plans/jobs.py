@@ -9,6 +9,7 @@ folder (see :mod:`tickframe.sources.tables`) and return the stage read back.
 from __future__ import annotations
 
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tickframe.sources.ingest import ingest_report
 from tickframe.streaming import features as streaming_features
 from tickframe.streaming import quotes as streaming_quotes
 from tickframe.streaming import snapshots as streaming_snapshots
-from tickframe.sources.runlog import read_results, write_results
+from tickframe.sources.runlog import log_runs, read_results, write_results
 from tickframe.sources.tables import (fingerprint, publish, read_table, stage_exists, stage_root,
                                      table_shape)
 
@@ -562,7 +563,7 @@ def cross_validate_job(spark, root):
 
 def linear_phase_job(spark, root):
     """OLS, ridge and lasso per instrument; metrics per split, run log and saved models."""
-    stages = new_stages(spark, "linear_phase")
+    stages, started = new_stages(spark, "linear_phase"), datetime.now(timezone.utc)
     d = _split_features(spark, root, stages)
     train = d.filter(F.col("split") == "train")
     by = ["instrument_id"]
@@ -597,7 +598,7 @@ def linear_phase_job(spark, root):
         F.col("train_n").alias("n_train"), F.col("test_n").alias("n_test"), "train_time_sec",
         *[F.col(f"train_{c}") for c in metrics], *[F.col(f"test_{c}") for c in metrics])
     out = materialize(spark, out, stages.path("metrics"))
-    write_results(out.withColumn("phase", F.lit("linear")), stages.path("run_log/linear"))
+    log_runs(out, "linear", started)
     return out
 
 
@@ -698,14 +699,14 @@ def tree_depth_stats_job(spark, root):
 
 def forest_phase_job(spark, root):
     """Forest fit, out-of-bag score, metrics per split; logged and saved."""
-    stages = new_stages(spark, "forest_phase")
+    stages, started = new_stages(spark, "forest_phase"), datetime.now(timezone.utc)
     d, train, _ = _tree_data(spark, root, stages)
     fitted = trees.fit_forest(train)
     oob, _ = trees.oob_score(train)
     fitted.model.write().overwrite().save(stages.path("models/random_forest"))
     rec = trees.run_row(spark, trees.fit_metrics(fitted.model, d),
                         _forest_attrs(fitted, {"oob_score": oob}))
-    write_results(rec, stages.path("run_log/forest"))
+    log_runs(rec, "forest", started)
     return rec
 
 
@@ -724,12 +725,12 @@ def fit_boosted_job(spark, root):
 
 
 def boosting_phase_job(spark, root):
-    stages = new_stages(spark, "boosting_phase")
+    stages, started = new_stages(spark, "boosting_phase"), datetime.now(timezone.utc)
     d, train, val = _tree_data(spark, root, stages)
     fitted = trees.fit_boosted(train, val)
     fitted.model.write().overwrite().save(stages.path("models/hist_boosting"))
     rec = trees.run_row(spark, trees.fit_metrics(fitted.model, d), _boost_attrs(fitted))
-    write_results(rec, stages.path("run_log/hist_boosting"))
+    log_runs(rec, "hist_boosting", started)
     return rec
 
 
@@ -767,7 +768,7 @@ def fit_boosted_sweep_job(spark, root):
 
 def boosting_sweep_phase_job(spark, root):
     """Three presets; keep and save the best by test R²; lift over the least-squares baseline."""
-    stages = new_stages(spark, "boosting_sweep_phase")
+    stages, started = new_stages(spark, "boosting_sweep_phase"), datetime.now(timezone.utc)
     d, fits = _sweep(spark, root, stages)
     recs = [trees.run_row(spark, trees.fit_metrics(f.model, d),
                           _boost_attrs(f, name, "boosting_sweep", p)) for name, p, f in fits]
@@ -786,7 +787,7 @@ def boosting_sweep_phase_job(spark, root):
                        .otherwise(F.col("abs_gain") / F.col("baseline_r2")))
            .withColumn("to_target", F.lit(trees.TARGET_R2) - F.col("test_r2"))
            .withColumn("saved", F.col("model") == best))
-    write_results(res.drop("saved"), stages.path("run_log/boosting_sweep"))
+    log_runs(res.drop("saved"), "boosting_sweep", started)
     return res
 
 

@@ -74,6 +74,12 @@ SPLIT_METRICS = [
     "r2", "mae_bps", "rmse_bps", "direction_acc_all",
     "direction_acc_nonzero", "correlation", "pct_zeros",
 ]
+# Columns of the run log that do not hold a DOUBLE.
+RUN_LOG_TYPES = {
+    "run_id": "bigint", "phase": "string", "model": "string", "horizon": "string",
+    "n_features": "bigint", "n_train": "bigint", "n_test": "bigint", "max_depth": "bigint",
+    "n_estimators": "bigint", "stopped_early": "boolean", "started_at": "timestamp",
+}
 RUN_LOG_COLUMNS = (
     ["run_id", "phase", "model", "horizon", "n_features", "n_train", "n_test", "train_time_sec"]
     + [f"{s}_{m}" for s in ("train", "val", "test") for m in SPLIT_METRICS]
