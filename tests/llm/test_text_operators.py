@@ -108,6 +108,19 @@ def test_quality_counts_and_group_limits(spark):
     assert sorted(r.doc_id for r in quality.keep_good(df).collect()) == [*range(30), 91]
 
 
+def test_junk_does_not_raise_the_limits_of_its_source(spark):
+    # made-up texts: "half" and "most" are flooded with symbols, "code" uses them throughout
+    text = lambda i, end: " ".join(f"word{i}x{k}{end}" for k in range(60))
+    rows = [("plain", False, text(i, "")) for i in range(900)]
+    rows += [("half", i % 5 < 2, text(i, "###" if i % 5 < 2 else "")) for i in range(300)]
+    rows += [("most", i % 5 > 0, text(i, "###" if i % 5 else "")) for i in range(300)]
+    rows += [("code", False, text(i, "&")) for i in range(300)]
+    df = spark.createDataFrame([(i, "en", *r) for i, r in enumerate(rows)],
+                               "doc_id long, lang string, source string, junk boolean, text string")
+    kept = {r.doc_id: r.kept for r in quality.quality_verdicts(df).collect()}
+    assert kept == {i: not junk for i, (_, junk, _) in enumerate(rows)}
+
+
 def test_article_text_without_the_parts_beside_it():
     # made-up pages
     page = ("<html><head><title>x</title></head><body><nav><a>Menu</a></nav><script>var t='</p>';</script>"

@@ -22,9 +22,11 @@ MAX_REPEAT_PERCENT = 50
 
 # A group smaller than this uses the merged sketch of its language, or of all.
 MIN_GROUP = 200
-# A signal is far out beyond median + SPREADS x (upper quartile - median) + its slack.
+# A signal is far out beyond lower quartile + SPREADS x (lower quartile - LOWEST quantile) + its
+# slack.  Junk raises the signals, so it gathers above these quantiles and hardly moves them.
 # The slack keeps a group whose values are nearly all equal from rejecting small departures.
-SPREADS = 4.0
+LOWEST = 0.05
+SPREADS = 3.5
 SLACK = {"symbols_per_word": 0.1, "dup_line_share": 0.3, "repeat_word_share": 0.2,
          "chars_per_word": 1.0}
 
@@ -81,7 +83,9 @@ def thresholds(counted: DataFrame) -> DataFrame:
 
     One quantile sketch per signal and group is built with partial aggregation.
     Merging the groups' sketches gives those of the languages and of the whole table,
-    which stand in for groups of fewer than ``MIN_GROUP`` documents.
+    which stand in for groups of fewer than ``MIN_GROUP`` documents.  They also bound a
+    source that is mostly junk: its lower quartile is far out for the language, but its
+    lowest documents are not.  A source that differs as a whole keeps its own limits.
     """
     names = list(SLACK)
     size = f"kll_sketch_get_n_double({names[0]})"
@@ -93,23 +97,28 @@ def thresholds(counted: DataFrame) -> DataFrame:
     everything = groups.agg(*merged)
 
     def limits(df: DataFrame, name: str, *keys: str) -> DataFrame:
-        quartiles = {k: F.kll_sketch_get_quantile_double(k, F.array(F.lit(0.5), F.lit(0.75)))
-                     for k in names}
+        low = {k: F.kll_sketch_get_quantile_double(k, F.array(F.lit(LOWEST), F.lit(0.25)))
+               for k in names}
         return df.where(F.col(names[0]).isNotNull()).select(*keys, F.struct(
             F.expr(size).alias("n"),
-            *[(q[0] + SPREADS * (q[1] - q[0]) + SLACK[k]).alias(k)
-              for k, q in quartiles.items()]).alias(name))
+            *[(q[1] + SPREADS * (q[1] - q[0]) + SLACK[k]).alias(k) for k, q in low.items()],
+            *[q.alias(f"{k}_low") for k, q in low.items()]).alias(name))
 
     own = limits(groups, "own", "lang", "source")
     by_lang = limits(langs, "by_lang", F.col("lang").alias("group_lang"))
     overall = limits(everything, "overall")
-    chosen = (F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-              .when(F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang"))
-              .otherwise(F.col("overall")))
+
+    def chosen(k: str) -> Column:
+        own, usual, low = F.col(f"own.{k}"), F.col(f"by_lang.{k}"), F.col(f"own.{k}_low")
+        mostly_junk = (low[0] <= usual) & (low[1] > usual)
+        return (F.when(F.col("own.n") >= MIN_GROUP, F.when(mostly_junk, usual).otherwise(own))
+                .when(F.col("by_lang.n") >= MIN_GROUP, usual)
+                .otherwise(F.col(f"overall.{k}")))
+
     return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("group_lang")))
             .join(F.broadcast(overall), F.lit(True))  # one row
             .select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-                    chosen.alias("limit")))
+                    F.struct(*[chosen(k).alias(k) for k in names]).alias("limit")))
 
 
 def judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
