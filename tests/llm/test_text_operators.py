@@ -136,6 +136,16 @@ def test_template_branches_of_a_site_are_cut(spark):
     assert {r.page_id: r.text for r in pages.main_text(df).collect()} == {**{i: f"Story {i}" for i in range(12)}, 99: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # made-up pages: a.org holds one page eight times, b.org one article 80 times among others
+    page = "<body><div class='x'>Same words</div><p>Story {}</p></body>"
+    rows = [(i, f"http://a.org/{i}", "<body><p>Only story</p></body>") for i in range(8)]
+    rows += [(100 + i, f"http://b.org/{i}", page.format(max(0, i - 79))) for i in range(100)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.main_text(df).collect()} == {
+        **{i: "Only story" for i in range(8)}, **{100 + i: f"Story {max(0, i - 79)}" for i in range(100)}}
+
+
 def test_leaked_items_are_found_whole(spark):
     draw = random.Random(4)
     words = [f"w{i}" for i in range(300)]

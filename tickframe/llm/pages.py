@@ -153,17 +153,19 @@ def unimportant_branches(parsed: DataFrame) -> DataFrame:
     """(site, cut): per host the branches whose content and layout barely vary.
 
     Importance is the larger of the two entropies over the host's pages, as a share of
-    the entropy of all pages being different.  Equal values are counted before the shuffle.
+    the entropy of all pages being different.  Pages of a host with the same text count
+    once, so copies of an article do not make it look like a template.
     """
-    nodes = parsed.select("_site", F.explode("_branches").alias("b")).select("_site", "b.*")
+    nodes = (parsed.select("_site", F.xxhash64("_branches").alias("page"), F.explode("_branches").alias("b"))
+             .select("_site", "page", "b.*").distinct())
     found = None
     for value in ("content", "layout"):
         counts = nodes.groupBy("_site", "branch", value).agg(F.count("*").alias("n"))
         entropy = counts.groupBy("_site", "branch").agg(
-            F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s")).select(
+            F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s")).where(F.col("pages") >= MIN_PAGES).select(
             "_site", "branch", "pages", (1 - F.col("s") / F.col("pages") / F.log("pages")).alias(value))
         found = entropy if found is None else found.join(entropy.drop("pages"), ["_site", "branch"])
-    return (found.where((F.col("pages") >= MIN_PAGES) & (F.greatest("content", "layout") < MIN_IMPORTANCE))
+    return (found.where(F.greatest("content", "layout") < MIN_IMPORTANCE)
             .groupBy(F.col("_site").alias("site")).agg(F.collect_list("branch").alias("cut")))
 
 
