@@ -136,6 +136,13 @@ def test_template_branches_of_a_site_are_cut(spark):
     assert {r.page_id: r.text for r in pages.main_text(df).collect()} == {**{i: f"Story {i}" for i in range(12)}, 99: ""}
 
 
+def test_template_branches_inside_the_article_are_cut(spark):
+    # made-up pages
+    page = "<body><main><div class='x'>Same words</div><article><p>Story {}</p><div class='y'>Buy now</div></article></main></body>"
+    df = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i)) for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.main_text(df).collect()} == {i: f"Story {i}" for i in range(12)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # made-up pages: a.org holds one page eight times, b.org one article 80 times among others
     page = "<body><div class='x'>Same words</div><p>Story {}</p></body>"

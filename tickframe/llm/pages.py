@@ -136,15 +136,14 @@ PARSED = StructType([StructField("_article", BooleanType()), StructField("_block
 def parse(page: str) -> tuple[bool, list[dict], list[dict]]:
     """The blocks to keep so far, and each branch's content and layout for the site's tree.
 
-    A page that marks its article keeps only that; its branches need no judging.
+    A page that marks its article keeps only that, less the template parts inside it.
     """
     blocks = page_blocks(page)
     marked = any(inside for _, inside, _ in blocks)
     kept = [(b, t) for b, inside, t in blocks if inside or not marked]
     texts: dict[str, list[str]] = {}
-    if not marked:
-        for b, t in kept:
-            texts.setdefault(b, []).append(t)
+    for b, t in kept:
+        texts.setdefault(b, []).append(t)
     return (marked, [{"branch": digest(b), "text": t} for b, t in kept],
             [{"branch": digest(b), "content": digest("\n".join(t)), "layout": len(t)} for b, t in texts.items()])
 
