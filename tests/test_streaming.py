@@ -73,3 +73,38 @@ def test_streamed_features_equal_the_feature_table(spark, data_dir):
         for c in FEATURE_TABLE_COLUMNS:
             a, b = got[k][c], want[k][c]
             assert (a is None and b is None) or a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_late_events_are_set_aside_however_the_stream_is_cut(spark, data_dir):
+    from tickframe.functions.features import feature_table
+    from tickframe.operators.labels import label_snapshots
+    from tickframe.streaming.features import DEFAULT_LATENESS_NS, FeatureStream
+
+    root = os.path.join(data_dir, "sf0.001")
+    stored = spark.read.parquet(os.path.join(root, "book_events.parquet"))
+    instruments = spark.read.parquet(os.path.join(root, "instruments.parquet"))
+    # Made up for the test: some events get a time far behind the one before them.
+    rows, latest, late = [], {}, set()
+    for i, r in enumerate(stored.orderBy("seq").collect()):
+        r = r.asDict()
+        top = latest.get(r["instrument_id"])
+        if i % 40 == 39 and top:
+            r["ts_ns"] = top - DEFAULT_LATENESS_NS - (i % 80 == 39)
+        if top and r["ts_ns"] < top - DEFAULT_LATENESS_NS:
+            late.add(r["seq"])
+        latest[r["instrument_id"]] = max(top or 0, r["ts_ns"])
+        rows.append(tuple(r[c] for c in stored.columns))
+    events = spark.createDataFrame(rows, stored.schema)
+    bounds = book.spread_bounds(book.drop_crossed(events))
+    cleaned = book.trim_spread(book.drop_crossed(events.filter(~events.seq.isin(late))), bounds)
+    want = {r.seq for r in feature_table(label_snapshots(cleaned, instruments), instruments).collect()}
+    assert late and want
+    for parts in (1, 2):
+        work = tempfile.mkdtemp(prefix="stream-")
+        _land(spark, events, f"{work}/landing", parts)
+        job = FeatureStream(spark, f"{work}/out", bounds, snapshots.clock_table(cleaned), instruments)
+        job.start(f"{work}/landing/part*", f"{work}/ckpt").awaitTermination()
+        job.flush()
+        assert {r.seq for r in job.late_events().collect()} == late
+        assert sum(r.n_late for r in job.late_counts().collect()) == len(late)
+        assert sorted(r.seq for r in job.features().select("seq").collect()) == sorted(want)

@@ -9,6 +9,7 @@ folder (see :mod:`tickframe.sources.tables`) and return the stage read back.
 from __future__ import annotations
 
 import time
+import warnings
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -834,16 +835,24 @@ def stream_snapshots_job(spark, root):
 
 
 def stream_features_labels_job(spark, root):
-    """Drain book events through the streaming feature job; bounds and clocks from history."""
+    """Drain book events through the streaming feature job; bounds and clocks from history.
+
+    Late events are set aside in the stream's folder; a warning gives their number.
+    """
     stages = new_stages(spark, "stream_features")
     events = _events(spark, root)
     uncrossed = book.drop_crossed(events)
     bounds = book.spread_bounds(uncrossed)
-    clock = streaming_snapshots.clock_table(book.trim_spread(uncrossed, bounds))
+    marked = streaming_features.mark_late(events, streaming_features.DEFAULT_LATENESS_NS)
+    on_time = book.drop_crossed(marked.filter("not _late").drop("_late"))
+    clock = streaming_snapshots.clock_table(book.trim_spread(on_time, bounds))
     bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
     clock = spark.createDataFrame(clock.collect(), clock.schema)
     job = streaming_features.FeatureStream(spark, stages.path("stream"), bounds, clock,
                                            _instruments(spark, root))
     job.start(f"{root}/book_events.parquet", stages.path("checkpoint")).awaitTermination()
     job.flush()
+    n_late = job.late_events().count()
+    if n_late:
+        warnings.warn(f"{n_late} late events set aside in {job.root}/late")
     return job.features()

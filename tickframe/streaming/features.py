@@ -2,7 +2,8 @@
 
 Events arrive as a file stream.  Every micro-batch:
 
-1. appends its cleaned events to an event log (written under its batch id);
+1. sets late events aside in a table of their own and appends the other
+   cleaned events to an event log (both written under its batch id);
 2. advances each instrument's event-time frontier (the latest time seen);
 3. closes the clock buckets whose tick is more than ``lateness_ns`` behind
    the frontier, picks each closed bucket's snapshot (the greatest
@@ -18,9 +19,11 @@ reads the state of the batch before it and overwrites its own outputs, so a
 restart neither loses nor repeats rows.  When the stream is drained,
 :func:`flush` closes every remaining bucket.
 
-``lateness_ns`` is the longest delivery delay the feed can have: an event
-later than that, behind the frontier of its instrument, finds its bucket
-already closed and is left out (counted in the event log, not sampled).
+``lateness_ns`` is the longest delivery delay the feed can have.  An event is
+late if its time is more than that behind an event of its instrument with a
+smaller ``seq``, however the stream is cut into batches.  Late events are not
+sampled; :meth:`FeatureStream.late_events` and :meth:`FeatureStream.late_counts`
+return them and their number.
 """
 
 from __future__ import annotations
@@ -39,10 +42,35 @@ from tickframe.streaming.sources import file_stream
 
 AHEAD_ROWS = 10
 DEFAULT_LATENESS_NS = 15 * 60 * 1_000_000_000
+SEQ_BLOCK = 1 << 20
 STATE_SCHEMA = ("instrument_id bigint, frontier bigint, closed bigint, n_snap bigint, "
                 "emitted bigint")
 
 
+def mark_late(events: DataFrame, lateness_ns: int, frontier: DataFrame | None = None) -> DataFrame:
+    """Add ``_late``: the event is more than ``lateness_ns`` behind an earlier one.
+
+    Earlier events are those of the same instrument with a smaller ``seq``, and those
+    before this table, whose latest times ``frontier`` holds.  Windows over the events
+    run in blocks of ``seq``, so no task sorts a whole instrument.
+    """
+    keys = ["instrument_id", "_blk"]
+    blocked = events.withColumn("_blk", F.expr(f"seq div {SEQ_BLOCK}"))
+    before = Window.partitionBy("instrument_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    past = (blocked.groupBy(*keys).agg(F.max("ts_ns").alias("_top"))
+            .select(*keys, F.max("_top").over(before).alias("_past")))
+    within = Window.partitionBy(*keys).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    marked = blocked.withColumn("_near", F.max("ts_ns").over(within)).join(past, keys, "left")
+    if frontier is None:
+        latest = F.greatest("_near", "_past")
+    else:
+        marked = marked.join(F.broadcast(frontier.select("instrument_id", F.col("frontier").alias("_front"))),
+                             "instrument_id", "left")
+        latest = F.greatest("_near", "_past", "_front")
+    late = F.coalesce(F.col("ts_ns") < latest - int(lateness_ns), F.lit(False))
+    return marked.withColumn("_late", late).select(*events.columns, "_late")
+
+
 class FeatureStream:
     """Folders and inputs of one streaming feature job."""
 
@@ -78,14 +106,15 @@ class FeatureStream:
 
     def process(self, events: DataFrame, batch_id: int, final: bool = False) -> None:
         spark = self.spark
-        cleaned = (drop_crossed(events).join(F.broadcast(self.bounds), "instrument_id")
+        state = self._state(batch_id)
+        judged = mark_late(events.select(*EVENT_COLUMNS), self.lateness, state).persist()
+        self._write(judged.filter("_late").drop("_late"), "late", batch_id)
+        cleaned = (drop_crossed(judged.filter("not _late")).join(F.broadcast(self.bounds), "instrument_id")
                    .filter(F.col("spread").between(F.col("lo"), F.col("hi")))
                    .select(*EVENT_COLUMNS))
         self._write(cleaned, "events", batch_id)
-        state = self._state(batch_id)
-        seen = (spark.read.parquet(f"{self.root}/events/batch={batch_id}")
-                .groupBy("instrument_id").agg(F.max("ts_ns").alias("_new")))
-        st = (self.clock.join(state, "instrument_id", "left").join(seen, "instrument_id", "left")
+        seen = judged.groupBy("instrument_id").agg(F.max("ts_ns").alias("_new"))
+        st = (self.clock.join(state, "instrument_id", "full").join(seen, "instrument_id", "full")
               .select("instrument_id", "_t0", "_tmax",
                       F.greatest("frontier", "_new").alias("frontier"),
                       F.coalesce("closed", F.lit(-1)).alias("closed"),
@@ -95,8 +124,10 @@ class FeatureStream:
         if final:
             upto = last_bucket
         else:
-            upto = F.least(last_bucket, F.expr(f"floor((frontier - {self.lateness} - _t0) / {self.iv})")
-                           .cast("bigint"))
+            # An event exactly lateness_ns behind is not late, so its bucket stays open.
+            past = f"(frontier - {self.lateness} - _t0 - 1)"
+            upto = F.when(F.expr(f"{past} >= 0"), F.least(last_bucket, F.expr(f"{past} div {self.iv}"))
+                          ).otherwise(F.lit(-1))
         st = st.withColumn("upto", F.when(F.col("frontier").isNull(), F.col("closed"))
                            .otherwise(F.greatest(F.col("closed"), upto))).cache()
         # Snapshots of the buckets that close in this batch.
@@ -138,6 +169,7 @@ class FeatureStream:
         self._write(st2.select("instrument_id", "frontier", F.col("upto").alias("closed"),
                                "n_snap", F.col("ready").alias("emitted")), "state", batch_id)
         st.unpersist()
+        judged.unpersist()
 
     def start(self, source: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
         stream = file_stream(self.spark, source, files_per_batch)
@@ -153,5 +185,13 @@ class FeatureStream:
             f"`{c}` {t}" for c, t in self.spark.read.parquet(f"{self.root}/events").drop("batch").dtypes))
         self.process(empty, (last if last is not None else -1) + 1, final=True)
 
+    def late_events(self) -> DataFrame:
+        """The events set aside because they came too late."""
+        return self.spark.read.parquet(f"{self.root}/late").drop("batch")
+
+    def late_counts(self) -> DataFrame:
+        """Late events per instrument; instruments without any are absent."""
+        return self.late_events().groupBy("instrument_id").agg(F.count(F.lit(1)).alias("n_late"))
+
     def features(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/features").select(*FEATURE_TABLE_COLUMNS)
