@@ -109,6 +109,15 @@ def stage_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_stages(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the completely written stages directly under ``folder``, in order."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [n for n in names if stage_exists(spark, f"{folder}/{n}")]
+
+
 def publish(spark: SparkSession, tmp: str, final: str) -> None:
     """Move a finished stage into place; if another run published first, keep theirs."""
     fs, src = _fs(spark, tmp)
