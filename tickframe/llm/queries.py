@@ -8,10 +8,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, contamination, hmm, licenses, pages, quality, repeats, simhash
+from tickframe.llm import (align, bpe, contamination, hmm, licenses, lines, pages, periodic, quality, repeats,
+                           simhash)
 from tickframe.sources.tables import read_table
 
 
@@ -75,3 +76,41 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", "leak.item_id", F.col("leak.question").alias("question_overlap"),
         F.col("leak.answer").alias("answer_overlap"))
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    found = align.align_tokens(
+        read_table(spark, root, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes(),
+        summary=lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(""))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents hold."""
+    found = lines.drop_common_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repetitive_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the strongest one and digests.
+
+    The strongest run holds its period most often; ties go to the earlier start, then to
+    the shorter period.
+    """
+    found = periodic.find_runs(docs.select("doc_id", "text"))
+
+    def stronger(a: Column, b: Column) -> Column:
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        earlier = F.struct(a["start"], a["period"]) < F.struct(b["start"], b["period"])
+        return F.when(left > right, -1).when(left < right, 1).when(earlier, -1).otherwise(1)
+
+    best = F.get(F.array_sort("runs", stronger), F.lit(0))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), "runs", "collapsed").select(
+        "doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.col("n_runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
