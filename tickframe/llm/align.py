@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tickframe.llm.batches import SLICE_BYTES, slices, store, texts
+from tickframe.llm.batches import slices, store, texts
 from tickframe.llm.bpe import byte_letters
 
 # How a byte-level BPE tokenizer splits a text before merging.
@@ -35,13 +35,15 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # A run of letters or digits ends here, whatever lies before or after.
 WORD_END = regex.compile(r"\p{L}(?=[\p{P}\p{N}\s])|\p{N}(?=[\p{P}\p{L}\s])")
 FANOUT = 8
+BLOCK_BYTES = 1 << 20  # texts aligned at once; their tokens take about a hundred times as much memory
 
 
 class ByteTokens:
     """A byte-level BPE vocabulary, from a tokenizer's JSON text, whose ids follow its merges."""
 
     def __init__(self, source: str):
-        model, special = json.loads(source)["model"], {t["id"] for t in json.loads(source)["added_tokens"]}
+        spec = json.loads(source)
+        model, special = spec["model"], {t["id"] for t in spec["added_tokens"]}
         value = {c: b for b, c in enumerate(byte_letters())}
         ranks = {bytes(value[c] for c in t): i for t, i in model["vocab"].items() if i not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -230,7 +232,7 @@ def _align_short(setup: Setup, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, tables = setup()
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "text", BLOCK_BYTES):
                 raw = [b" " + t if t else b"" for t in texts(part.column("text"))]
                 full = [t.decode() for t in raw]
                 ids_a, ids_b = (_encode_full(x, full) for x in (a, b))
