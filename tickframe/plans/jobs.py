@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tickframe.functions.features import add_features
 from tickframe.operators import book, labels, sampling, splits
 from tickframe.functions.stats import r2_score
-from tickframe.plans import imbalance, linear, quality, runs, trees, validation
+from tickframe.plans import imbalance, linear, market, quality, runs, trees, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
                                       feature_job, label_job, materialize, new_stages, stage_code)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
                               LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS)
+from tickframe.sources.gaps import feed_gap_report
 from tickframe.sources.ingest import ingest_report
 from tickframe.streaming import features as streaming_features
 from tickframe.streaming import quotes as streaming_quotes
@@ -167,6 +168,10 @@ def ingest_report_job(spark, root):
     return ingest_report(_t(spark, root, "feed_files"), _t(spark, root, "feed_records"))
 
 
+def feed_gap_report_job(spark, root):
+    return feed_gap_report(_t(spark, root, "feed_files"), _t(spark, root, "feed_records"))
+
+
 def feed_table_shape_job(spark, root):
     return table_shape(_t(spark, root, "feed_records"), "file_id")
 
@@ -349,6 +354,14 @@ def downcast_floats_job(spark, root):
                       for c, t in f.dtypes])
 
 
+def intraday_liquidity_job(spark, root):
+    return market.intraday_liquidity(_cleaned(spark, root))
+
+
+def cross_instrument_signal_job(spark, root):
+    return market.cross_instrument_signal(_features(spark, root))
+
+
 # ---- scored rows ---------------------------------------------------------------
 
 def nonfinite_counts_job(spark, root):
