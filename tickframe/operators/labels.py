@@ -56,14 +56,20 @@ def label_snapshots(cleaned: DataFrame, instruments: DataFrame,
     ``log_mid`` (log of the unscaled mid).  Rows lacking any label (the last
     ``max(k)`` of each series) are dropped unless ``keep_incomplete``.
     """
-    snaps = sample_snapshots(cleaned, interval_ns)
+    labelled = label_sampled(sample_snapshots(cleaned, interval_ns), instruments, interval_ns,
+                             horizons_ms, chunk_rows)
+    return labelled if keep_incomplete else labelled.dropna(subset=[label_name(h) for h in horizons_ms])
+
+
+def label_sampled(snaps: DataFrame, instruments: DataFrame, interval_ns: int = INTERVAL_NS,
+                  horizons_ms: Sequence[int] = HORIZONS_MS,
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Prices in dollars, ``log_mid`` and forward returns of rows that are already sampled."""
     labelled = forward_returns(snaps, horizons_ms, interval_ns // 1_000_000,
                                chunk_rows=chunk_rows)
     labelled = with_price_scale(labelled, instruments).withColumn(
         "mid_price_usd", F.col("mid_price") / F.col("price_scale"))
     labels = [label_name(h) for h in horizons_ms]
-    if not keep_incomplete:
-        labelled = labelled.dropna(subset=labels)
     return labelled.select(*[c for c in SNAPSHOT_COLUMNS if c not in LABELS], *labels)
 
 

@@ -33,15 +33,20 @@ def bucket_of(interval_ns: int) -> Column:
 
 
 def sample_snapshots(events: DataFrame, interval_ns: int = INTERVAL_NS,
-                     by: Sequence[str] = ("instrument_id",)) -> DataFrame:
+                     by: Sequence[str] = ("instrument_id",), clocks: DataFrame | None = None) -> DataFrame:
     """The distinct events picked by each series' sampling clock, unchanged.
 
     The per-series span table has one row per series (bounded by the
-    instrument universe) and is broadcast.
+    instrument universe) and is broadcast.  ``clocks`` gives the start ``_t0`` of clocks
+    that began before ``events``; the others start at their first event.
     """
     by = list(by)
     cols = events.columns
-    d = (events.join(F.broadcast(series_span(events, by)), by)
+    span = series_span(events, by)
+    if clocks is not None:
+        started = clocks.select(*by, F.col("_t0").alias("_began"))
+        span = span.join(started, by, "left").select(*by, F.coalesce("_began", "_t0").alias("_t0"), "_tmax")
+    d = (events.join(F.broadcast(span), by)
          .withColumn("_b", bucket_of(interval_ns))
          .filter(F.col("_t0") + F.col("_b") * F.lit(int(interval_ns)) < F.col("_tmax")))
     picked = d.groupBy(*by, "_b").agg(

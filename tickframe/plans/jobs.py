@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import warnings
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.features import add_features
 from tickframe.operators import book, labels, sampling, splits
 from tickframe.functions.stats import r2_score
-from tickframe.plans import imbalance, linear, market, quality, runs, trees, validation
+from tickframe.plans import daily, imbalance, linear, market, quality, runs, trees, validation
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
                                       feature_job, label_job, materialize, new_stages, stage_code)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
@@ -159,8 +159,15 @@ def quote_metrics_job(spark, root):
     return book.quote_metrics(_t(spark, root, "feed_records"))
 
 
+def _feed_folder(spark, root) -> Stages:
+    """The folder of the jobs on this feed: a job that was stopped finds its finished parts there."""
+    key = fingerprint(spark, [f"{root}/{t}.parquet" for t in ("feed_records", "feed_files", "instruments")],
+                      stage_code())
+    return Stages(f"{stage_root(spark)}/shared/feed-{key}")
+
+
 def feed_to_book_events_job(spark, root):
-    stages = new_stages(spark, "feed_events")
+    stages = _feed_folder(spark, root)
     return events_job(spark, _t(spark, root, "feed_records"), _t(spark, root, "feed_files"), stages)
 
 
@@ -187,7 +194,7 @@ def feed_quality_by_day_job(spark, root):
 
 
 def _feed_stages(spark, root, until: str):
-    stages = new_stages(spark, "feed_pipeline")
+    stages = _feed_folder(spark, root)
     events = events_job(spark, _t(spark, root, "feed_records"), _t(spark, root, "feed_files"), stages)
     return book_to_features(spark, events, _instruments(spark, root), stages, until)
 
@@ -196,6 +203,19 @@ def feed_feature_table_job(spark, root):
     return _feed_stages(spark, root, "features")
 
 
+def daily_feature_update_job(spark, root):
+    """Add the newest date of the feed to a feature table that holds all earlier dates."""
+    events = book.feed_to_events(_t(spark, root, "feed_records")).withColumn("day", book.utc_day())
+    store = daily.FeatureStore(spark, _feed_folder(spark, root).path("feature_store"), _instruments(spark, root))
+    newest = events.agg(F.max("day")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], store.schema)
+    if not store.days():
+        store.begin(events.filter(F.col("day") < F.lit(newest)), newest - timedelta(days=1))
+    store.add_day(events.filter(F.col("day") == F.lit(newest)), newest)
+    return store.added(newest)
+
+
 def universe_daily_ic_job(spark, root):
     return imbalance.daily_imbalance_ic(_feed_stages(spark, root, "labelled"))
 

@@ -3,7 +3,8 @@
 Each stage is written as Parquet under one run folder in the shared stage
 folder and read back before the next stage starts.  That bounds every plan to
 one stage's work, lets a lost executor recompute from the last written stage,
-and gives each stage its own report.
+and gives each stage its own report.  A job that was stopped and starts again in the
+same folder takes finished stages, and finished days of book events, as they are.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from tickframe import schema
 from tickframe.functions import features as feature_formulas
 from tickframe.functions.features import LOOKBACK_ROWS, feature_table
 from tickframe.operators import book, labels, ordered, sampling
-from tickframe.operators.book import (drop_crossed, feed_to_events, is_crossed, spread_bounds,
+from tickframe.operators.book import (NS_PER_DAY, drop_crossed, feed_to_events, is_crossed, spread_bounds,
                                       trim_spread, utc_day)
 from tickframe.operators.labels import label_snapshots
 from tickframe.operators.ordered import DEFAULT_CHUNK_ROWS
 from tickframe.schema import EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, LABELS, SNAPSHOT_COLUMNS
 from tickframe.sources.ingest import ingest_report
 from tickframe.sources.manifest import write_feature_manifest
-from tickframe.sources.tables import new_run_dir, write_stage
+from tickframe.sources.tables import new_run_dir, stage_exists, write_stage
 
 
 @dataclass
@@ -53,12 +54,14 @@ def new_stages(spark: SparkSession, job: str) -> Stages:
 def materialize(spark: SparkSession, df: DataFrame, path: str,
                 partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a stage and return the stage read back.
+    """Write ``df`` as a stage, unless that stage is finished, and return the stage read back.
 
     Partitioned rows are spread by ranges of ``partition_by`` and ``cluster_by``, so
     several tasks share a busy folder.  They are sorted the same way, so readers that
     filter on those columns skip row groups by their min/max statistics.
     """
+    if stage_exists(spark, path):
+        return spark.read.parquet(path)
     if partition_by:
         keys = [*partition_by, *(cluster_by or [])]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -68,22 +71,31 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
 
 def events_job(spark: SparkSession, feed: DataFrame, feed_files: DataFrame | None,
                stages: Stages, rtype: str = "mbp-10",
-               instrument_ids: Sequence[int] | None = None) -> DataFrame:
+               instrument_ids: Sequence[int] | None = None, days_at_once: int = 32) -> DataFrame:
     """Extract book events from decoded feed records.
 
-    Events are written in UTC-date folders with dynamic overwrite, so a re-run
-    after a stop replaces whole dates and never adds a row twice.  Inside a
+    Events are written in UTC-date folders, ``days_at_once`` calendar days in one go.  A
+    re-run after a stop skips the days that are finished and replaces the others whole, so
+    it never adds a row twice.  Inside a
     date, rows are clustered by instrument and time: a reader of one
     instrument skips other instruments' row groups, and thin instruments do
     not each leave a tiny file per day.  The per-file ingest report is
     written beside them.
     """
     events = feed_to_events(feed, rtype, instrument_ids).withColumn("day", utc_day())
-    out = materialize(spark, events, stages.path("events"), ["day"],
-                      ["instrument_id", "ts_ns", "seq"])
+    span = NS_PER_DAY * days_at_once
+    batch = F.expr(f"(ts_ns - pmod(ts_ns, {span})) div {span}")
+    found = [r[0] for r in feed.select(batch.alias("b")).distinct().orderBy("b").collect()]
+    for b in found:
+        part = events.filter((F.col("ts_ns") >= b * span) & (F.col("ts_ns") < (b + 1) * span))
+        materialize(spark, part, stages.path(f"events/from-day-{b * days_at_once}"), ["day"],
+                    ["instrument_id", "ts_ns", "seq"])
     if feed_files is not None:
-        write_stage(ingest_report(feed_files, feed, rtype), stages.path("ingest_report"))
-    return out.select(*EVENT_COLUMNS)
+        materialize(spark, ingest_report(feed_files, feed, rtype), stages.path("ingest_report"))
+    if not found:
+        return events.select(*EVENT_COLUMNS)
+    files = spark.read.schema(events.select(*EVENT_COLUMNS).schema).option("recursiveFileLookup", True)
+    return files.parquet(*[stages.path(f"events/from-day-{b * days_at_once}") for b in found])
 
 
 def clean_report(events: DataFrame, bounds: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -109,7 +121,7 @@ def clean_job(spark: SparkSession, events: DataFrame, stages: Stages,
         bounds = materialize(spark, spread_bounds(uncrossed), stages.path("spread_bounds"))
     cleaned = materialize(spark, trim_spread(uncrossed, bounds).select(*EVENT_COLUMNS),
                           stages.path("cleaned"))
-    write_stage(clean_report(events, bounds, cleaned), stages.path("clean_report"))
+    materialize(spark, clean_report(events, bounds, cleaned), stages.path("clean_report"))
     return cleaned
 
 
@@ -128,7 +140,7 @@ def label_job(spark: SparkSession, cleaned: DataFrame, instruments: DataFrame, s
     counts = sampled.groupBy("instrument_id").agg(
         F.count(F.lit(1)).alias("n_sampled"),
         *[F.count(c).alias(f"n_valid_{c}") for c in LABELS])
-    write_stage(counts.join(labelled.groupBy("instrument_id").agg(
+    materialize(spark, counts.join(labelled.groupBy("instrument_id").agg(
         F.count(F.lit(1)).alias("n_labelled")), "instrument_id", "left"),
         stages.path("label_counts"))
     return labelled
@@ -148,7 +160,7 @@ def feature_job(spark: SparkSession, labelled: DataFrame, instruments: DataFrame
                     (F.col("n_labelled") - F.coalesce("n_features", F.lit(0)))
                     .alias("n_warmup_lost"),
                     F.lit(LOOKBACK_ROWS).alias("lookback_rows")))
-    write_stage(lost, stages.path("warmup_report"))
+    materialize(spark, lost, stages.path("warmup_report"))
     return features.select(*FEATURE_TABLE_COLUMNS)
 
 

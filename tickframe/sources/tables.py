@@ -54,16 +54,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet stage.
-
-    With ``partition_by`` the overwrite is dynamic: only the partitions present
-    in ``df`` are replaced, so a re-run of some dates leaves the others alone
-    and never adds a row twice.
-    """
-    writer = df.write.mode("overwrite")
+    """Write a Parquet stage in place of an unfinished one; a marker file ends it."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = (writer.option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*partition_by))
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
