@@ -60,8 +60,8 @@ def _planted(spark, n=400, seed=3):
 
 def test_ols_matches_numpy_and_ranks_planted_feature(spark):
     df, x, y = _planted(spark)
-    _, stats = linear.group_stats(df, ["instrument_id"])
-    fit = linear.fit_models(stats, ("ols", "ridge", "lasso"))[(1,)]
+    fit = {r.model: {"intercept": r["_b0"], "w": [r[f"_w_{f}"] for f in FEATURES]}
+           for r in linear.fit_linear(df, ["instrument_id"], ("ols", "ridge", "lasso")).collect()}
     mu, sd = x.mean(0), x.std(0)
     z = (x - mu) / np.where(sd == 0, 1, sd)
     want, *_ = np.linalg.lstsq(np.c_[np.ones(len(y)), z], y, rcond=None)

@@ -73,6 +73,14 @@ def walk_forward_folds(df: DataFrame, k: int = 3,
     return d.withColumn("role", role).filter(F.col("role").isNotNull()).drop(CUTS)
 
 
+def walk_forward_blocks(df: DataFrame, k: int = 3, by: Sequence[str] = ("instrument_id",)) -> DataFrame:
+    """Add ``block``: fold ``i`` of :func:`walk_forward_folds` validates block ``i + 1`` and trains before it."""
+    m = F.expr(f"_n div {k + 1}")
+    d = with_cuts(df, by, [F.col("_n") - F.lit(k - i) * m for i in range(k)])
+    passed = [(~before(F.get(CUTS, F.lit(i)))).cast("int") for i in range(k)]
+    return d.withColumn("block", sum(passed, F.lit(0))).drop(CUTS)
+
+
 def shared_time_cut(df: DataFrame, share: float = 0.8) -> int | None:
     """Smallest row time with at least ``share`` of all rows strictly before it.
 

@@ -8,7 +8,6 @@ folder (see :mod:`tickframe.sources.tables`) and return the stage read back.
 
 from __future__ import annotations
 
-import time
 import warnings
 from datetime import datetime, timedelta, timezone
 
@@ -29,8 +28,10 @@ from tickframe.streaming import features as streaming_features
 from tickframe.streaming import quotes as streaming_quotes
 from tickframe.streaming import snapshots as streaming_snapshots
 from tickframe.sources.runlog import log_runs, read_results, write_results
+from tickframe.sources.manifest import write_feature_manifest
+from tickframe.sources.models import load_model, save_model
 from tickframe.sources.tables import (fingerprint, publish, read_table, stage_exists, stage_root,
-                                     table_shape)
+                                     stored, table_shape)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -333,6 +334,12 @@ def collinear_pairs_job(spark, root):
     return quality.collinear_pairs(quality.correlation_matrix(_features(spark, root)))
 
 
+def feature_screening_job(spark, root):
+    """Features ranked against every horizon; the manifest that explains them is written beside."""
+    write_feature_manifest(spark, new_stages(spark, "feature_screening").path("feature_manifest"))
+    return quality.feature_screening(_features(spark, root))
+
+
 def target_correlations_job(spark, root):
     return quality.target_correlations(_features(spark, root))
 
@@ -498,12 +505,10 @@ def _split_features(spark, root, stages: Stages | None = None):
     return splits.time_split(_features(spark, root, stages))
 
 
-def _ols_fit(spark, root, models=("ols",), labels_=(linear.TARGET,)):
+def _fit(spark, root, models=("ols",)):
+    """Split feature rows and the models fitted per instrument on the training rows."""
     d = _split_features(spark, root)
-    train = d.filter(F.col("split") == "train")
-    scaler, stats = linear.group_stats(train, ["instrument_id"], FEATURES, labels_)
-    fits = linear.fit_models(stats, models)
-    return d, scaler, stats, fits
+    return d, linear.fit_linear(d.filter(F.col("split") == "train"), ["instrument_id"], models)
 
 
 def standardize_job(spark, root):
@@ -513,14 +518,9 @@ def standardize_job(spark, root):
 
 
 def _coefficients_job(spark, root, model):
-    _, _, stats, fits = _ols_fit(spark, root, (model,))
-    coefs = linear.coefficient_table(spark, stats, fits, model, ["instrument_id"])
+    _, coefs = _fit(spark, root, (model,))
     out = linear.long_coefficients(coefs, ["instrument_id"])
-    if model == "lasso":
-        obj = spark.createDataFrame([(k[0], float(v["lasso"]["objective"])) for k, v in fits.items()],
-                                    "instrument_id bigint, objective double")
-        out = out.join(obj, "instrument_id")
-    return out
+    return out.join(coefs.select("instrument_id", "objective"), "instrument_id") if model == "lasso" else out
 
 
 def fit_ols_job(spark, root):
@@ -536,92 +536,43 @@ def fit_lasso_job(spark, root):
 
 
 def predict_job(spark, root):
-    d, _, stats, fits = _ols_fit(spark, root)
-    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
+    d, coefs = _fit(spark, root)
     test = d.filter(F.col("split") == "test")
     return linear.score(test, coefs, ["instrument_id"]).select(
         "instrument_id", "seq", "ts_ns", F.col(linear.TARGET).alias("y"), "p")
 
 
 def feature_importance_job(spark, root):
-    _, _, stats, fits = _ols_fit(spark, root)
-    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
+    _, coefs = _fit(spark, root)
     return linear.importance(linear.long_coefficients(coefs, ["instrument_id"]))
 
 
 def horizon_sweep_job(spark, root):
     """One split and one scaling per instrument; a ridge fit per label."""
-    d, _, stats, _ = _ols_fit(spark, root, (), tuple(LABELS))
-    by = ["instrument_id"]
-    stacked = None
-    for li, lab in enumerate(LABELS):
-        fits = linear.fit_models(stats, ("ridge",), label_index=li)
-        coefs = linear.coefficient_table(spark, stats, fits, "ridge", by).withColumn(
-            "label", F.lit(lab))
-        stacked = coefs if stacked is None else stacked.unionByName(coefs)
-    # One coefficient row per instrument and label: one read of the rows scores
-    # every horizon, each against its own label.
-    y = F.lit(None).cast("double")
-    for lab in LABELS:
-        y = F.when(F.col("label") == lab, F.col(lab)).otherwise(y)
-    scored = linear.score(d, stacked, by, carry=["label"]).withColumn("y", y)
-    allm = linear.r2_by(scored, by + ["label", "split"])
-    return (allm.groupBy("instrument_id", "label").pivot("split", ["train", "test"])
-            .agg(F.first("n").alias("n"), F.first("r2").alias("r2"))
-            .select("instrument_id", "label", F.col("train_n").alias("n_train"),
-                    F.col("test_n").alias("n_test"), "train_r2", "test_r2"))
+    return linear.horizon_r2(_split_features(spark, root))
 
 
 def cross_validate_job(spark, root):
     """Walk-forward folds; scaler and least squares refitted on each fold's training rows."""
-    f = _features(spark, root)
-    folds = splits.walk_forward_folds(f)
-    by = ["instrument_id", "fold"]
-    train = folds.filter(F.col("role") == "train")
-    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
-    fits = linear.fit_models(stats, ("ols",))
-    coefs = linear.coefficient_table(spark, stats, fits, "ols", by)
-    val = folds.filter(F.col("role") == "validate")
-    scored = linear.score(val, coefs, by).withColumn("y", F.col(linear.TARGET))
-    r2 = linear.r2_by(scored, by).withColumnRenamed("n", "n_val")
-    # Training row counts come with the fitted statistics (one row per
-    # instrument and fold), not from another pass over the rows.
-    ntr = spark.createDataFrame([(*k, s.n) for k, s in stats.items()],
-                                "instrument_id bigint, fold bigint, n_train bigint")
-    per = r2.join(ntr, by)
-    summary = per.groupBy("instrument_id").agg(F.avg("r2").alias("mean_r2"),
-                                               F.stddev_pop("r2").alias("std_r2"))
-    return per.join(summary, "instrument_id").select(
-        "instrument_id", "fold", "n_train", "n_val", "r2", "mean_r2", "std_r2")
+    return linear.walk_forward_r2(splits.walk_forward_blocks(_features(spark, root)))
+
+
+def feature_ablation_job(spark, root):
+    return linear.feature_ablation(_split_features(spark, root))
 
 
 def linear_phase_job(spark, root):
     """OLS, ridge and lasso per instrument; metrics per split, run log and saved models."""
     stages, started = new_stages(spark, "linear_phase"), datetime.now(timezone.utc)
-    d = _split_features(spark, root, stages)
-    train = d.filter(F.col("split") == "train")
     by = ["instrument_id"]
-    t0 = time.perf_counter()
-    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
-    stat_secs = time.perf_counter() - t0
-    models = ("ols", "ridge", "lasso")
-    fits = linear.fit_models(stats, models)
-    tables = []
-    for m in models:
-        coefs = linear.coefficient_table(spark, stats, fits, m, by)
-        linear.save_linear_model(coefs, stages.path(f"models/{m}"))
-        tables.append(coefs.withColumn("model", F.lit(m)))
-    stacked = tables[0]
-    for t in tables[1:]:
-        stacked = stacked.unionByName(t)
+    d, coefs = _fit(spark, root, ("ols", "ridge", "lasso"))
+    for m in ("ols", "ridge", "lasso"):
+        save_model(coefs.filter(F.col("model") == m), f"linear/{m}")
     # Three coefficient rows per instrument: one read of the feature rows
     # scores every model, and one aggregate gives all their metrics.
-    scored = linear.score(d, stacked, by, carry=["model"]).withColumn("y", F.col(linear.TARGET))
+    scored = linear.score(d, coefs, by, carry=["model"]).withColumn("y", F.col(linear.TARGET))
     met = linear.split_fit_metrics(scored, by + ["model", "split"])
-    secs = spark.createDataFrame(
-        [(k[0], m, stat_secs + v[m]["secs"]) for m in models for k, v in fits.items()],
-        "instrument_id bigint, model string, train_time_sec double")
-    allm = met.join(secs, ["instrument_id", "model"])
+    allm = met.join(coefs.select(*by, "model", F.col("secs").alias("train_time_sec")), by + ["model"])
     metrics = ["r2", "mae_bps", "rmse_bps", "direction_acc_all", "direction_acc_nonzero",
                "correlation", "pct_zeros"]
     wide = allm.groupBy("instrument_id", "model", "train_time_sec").pivot("split", ["train", "test"]) \
@@ -643,10 +594,7 @@ def pooled_ols_fit_job(spark, root):
     d = f.withColumn("_all", F.lit(0).cast("bigint")).withColumn(
         "split", F.when(F.col("ts_ns") < F.lit(cut), "train").otherwise("test"))
     by = ["_all"]
-    train = d.filter(F.col("split") == "train")
-    _, stats = linear.group_stats(train, by, FEATURES, (linear.TARGET,))
-    fits = linear.fit_models(stats, ("ols",))
-    coefs = linear.coefficient_table(spark, stats, fits, "ols", by)
+    coefs = linear.fit_linear(d.filter(F.col("split") == "train"), by)
     test = linear.score(d.filter(F.col("split") == "test"), coefs, by).withColumn(
         "y", F.col(linear.TARGET))
     r2 = test.agg(r2_score("y", "p").alias("test_r2"))
@@ -660,12 +608,9 @@ def pooled_ols_fit_job(spark, root):
 
 def model_roundtrip_job(spark, root):
     """Fit OLS per instrument, save it with its scaler, reload, and score test rows twice."""
-    stages = new_stages(spark, "model_roundtrip")
-    d, _, stats, fits = _ols_fit(spark, root)
-    coefs = linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"])
-    path = stages.path("models/ols")
-    linear.save_linear_model(coefs, path)
-    loaded = linear.load_linear_model(spark, path)
+    d, coefs = _fit(spark, root)
+    save_model(coefs, "roundtrip/ols")
+    loaded = load_model(spark, "roundtrip/ols")
     test = d.filter(F.col("split") == "test").select("instrument_id", "seq", *FEATURES)
     before = linear.score(test, coefs, ["instrument_id"], out="p_before")
     after = linear.score(test, loaded, ["instrument_id"], out="p_after").select("seq", "p_after")
@@ -825,20 +770,29 @@ def boosting_sweep_phase_job(spark, root):
     return res
 
 
+def _score_stored(spark, root) -> DataFrame:
+    """Fit and store each instrument's ridge model, then score its test rows with the stored one."""
+    d, coefs = _fit(spark, root, ("ridge",))
+    save_model(coefs, "signal/ridge")
+    return linear.score(d.filter(F.col("split") == "test"), load_model(spark, "signal/ridge"), ["instrument_id"]).select(
+        F.col("instrument_id").alias("run_id"), "instrument_id", "ts_ns", "seq", F.col(linear.TARGET).alias("y"), "p")
+
+
+def validation_tables_job(spark, root):
+    """Every validation table of the stored models' signals, in long form."""
+    return validation.validation_tables(stored(_score_stored(spark, root), "scored")).withColumnRenamed(
+        "run_id", "instrument_id")
+
+
 def model_validation_report_job(spark, root):
-    """Fit and save per-instrument least squares, reload it, score the last 20%, grade the signal."""
-    stages = new_stages(spark, "model_validation")
-    d = splits.time_split(_features(spark, root, stages))
-    train = d.filter(F.col("split") == "train")
-    _, stats = linear.group_stats(train, ["instrument_id"], FEATURES, (linear.TARGET,))
-    fits = linear.fit_models(stats, ("ols",))
-    path = stages.path("models/ols")
-    linear.save_linear_model(linear.coefficient_table(spark, stats, fits, "ols", ["instrument_id"]), path)
-    model = linear.load_linear_model(spark, path)
-    scored = (linear.score(d.filter(F.col("split") == "test"), model, ["instrument_id"])
-              .select(F.col("instrument_id").alias("run_id"), "instrument_id", "ts_ns", "seq",
-                      F.col(linear.TARGET).alias("y"), "p"))
-    return validation.signal_report(scored)
+    """The validation tables with the graded summary of each instrument's signal as one more."""
+    scored = stored(_score_stored(spark, root), "scored")
+    graded = validation.signal_report(scored)
+    grades = graded.unpivot("run_id", [c for c in graded.columns if c.endswith("_grade")], "metric", "grade").select(
+        "run_id", F.lit("signal_report").alias("table_name"), F.lit(None).cast("date").alias("day"),
+        F.lit(None).cast("double").alias("point"), "metric", F.lit(None).cast("double").alias("value"), "grade")
+    return (validation.validation_tables(scored).withColumn("grade", F.lit(None).cast("string"))
+            .unionByName(grades).withColumnRenamed("run_id", "instrument_id"))
 
 
 # ---- streaming -------------------------------------------------------------------

@@ -1,12 +1,11 @@
 """Linear models per instrument from distributed sufficient statistics.
 
-Fitting is two grouped aggregations over the training rows: first the means
-and population standard deviations of the features and labels, then the
-centred, standardised cross-products ``Z'Z`` and ``Z'y``.  Only those small
-matrices (31 x 31 per instrument) reach the driver, where OLS (minimum-norm
-pseudo-inverse), ridge (closed form) and lasso (the solution path on the
-Gram matrix, then the exact minimiser on its active set) are solved.  Scoring is a broadcast join of the per-instrument
-coefficients back onto the rows, so no row ever leaves the executors.
+One pass over the rows gives each group's means and centred cross products.  The models
+are then solved on the executors, one group at a time: OLS (minimum-norm pseudo-inverse),
+ridge (closed form) and lasso (the solution path on the Gram matrix, then the exact
+minimiser on its active set).  R² of further rows also follows from their cross products.
+Scoring rows is a broadcast join of the per-instrument coefficients, so neither rows nor
+matrices reach the driver.
 
 Because features are centred on the training mean, the intercept of every
 model is the training mean of the label, and it is not penalised.
@@ -15,18 +14,18 @@ model is the training mean of the label, and it is not penalised.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.features import manifest_position
-from tickframe.functions.moments import column_moments, cross_products
-from tickframe.functions.stats import r2_score
+from tickframe.functions.moments import Moments, column_moments, moments, per_group
 from tickframe.plans.validation import direction_accuracy, regression_metrics
-from tickframe.schema import FEATURES
+from tickframe.schema import FEATURE_GROUPS, FEATURES, LABELS
+from tickframe.sources.tables import stored
 
 TARGET = "return_200ms"
 RIDGE_ALPHA = 1.0
@@ -36,7 +35,7 @@ LASSO_MAX_SWEEPS = 20000
 
 @dataclass
 class GroupStats:
-    """Sufficient statistics of one group's training rows."""
+    """Training rows of one group with standardised features."""
 
     n: int
     mean: np.ndarray
@@ -45,7 +44,6 @@ class GroupStats:
     zy: np.ndarray              # Z'(y - ybar), p x L
     syy: np.ndarray             # sum (y - ybar)^2, L
     ybar: np.ndarray            # L
-    coef: dict = field(default_factory=dict)
 
 
 def scaler_stats(train: DataFrame, by: Sequence[str], features: Sequence[str],
@@ -54,36 +52,27 @@ def scaler_stats(train: DataFrame, by: Sequence[str], features: Sequence[str],
     return column_moments(train, by, list(features) + list(labels))
 
 
-def group_stats(train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES,
-                labels: Sequence[str] = (TARGET,)) -> tuple[DataFrame, dict[tuple, GroupStats]]:
-    """Scaler table and per-group standardised Gram statistics of the training rows."""
-    by, fs, ls = list(by), list(features), list(labels)
-    cols = fs + ls
-    scaler = scaler_stats(train, by, fs, ls).cache()
-    xp = cross_products(train, scaler, by, cols)
-    sc_rows = {tuple(r[c] for c in by): r for r in scaler.collect()}
-    mats: dict[tuple, np.ndarray] = {}
-    q = len(cols)
-    for r in xp.collect():
-        key = tuple(r[c] for c in by)
-        m = mats.setdefault(key, np.zeros((q, q)))
-        m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["v"]
-    out = {}
-    p = len(fs)
-    for key, m in mats.items():
-        s = sc_rows[key]
-        std = np.array([s[f"_s_{c}"] for c in fs], dtype=float)
-        scale = np.where(std == 0, 1.0, std)
-        g = m[:p, :p] / np.outer(scale, scale)
-        g[std == 0, :] = 0.0
-        g[:, std == 0] = 0.0
-        zy = m[:p, p:] / scale[:, None]
-        zy[std == 0, :] = 0.0
-        out[key] = GroupStats(
-            n=int(s["_n"]), mean=np.array([s[f"_m_{c}"] for c in fs], dtype=float),
-            scale=scale, gram=g, zy=zy, syy=np.diag(m)[p:].copy(),
-            ybar=np.array([s[f"_m_{c}"] for c in ls], dtype=float))
-    return scaler, out
+def standardized(m: Moments, p: int) -> GroupStats:
+    """Statistics of ``p`` features, scaled by their population std, and the labels after them."""
+    std = np.sqrt(np.diag(m.cross)[:p] / m.n)
+    scale = np.where(std == 0, 1.0, std)
+    on = (std != 0).astype(float)
+    return GroupStats(m.n, m.mean[:p], scale, m.cross[:p, :p] / np.outer(scale, scale) * np.outer(on, on),
+                      m.cross[:p, p:] / scale[:, None] * on[:, None], np.diag(m.cross)[p:], m.mean[p:])
+
+
+def r2_of(m: Moments, s: GroupStats, w: np.ndarray, label: int = 0) -> float:
+    """R² of the model with standardised coefficients ``w`` on the rows that ``m`` sums up.
+
+    As for scored rows: about the rows' own mean; 1 or 0 for a constant label.
+    """
+    p = len(w)
+    v = w / s.scale
+    y = p + label
+    off = (m.mean[y] - s.ybar[label]) - v @ (m.mean[:p] - s.mean)
+    sse = max(m.cross[y, y] - 2.0 * v @ m.cross[:p, y] + v @ m.cross[:p, :p] @ v, 0.0) + m.n * off * off
+    sst = m.cross[y, y]
+    return float(1.0 - sse / sst) if sst > 0 else float(sse == 0)
 
 
 def solve_ols(g: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -208,46 +197,46 @@ def solve_lasso(g: np.ndarray, c: np.ndarray, syy: float, n: int, alpha: float =
     return w
 
 
-def fit_models(stats: dict[tuple, GroupStats], models: Sequence[str] = ("ols",),
-               label_index: int = 0, ridge_alpha: float = RIDGE_ALPHA,
-               lasso_alpha: float = LASSO_ALPHA) -> dict[tuple, dict[str, dict]]:
-    """Solve each model per group; returns ``{group: {model: {intercept, w, objective, secs}}}``."""
-    out = {}
-    for key, s in stats.items():
-        c = s.zy[:, label_index]
-        res = {}
+def solve(model: str, s: GroupStats, label: int = 0) -> np.ndarray:
+    """Standardised coefficients of one model; NaN where a feature is infinite somewhere."""
+    g, c = s.gram, s.zy[:, label]
+    if not (np.isfinite(g).all() and np.isfinite(c).all()):
+        return np.full(len(c), np.nan)
+    if model == "ols":
+        return solve_ols(g, c)
+    if model == "ridge":
+        return solve_ridge(g, c)
+    if model == "lasso":
+        return solve_lasso(g, c, s.syy[label], s.n)
+    raise ValueError(model)
+
+
+def coefficient_schema(features: Sequence[str] = FEATURES) -> str:
+    """Columns of a fitted model: intercept, coefficients, and the scaler's means and scales."""
+    return "_b0 double, " + ", ".join(f"`_{k}_{c}` double" for k in ("w", "mu", "sc") for c in features)
+
+
+def fit_linear(train: DataFrame, by: Sequence[str], models: Sequence[str] = ("ols",),
+               features: Sequence[str] = FEATURES, label: str = TARGET) -> DataFrame:
+    """Fit each model per group: one row (*by, model, n_train, objective, secs, coefficients).
+
+    ``objective`` is what the lasso minimises, NULL for other models.  The rows are stored
+    once, so whoever reads them again gets the same fit.
+    """
+    p = len(features)
+
+    def fit(found: dict) -> Iterator[tuple]:
+        s = standardized(found[None], p)
         for m in models:
             t = time.perf_counter()
-            obj = None
-            if m == "ols":
-                w = solve_ols(s.gram, c)
-            elif m == "ridge":
-                w = solve_ridge(s.gram, c, ridge_alpha)
-            elif m == "lasso":
-                w = solve_lasso(s.gram, c, s.syy[label_index], s.n, lasso_alpha)
-                obj = lasso_objective(s.gram, c, s.syy[label_index], s.n, lasso_alpha, w)
-            else:
-                raise ValueError(m)
-            res[m] = {"intercept": float(s.ybar[label_index]), "w": w, "objective": obj,
-                      "secs": time.perf_counter() - t}
-        out[key] = res
-    return out
+            w = solve(m, s)
+            objective = lasso_objective(s.gram, s.zy[:, 0], s.syy[0], s.n, LASSO_ALPHA, w) if m == "lasso" else None
+            yield (m, s.n, objective, time.perf_counter() - t, float(s.ybar[0]), *w.tolist(), *s.mean.tolist(),
+                   *s.scale.tolist())
 
-
-def coefficient_table(spark: SparkSession, stats: dict[tuple, GroupStats],
-                      fits: dict[tuple, dict[str, dict]], model: str, by: Sequence[str],
-                      features: Sequence[str] = FEATURES) -> DataFrame:
-    """Wide per-group table: intercept, coefficients, scaler mean and scale."""
-    rows = []
-    for key, s in stats.items():
-        f = fits[key][model]
-        rows.append(tuple(key) + (f["intercept"],) + tuple(float(x) for x in f["w"])
-                    + tuple(float(x) for x in s.mean) + tuple(float(x) for x in s.scale))
-    schema = (", ".join(f"`{b}` bigint" for b in by) + ", _b0 double, "
-              + ", ".join(f"`_w_{c}` double" for c in features) + ", "
-              + ", ".join(f"`_mu_{c}` double" for c in features) + ", "
-              + ", ".join(f"`_sc_{c}` double" for c in features))
-    return spark.createDataFrame(rows, schema)
+    parts = moments(train, by, [*features, label])
+    schema = "model string, n_train long, objective double, secs double, " + coefficient_schema(features)
+    return stored(per_group(parts, by, None, schema, fit), "linear_models")
 
 
 def long_coefficients(coefs: DataFrame, by: Sequence[str],
@@ -270,6 +259,7 @@ def score(df: DataFrame, coefs: DataFrame, by: Sequence[str], features: Sequence
     expr = F.col("_b0")
     for c in features:
         expr = expr + F.col(f"_w_{c}") * (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sc_{c}")
+    coefs = coefs.select(*by, *carry, *[c for c in coefs.columns if c.startswith("_")])
     keep = [c for c in coefs.columns if c not in by and c not in carry]
     return df.join(F.broadcast(coefs), list(by)).withColumn(out, expr).drop(*keep)
 
@@ -284,15 +274,6 @@ def standardize_table(scaler: DataFrame, by: Sequence[str],
     return scaler.select(*by, items.alias("_f")).select(*by, "_f.feature", "_f.mean", "_f.scale")
 
 
-def save_linear_model(coefs: DataFrame, path: str) -> None:
-    """Store coefficients with their scaler (one row per group) as Parquet."""
-    coefs.write.mode("overwrite").parquet(path)
-
-
-def load_linear_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def importance(coef_long: DataFrame, top_n: int = 10, by: Sequence[str] = ("instrument_id",)
                ) -> DataFrame:
     """Features by absolute coefficient, ties by manifest position, first ``top_n``."""
@@ -312,6 +293,65 @@ def split_fit_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return reg.join(acc, list(by))
 
 
-def r2_by(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*by).agg(r2_score("y", "p").alias("r2"),
-                                   F.count(F.lit(1)).cast("bigint").alias("n"))
+def horizon_r2(split: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Train and test R² of a ridge fit per instrument and label, from one pass over split rows."""
+    def fit(found: dict[str, Moments]) -> Iterator[tuple]:
+        if "train" in found:
+            s, test = standardized(found["train"], len(FEATURES)), found.get("test")
+            for k, label in enumerate(labels):
+                w = solve("ridge", s, k)
+                yield (label, s.n, test.n if test else None, r2_of(found["train"], s, w, k),
+                       r2_of(test, s, w, k) if test else None)
+
+    parts = moments(split, ["instrument_id", "split"], [*FEATURES, *labels])
+    return per_group(parts, ["instrument_id"], "split",
+                     "label string, n_train long, n_test long, train_r2 double, test_r2 double", fit)
+
+
+def walk_forward_r2(blocks: DataFrame, k: int = 3) -> DataFrame:
+    """Least squares on all blocks before each fold's own; R² on that one.
+
+    ``block`` numbers each instrument's stretches of time from 0; fold ``i`` validates
+    block ``i + 1``.  Every row is read once: sums of blocks add up to those of folds.
+    """
+    def fit(found: dict[int, Moments]) -> Iterator[tuple]:
+        past, rows = None, []
+        for i in range(k):
+            if i in found:
+                past = past.merge(found[i]) if past else found[i]
+            if past and i + 1 in found:
+                s = standardized(past, len(FEATURES))
+                rows.append((i, past.n, found[i + 1].n, r2_of(found[i + 1], s, solve("ols", s))))
+        if rows:
+            r2 = np.array([r[3] for r in rows])
+            yield from ((*r, float(r2.mean()), float(r2.std())) for r in rows)
+
+    parts = moments(blocks, ["instrument_id", "block"], [*FEATURES, TARGET])
+    return per_group(parts, ["instrument_id"], "block",
+                     "fold long, n_train long, n_val long, r2 double, mean_r2 double, std_r2 double", fit)
+
+
+def feature_ablation(split: DataFrame) -> DataFrame:
+    """Test R² of the ridge model without each feature and each feature group.
+
+    All refits of an instrument use parts of the same two matrices, one of its training
+    and one of its test rows.  ``r2_loss`` is what the full model has more.
+    """
+    drops = {"none": [], **FEATURE_GROUPS, **{f: [f] for f in FEATURES}}
+
+    def refit(found: dict[str, Moments]) -> Iterator[tuple]:
+        if len(found) < 2:
+            return
+        full = None
+        for name, dropped in drops.items():
+            kept = [i for i, f in enumerate(FEATURES) if f not in dropped]
+            at = np.array([*kept, len(FEATURES)])
+            train, test = (Moments(m.n, m.mean[at], m.cross[np.ix_(at, at)]) for m in (found["train"], found["test"]))
+            s = standardized(train, len(kept))
+            r2 = r2_of(test, s, solve("ridge", s))
+            full = r2 if full is None else full
+            yield name, len(kept), r2, full - r2
+
+    parts = moments(split, ["instrument_id", "split"], [*FEATURES, TARGET])
+    return per_group(parts, ["instrument_id"], "split",
+                     "dropped string, n_features long, test_r2 double, r2_loss double", refit)

@@ -7,15 +7,15 @@ integer columns kept as integers so distinct counts stay exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.features import manifest_position
-from tickframe.functions.moments import (column_moments, constant_columns, correlations_long,
-                                          cross_products)
+from tickframe.functions.features import feature_group, manifest_position
+from tickframe.functions.moments import Moments, correlations, moments, per_group
 from tickframe.functions.stats import exact_quantiles, pearson
 from tickframe.operators.book import drop_crossed, is_crossed, utc_day
 from tickframe.operators.ordered import add_row_index, chunk_window, chunked, own_rows, IDX
@@ -272,15 +272,41 @@ def imbalance_response(features: DataFrame, threshold: float = 0.1,
 def correlation_matrix(features: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson correlation of every feature pair ``a`` before ``b``, per instrument, long form.
 
-    Two passes: per-instrument means, then centred cross-products summed from
-    per-task NumPy partials; correlations are read off the summed matrix.
+    NULL if either is constant.  One pass over the rows; the correlations are read off
+    each instrument's cross products on the executors.
     """
     cols = list(cols)
-    by = ["instrument_id"]
-    mom = column_moments(features, by, cols).cache()
-    xp = cross_products(features, mom, by, cols)
-    corr = correlations_long(xp, by, cols, constant_columns(mom, by, cols))
-    return corr.select("instrument_id", "feature_a", "feature_b", "corr")
+
+    def pairs(found: dict[None, Moments]) -> Iterator[tuple]:
+        corr = correlations(found[None])
+        for i, j in zip(*np.triu_indices(len(cols), 1)):
+            yield cols[i], cols[j], None if np.isnan(corr[i, j]) else float(corr[i, j])
+
+    return per_group(moments(features, ["instrument_id"], cols), ["instrument_id"], None,
+                     "feature_a string, feature_b string, corr double", pairs)
+
+
+def feature_screening(features: DataFrame, labels: Sequence[str] = LABELS, threshold: float = 0.90) -> DataFrame:
+    """Features ranked by their signed correlation with each label, per instrument.
+
+    The strongest positive one comes first and the strongest negative one last; constant
+    features follow.  ``n_collinear`` counts the other features that nearly duplicate one.
+    """
+    p = len(FEATURES)
+
+    def rank(found: dict[None, Moments]) -> Iterator[tuple]:
+        corr = correlations(found[None])
+        alike = (np.abs(corr[:p, :p]) > threshold).sum(axis=1) - (np.abs(np.diag(corr)[:p]) > threshold)
+        for k, label in enumerate(labels):
+            own = corr[:p, p + k]
+            order = sorted(range(p), key=lambda i: (np.isnan(own[i]), -np.nan_to_num(own[i]), FEATURES[i]))
+            for place, i in enumerate(order, 1):
+                yield (label, FEATURES[i], feature_group(FEATURES[i]), None if np.isnan(own[i]) else float(own[i]),
+                       place, int(alike[i]))
+
+    return per_group(moments(features, ["instrument_id"], [*FEATURES, *labels]), ["instrument_id"], None,
+                     "label string, feature string, feature_group string, corr double, signed_rank long, "
+                     "n_collinear long", rank)
 
 
 def collinear_pairs(corr: DataFrame, threshold: float = 0.90) -> DataFrame:

@@ -291,6 +291,37 @@ def sorted_cumulative_return(scored: DataFrame) -> DataFrame:
                     (F.col("p") * BPS).alias("p_bps"), "cum_y_bps")
 
 
+def validation_tables(scored: DataFrame) -> DataFrame:
+    """Every table of this module in one long form: (run_id, table_name, day, point, metric, value).
+
+    ``day`` is set for daily metrics.  ``point`` is the quantile, delay in milliseconds or
+    band of the tables that have one.
+    """
+    daily = stored(daily_metrics(scored), "daily_metrics")
+    tables = {
+        "regression_metrics": (regression_metrics(scored), None),
+        "information_coefficient": (information_coefficient(scored), None),
+        "direction_accuracy": (direction_accuracy(scored), None),
+        "dead_zone_accuracy": (dead_zone_accuracy(scored), None),
+        "daily_metrics": (daily, None),
+        "ic_stability": (ic_stability(daily), None),
+        "prediction_moments": (prediction_moments(scored), None),
+        "calibration_quantiles": (calibration_quantiles(scored), "q"),
+        "latency_decay": (latency_decay(scored), "latency_ms"),
+        "threshold_pnl": (threshold_pnl(scored), None),
+        "ic_by_strength": (ic_by_strength(scored), "band"),
+    }
+    out = None
+    for name, (table, point) in tables.items():
+        metrics = [c for c in table.columns if c not in ("run_id", "day", point)]
+        place = [F.col("day") if "day" in table.columns else F.lit(None).cast("date").alias("day"),
+                 (F.col(point) if point else F.lit(None)).cast("double").alias("point")]
+        wide = table.select("run_id", F.lit(name).alias("table_name"), *place, *[F.col(c).cast("double") for c in metrics])
+        long = wide.unpivot(["run_id", "table_name", "day", "point"], metrics, "metric", "value")
+        out = long if out is None else out.unionByName(long)
+    return out
+
+
 def _grade(x: Column, grades: list[tuple[float, str]], default: str) -> Column:
     out = None
     for t, g in grades:

@@ -43,22 +43,31 @@ DESCRIPTIONS = {
 
 # Features dropped from the set, with the reason.
 REMOVED = {
-    "microprice": "removed; no formula kept",
-    "depth_asymmetry": "removed; no formula kept",
+    "microprice": "says the same as mid_price_usd",
+    "depth_asymmetry": "says the same as cumulative_imbalance",
+}
+
+# Published work that the research features follow.
+CITATIONS = {
+    "ofi_simple": "Cont et al. (2014), Journal of Financial Econometrics",
+    "effective_spread": "Hasbrouck (2009), Journal of Finance",
+    "price_acceleration": "Zhang et al. (2019), IEEE Transactions",
+    "volume_acceleration": "Cartea and Jaimungal (2015), Cambridge University Press",
 }
 
 
 def feature_manifest(spark: SparkSession) -> DataFrame:
-    """One-row manifest: groups, ordered feature list, count, descriptions, removals."""
+    """One-row manifest: groups, ordered feature list, count, descriptions, removals, citations."""
     row = {
         "n_features": len(FEATURES),
         "features": FEATURES,
         "groups": FEATURE_GROUPS,
         "descriptions": DESCRIPTIONS,
         "removed": REMOVED,
+        "citations": CITATIONS,
     }
     return spark.createDataFrame([row]).select(
-        F.col("n_features").cast("bigint"), "features", "groups", "descriptions", "removed")
+        F.col("n_features").cast("bigint"), "features", "groups", "descriptions", "removed", "citations")
 
 
 def write_feature_manifest(spark: SparkSession, path: str) -> None:
