@@ -31,20 +31,27 @@ def test_clean_quotes_exactly_once_across_restarts(spark, data_dir):
     assert got == want
 
 
-def test_stream_snapshots_equal_batch_sampling(spark, data_dir):
+def test_stream_snapshots_equal_batch_sampling_across_restarts(spark, data_dir):
     events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "book_events.parquet"))
     work = tempfile.mkdtemp(prefix="stream-")
-    _land(spark, events, f"{work}/landing", 4)
+    middle = events.approxQuantile("seq", [0.5], 0)[0]
     uncrossed = book.drop_crossed(events)
     bounds = book.spread_bounds(uncrossed)
     cleaned = book.trim_spread(uncrossed, bounds)
-    clock = snapshots.clock_table(cleaned)
-    q = snapshots.start_snapshots(spark, f"{work}/landing/part*", bounds, clock,
-                                  f"{work}/buckets", f"{work}/ckpt")
-    q.awaitTermination()
-    got = sorted(r.seq for r in snapshots.read_snapshots(spark, f"{work}/buckets").collect())
+    job = snapshots.SnapshotStream(spark, f"{work}/out", bounds, snapshots.clock_table(cleaned))
     want = sorted(r.seq for r in sampling.sample_snapshots(cleaned).collect())
-    assert got == want
+    closed = []
+    for part in (events.filter(events.seq < middle), events.filter(events.seq >= middle)):
+        _land(spark, part, f"{work}/landing/from{len(closed)}", 2)
+        job.start(f"{work}/landing/*/part*", f"{work}/ckpt").awaitTermination()
+        closed.append([r.seq for r in job.snapshots().collect()])
+        job.flush()
+    # Closed buckets are final: the second start adds to them and repeats none.
+    assert 0 < len(closed[0]) < len(closed[1]) <= len(want)
+    assert set(closed[0]) <= set(closed[1]) <= set(want) and len(set(closed[1])) == len(closed[1])
+    assert sorted(r.seq for r in job.snapshots().collect()) == want
+    opened = spark.read.parquet(f"{work}/out/open/batch-3").count()
+    assert opened < events.count() / 4
 
 
 def test_streamed_features_equal_the_feature_table(spark, data_dir):
@@ -78,7 +85,8 @@ def test_streamed_features_equal_the_feature_table(spark, data_dir):
 def test_late_events_are_set_aside_however_the_stream_is_cut(spark, data_dir):
     from tickframe.functions.features import feature_table
     from tickframe.operators.labels import label_snapshots
-    from tickframe.streaming.features import DEFAULT_LATENESS_NS, FeatureStream
+    from tickframe.streaming.features import FeatureStream
+    from tickframe.streaming.snapshots import DEFAULT_LATENESS_NS
 
     root = os.path.join(data_dir, "sf0.001")
     stored = spark.read.parquet(os.path.join(root, "book_events.parquet"))

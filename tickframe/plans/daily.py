@@ -12,19 +12,17 @@ from __future__ import annotations
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.features import FEED_FEATURE_TABLE_SQL, LOOKBACK_ROWS, feature_table
+from tickframe.functions.features import FEED_FEATURE_TABLE_SQL, feature_table
 from tickframe.operators.book import FEED_TO_BOOK_EVENTS_SQL, NS_PER_DAY, drop_crossed, spread_bounds, trim_spread
+from tickframe.operators.continued import continue_features, series_tail
 from tickframe.operators.labels import label_sampled
 from tickframe.operators.sampling import sample_snapshots
-from tickframe.schema import EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, HORIZONS_MS, LABELS, LEVEL_COLUMNS, SNAPSHOT_COLUMNS
+from tickframe.schema import EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, LABELS
 from tickframe.sources.tables import finished_stages, stored, write_stage
 
-AHEAD_ROWS = max(HORIZONS_MS) // 50
-SAMPLED_COLUMNS = ["seq", "instrument_id", "ts_ns", "mid_price", "spread", *LEVEL_COLUMNS]
-
 
 class FeatureStore:
     """A feature table in one part per added day, with what the next day needs to continue.
@@ -36,9 +34,6 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str, instruments: DataFrame):
         self.spark, self.folder, self.instruments = spark, folder.rstrip("/"), instruments
 
-    schema = ", ".join(f"{c} {'bigint' if c in ('seq', 'instrument_id', 'ts_ns', 'spread', *LEVEL_COLUMNS) else 'double'}"
-                       for c in FEATURE_TABLE_COLUMNS)
-
     def _parts(self) -> dict[date, str]:
         """The committed part of each day; if two updates of a day finished, the first by name."""
         found: dict[date, str] = {}
@@ -69,7 +64,7 @@ class FeatureStore:
         cleaned = stored(trim_spread(uncrossed, bounds), "cleaned")
         series = stored(label_sampled(sample_snapshots(cleaned), self.instruments), "sampled")
         clocks = bounds.join(_ends(cleaned), "instrument_id", "left")
-        self._commit(last_day, feature_table(series.dropna(subset=LABELS), self.instruments), series, clocks)
+        self._commit(last_day, feature_table(series.dropna(subset=LABELS), self.instruments), series_tail(series), clocks)
 
     def add_day(self, events: DataFrame, day: date) -> bool:
         """Add one later day; False, with nothing written, if that day or a later one is there."""
@@ -80,25 +75,19 @@ class FeatureStore:
         cleaned = stored(trim_spread(drop_crossed(events).select(*EVENT_COLUMNS), clocks), "cleaned")
         # The last event of a series waits for a later one before the clock can pick it.
         waiting = clocks.filter("last is not null").select("last.*").select(*EVENT_COLUMNS)
-        sampled = sample_snapshots(cleaned.unionByName(waiting), clocks=clocks).select(*SAMPLED_COLUMNS)
-        labelled = F.lit(True)
-        for c in LABELS:
-            labelled = labelled & F.col(c).isNotNull()
-        settled = tail.filter(labelled)
-        fresh = stored(label_sampled(tail.filter(~labelled).select(*SAMPLED_COLUMNS).unionByName(sampled),
-                                     self.instruments), "sampled")
-        rows = feature_table(settled.unionByName(fresh.dropna(subset=LABELS)), self.instruments)
+        sampled = sample_snapshots(cleaned.unionByName(waiting), clocks=clocks)
+        rows, tail = continue_features(tail, sampled, self.instruments)
         new = _ends(cleaned).select("instrument_id", F.col("_t0").alias("_new_t0"), F.col("last").alias("_new_last"))
         clocks = clocks.join(new, "instrument_id", "left").select(
             "instrument_id", "lo", "hi", F.coalesce("_t0", "_new_t0").alias("_t0"),
             F.coalesce("_new_last", "last").alias("last"))
-        self._commit(day, rows.join(settled.select("seq"), "seq", "left_anti"), settled.unionByName(fresh), clocks)
+        self._commit(day, rows, tail, clocks)
         return True
 
-    def _commit(self, day: date, features: DataFrame, series: DataFrame, clocks: DataFrame) -> None:
+    def _commit(self, day: date, features: DataFrame, tail: DataFrame, clocks: DataFrame) -> None:
         part = f"{day.isoformat()}.{uuid4().hex[:12]}"
         write_stage(features.select(*FEATURE_TABLE_COLUMNS), f"{self.folder}/features/{part}")
-        write_stage(_tail(series), f"{self.folder}/tails/{part}")
+        write_stage(tail, f"{self.folder}/tails/{part}")
         write_stage(clocks, f"{self.folder}/clocks/{part}")
 
 
@@ -109,20 +98,6 @@ def _ends(cleaned: DataFrame) -> DataFrame:
         F.max_by(F.struct(*EVENT_COLUMNS), F.struct("ts_ns", "seq")).alias("last"))
 
 
-def _tail(series: DataFrame) -> DataFrame:
-    """The rows of each series that later rows look back on, and those that wait for their labels."""
-    labelled = F.lit(True)
-    for c in LABELS:
-        labelled = labelled & F.col(c).isNotNull()
-    newest = Window.partitionBy("instrument_id").orderBy(F.desc("ts_ns"), F.desc("seq"))
-
-    def last(rows: DataFrame, n: int) -> DataFrame:
-        return rows.withColumn("_k", F.row_number().over(newest)).filter(F.col("_k") <= n).drop("_k")
-
-    series = series.select(*SNAPSHOT_COLUMNS)
-    return last(series.filter(labelled), LOOKBACK_ROWS).unionByName(last(series, AHEAD_ROWS).filter(~labelled))
-
-
 def _daily_feature_update_sql() -> str:
     events = "FROM (" + FEED_TO_BOOK_EVENTS_SQL + ")"
     earlier = f"ts_ns // {NS_PER_DAY} < (SELECT max(ts_ns // {NS_PER_DAY}) {events})"

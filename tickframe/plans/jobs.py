@@ -21,7 +21,7 @@ from tickframe.plans import daily, imbalance, linear, market, quality, runs, tre
 from tickframe.plans.pipeline import (Stages, book_to_features, clean_job, events_job,
                                       feature_job, label_job, materialize, new_stages, stage_code)
 from tickframe.schema import (ELECTIVE_FEATURES, EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES,
-                              LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS)
+                              LABELS, RUN_LOG_COLUMNS, SNAPSHOT_COLUMNS, ddl)
 from tickframe.sources.gaps import feed_gap_report
 from tickframe.sources.ingest import ingest_report
 from tickframe.streaming import features as streaming_features
@@ -210,7 +210,7 @@ def daily_feature_update_job(spark, root):
     store = daily.FeatureStore(spark, _feed_folder(spark, root).path("feature_store"), _instruments(spark, root))
     newest = events.agg(F.max("day")).first()[0]
     if newest is None:
-        return spark.createDataFrame([], store.schema)
+        return spark.createDataFrame([], ddl(FEATURE_TABLE_COLUMNS))
     if not store.days():
         store.begin(events.filter(F.col("day") < F.lit(newest)), newest - timedelta(days=1))
     store.add_day(events.filter(F.col("day") == F.lit(newest)), newest)
@@ -806,40 +806,36 @@ def stream_clean_quotes_job(spark, root):
     return spark.read.parquet(stages.path("events")).select(*EVENT_COLUMNS)
 
 
+def _stream_inputs(spark, root, stages) -> tuple[DataFrame, DataFrame]:
+    """Cleaning bounds and clocks from the stored history, one row per instrument each."""
+    events = _events(spark, root)
+    bounds = materialize(spark, book.spread_bounds(book.drop_crossed(events)), stages.path("bounds"))
+    on_time = streaming_snapshots.mark_late(events, streaming_snapshots.DEFAULT_LATENESS_NS).filter("not _late")
+    cleaned = book.trim_spread(book.drop_crossed(on_time.drop("_late")), bounds)
+    return bounds, materialize(spark, streaming_snapshots.clock_table(cleaned), stages.path("clocks"))
+
+
+def _drain(spark, root, stream, stages) -> None:
+    """Run a stream over all book events; late ones are set aside, and a warning gives their number."""
+    stream.start(f"{root}/book_events.parquet", stages.path("checkpoint")).awaitTermination()
+    stream.flush()
+    n_late = stream.late_events().count()
+    if n_late:
+        warnings.warn(f"{n_late} late events set aside in {stream.root}/late")
+
+
 def stream_snapshots_job(spark, root):
-    """Drain book events through the streaming sampler; bounds and clocks come from history."""
+    """Drain book events through the streaming sampler."""
     stages = new_stages(spark, "stream_snapshots")
-    events = _events(spark, root)
-    uncrossed = book.drop_crossed(events)
-    bounds = book.spread_bounds(uncrossed)
-    clock = streaming_snapshots.clock_table(book.trim_spread(uncrossed, bounds))
-    bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
-    clock = spark.createDataFrame(clock.collect(), clock.schema)
-    q = streaming_snapshots.start_snapshots(spark, f"{root}/book_events.parquet", bounds, clock,
-                                            stages.path("buckets"), stages.path("checkpoint"))
-    q.awaitTermination()
-    return streaming_snapshots.read_snapshots(spark, stages.path("buckets"))
+    stream = streaming_snapshots.SnapshotStream(spark, stages.path("stream"), *_stream_inputs(spark, root, stages))
+    _drain(spark, root, stream, stages)
+    return stream.snapshots()
 
 
 def stream_features_labels_job(spark, root):
-    """Drain book events through the streaming feature job; bounds and clocks from history.
-
-    Late events are set aside in the stream's folder; a warning gives their number.
-    """
+    """Drain book events through the streaming feature job."""
     stages = new_stages(spark, "stream_features")
-    events = _events(spark, root)
-    uncrossed = book.drop_crossed(events)
-    bounds = book.spread_bounds(uncrossed)
-    marked = streaming_features.mark_late(events, streaming_features.DEFAULT_LATENESS_NS)
-    on_time = book.drop_crossed(marked.filter("not _late").drop("_late"))
-    clock = streaming_snapshots.clock_table(book.trim_spread(on_time, bounds))
-    bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
-    clock = spark.createDataFrame(clock.collect(), clock.schema)
-    job = streaming_features.FeatureStream(spark, stages.path("stream"), bounds, clock,
-                                           _instruments(spark, root))
-    job.start(f"{root}/book_events.parquet", stages.path("checkpoint")).awaitTermination()
-    job.flush()
-    n_late = job.late_events().count()
-    if n_late:
-        warnings.warn(f"{n_late} late events set aside in {job.root}/late")
-    return job.features()
+    stream = streaming_features.FeatureStream(
+        spark, stages.path("stream"), *_stream_inputs(spark, root, stages), _instruments(spark, root))
+    _drain(spark, root, stream, stages)
+    return stream.features()

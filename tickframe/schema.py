@@ -69,6 +69,14 @@ FEATURE_TABLE_COLUMNS = SNAPSHOT_COLUMNS + USD_PRICE_COLUMNS + [
     "microprice_mom", "flow_0", "bid_slope", "ask_slope", "total_depth",
 ] + ELECTIVE_FEATURES + RESEARCH_FEATURES
 
+
+def ddl(columns: list[str]) -> str:
+    """The schema text of event, snapshot or feature columns."""
+    types = {"mid_price": "double", "action": "string", "side": "string", "depth": "smallint"}
+    whole = {*EVENT_COLUMNS, *LEVEL_COLUMNS}
+    return ", ".join(f"{c} {types.get(c, 'bigint' if c in whole else 'double')}" for c in columns)
+
+
 # Columns of one model run record, in log order.
 SPLIT_METRICS = [
     "r2", "mae_bps", "rmse_bps", "direction_acc_all",

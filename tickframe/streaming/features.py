@@ -1,197 +1,33 @@
 """Streaming labelled feature rows, each emitted once every row it depends on is final.
 
-Events arrive as a file stream.  Every micro-batch:
-
-1. sets late events aside in a table of their own and appends the other
-   cleaned events to an event log (both written under its batch id);
-2. advances each instrument's event-time frontier (the latest time seen);
-3. closes the clock buckets whose tick is more than ``lateness_ns`` behind
-   the frontier, picks each closed bucket's snapshot (the greatest
-   ``(ts_ns, seq)`` event) and numbers the new snapshots after the
-   instrument's earlier ones;
-4. emits the feature rows whose 10 following snapshots are now known,
-   computing them over a bounded slice: the new rows plus the 21 snapshots
-   before them and the 10 after.
-
-The per-instrument state (closed buckets, snapshot count, rows emitted,
-frontier) is a small table written under each batch id; a replayed batch
-reads the state of the batch before it and overwrites its own outputs, so a
-restart neither loses nor repeats rows.  When the stream is drained,
-:func:`flush` closes every remaining bucket.
-
-``lateness_ns`` is the longest delivery delay the feed can have.  An event is
-late if its time is more than that behind an event of its instrument with a
-smaller ``seq``, however the stream is cut into batches.  Late events are not
-sampled; :meth:`FeatureStream.late_events` and :meth:`FeatureStream.late_counts`
-return them and their number.
+The snapshots come from :class:`SnapshotStream`.  Beside its state, a batch carries the last
+21 labelled rows of each instrument and the up to 10 rows that wait for their labels.  A row
+is emitted by the batch that closes the bucket of the tenth snapshot after it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tickframe.functions.features import LOOKBACK_ROWS, add_features
-from tickframe.operators.book import drop_crossed
-from tickframe.operators.labels import forward_returns
-from tickframe.operators.sampling import INTERVAL_NS, bucket_of
-from tickframe.schema import EVENT_COLUMNS, FEATURE_TABLE_COLUMNS, LABELS
-from tickframe.streaming.sources import file_stream
-
-AHEAD_ROWS = 10
-DEFAULT_LATENESS_NS = 15 * 60 * 1_000_000_000
-SEQ_BLOCK = 1 << 20
-STATE_SCHEMA = ("instrument_id bigint, frontier bigint, closed bigint, n_snap bigint, "
-                "emitted bigint")
-
-
-def mark_late(events: DataFrame, lateness_ns: int, frontier: DataFrame | None = None) -> DataFrame:
-    """Add ``_late``: the event is more than ``lateness_ns`` behind an earlier one.
+from pyspark.sql import DataFrame, SparkSession
 
-    Earlier events are those of the same instrument with a smaller ``seq``, and those
-    before this table, whose latest times ``frontier`` holds.  Windows over the events
-    run in blocks of ``seq``, so no task sorts a whole instrument.
-    """
-    keys = ["instrument_id", "_blk"]
-    blocked = events.withColumn("_blk", F.expr(f"seq div {SEQ_BLOCK}"))
-    before = Window.partitionBy("instrument_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    past = (blocked.groupBy(*keys).agg(F.max("ts_ns").alias("_top"))
-            .select(*keys, F.max("_top").over(before).alias("_past")))
-    within = Window.partitionBy(*keys).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    marked = blocked.withColumn("_near", F.max("ts_ns").over(within)).join(past, keys, "left")
-    if frontier is None:
-        latest = F.greatest("_near", "_past")
-    else:
-        marked = marked.join(F.broadcast(frontier.select("instrument_id", F.col("frontier").alias("_front"))),
-                             "instrument_id", "left")
-        latest = F.greatest("_near", "_past", "_front")
-    late = F.coalesce(F.col("ts_ns") < latest - int(lateness_ns), F.lit(False))
-    return marked.withColumn("_late", late).select(*events.columns, "_late")
+from tickframe.operators.continued import continue_features
+from tickframe.schema import FEATURE_TABLE_COLUMNS, SNAPSHOT_COLUMNS, ddl
+from tickframe.streaming.snapshots import SnapshotStream
 
 
-class FeatureStream:
+class FeatureStream(SnapshotStream):
     """Folders and inputs of one streaming feature job."""
 
     def __init__(self, spark: SparkSession, root: str, bounds: DataFrame, clock: DataFrame,
-                 instruments: DataFrame, interval_ns: int = INTERVAL_NS,
-                 lateness_ns: int = DEFAULT_LATENESS_NS):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.bounds = bounds.select("instrument_id", "lo", "hi")
-        self.clock = clock.select("instrument_id", "_t0", "_tmax")
+                 instruments: DataFrame, **settings: int):
+        super().__init__(spark, root, bounds, clock, **settings)
         self.instruments = instruments
-        self.iv, self.lateness = int(interval_ns), int(lateness_ns)
-
-    def _read(self, name: str, upto: int | None = None) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        try:
-            d = self.spark.read.parquet(path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return d if upto is None else d.filter(F.col("batch") < upto)
-
-    def _state(self, batch_id: int) -> DataFrame:
-        prev = self._read("state", batch_id)
-        empty = self.spark.createDataFrame([], STATE_SCHEMA)
-        if prev is None:
-            return empty
-        last = prev.agg(F.max("batch")).first()[0]
-        return empty if last is None else prev.filter(F.col("batch") == last).drop("batch")
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
-
-    def process(self, events: DataFrame, batch_id: int, final: bool = False) -> None:
-        spark = self.spark
-        state = self._state(batch_id)
-        judged = mark_late(events.select(*EVENT_COLUMNS), self.lateness, state).persist()
-        self._write(judged.filter("_late").drop("_late"), "late", batch_id)
-        cleaned = (drop_crossed(judged.filter("not _late")).join(F.broadcast(self.bounds), "instrument_id")
-                   .filter(F.col("spread").between(F.col("lo"), F.col("hi")))
-                   .select(*EVENT_COLUMNS))
-        self._write(cleaned, "events", batch_id)
-        seen = judged.groupBy("instrument_id").agg(F.max("ts_ns").alias("_new"))
-        st = (self.clock.join(state, "instrument_id", "full").join(seen, "instrument_id", "full")
-              .select("instrument_id", "_t0", "_tmax",
-                      F.greatest("frontier", "_new").alias("frontier"),
-                      F.coalesce("closed", F.lit(-1)).alias("closed"),
-                      F.coalesce("n_snap", F.lit(0)).alias("n_snap"),
-                      F.coalesce("emitted", F.lit(0)).alias("emitted")))
-        last_bucket = F.expr(f"(_tmax - _t0 - 1) div {self.iv}")
-        if final:
-            upto = last_bucket
-        else:
-            # An event exactly lateness_ns behind is not late, so its bucket stays open.
-            past = f"(frontier - {self.lateness} - _t0 - 1)"
-            upto = F.when(F.expr(f"{past} >= 0"), F.least(last_bucket, F.expr(f"{past} div {self.iv}"))
-                          ).otherwise(F.lit(-1))
-        st = st.withColumn("upto", F.when(F.col("frontier").isNull(), F.col("closed"))
-                           .otherwise(F.greatest(F.col("closed"), upto))).cache()
-        # Snapshots of the buckets that close in this batch.
-        log = spark.read.parquet(f"{self.root}/events").drop("batch")
-        fresh = (log.join(F.broadcast(st.select("instrument_id", "_t0", "_tmax", "closed", "upto")),
-                          "instrument_id")
-                 .withColumn("_b", bucket_of(self.iv))
-                 .filter((F.col("_b") > F.col("closed")) & (F.col("_b") <= F.col("upto"))))
-        picked = (fresh.groupBy("instrument_id", "_b").agg(
-            F.max_by(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), F.struct("ts_ns", "seq"))
-            .alias("_e")).select("_b", "_e.*"))
-        w = Window.partitionBy("instrument_id").orderBy("_b")
-        numbered = (picked.join(F.broadcast(st.select("instrument_id", "n_snap")), "instrument_id")
-                    .withColumn("_k", F.col("n_snap") + F.row_number().over(w) - 1)
-                    .drop("n_snap", "_b"))
-        self._write(numbered, "snapshots", batch_id)
-        counts = (spark.read.parquet(f"{self.root}/snapshots/batch={batch_id}")
-                  .groupBy("instrument_id").agg(F.count(F.lit(1)).alias("_added")))
-        st2 = (st.join(counts, "instrument_id", "left")
-               .withColumn("n_snap", F.col("n_snap") + F.coalesce("_added", F.lit(0))))
-        # Rows whose labels are complete: index + 10 < n_snap (or every row when draining).
-        ready = F.col("n_snap") if final else F.greatest(F.col("n_snap") - AHEAD_ROWS, F.lit(0))
-        st2 = st2.withColumn("ready", F.greatest(F.col("emitted"), ready))
-        snaps = spark.read.parquet(f"{self.root}/snapshots").drop("batch")
-        window_rows = (snaps.join(F.broadcast(st2.select("instrument_id", "emitted", "ready")),
-                                  "instrument_id")
-                       .filter((F.col("_k") >= F.col("emitted") - LOOKBACK_ROWS)
-                               & (F.col("_k") < F.col("ready") + AHEAD_ROWS)))
-        labelled = forward_returns(window_rows.drop("emitted", "ready"))
-        labelled = labelled.join(F.broadcast(st2.select("instrument_id", "emitted", "ready")),
-                                 "instrument_id")
-        feats = add_features(labelled.filter(F.col("_k") < F.col("ready")).dropna(subset=LABELS),
-                             self.instruments)
-        out = feats.filter((F.col("_k") >= F.col("emitted")) & (F.col("_k") < F.col("ready")))
-        complete = F.lit(True)
-        for c in FEATURE_TABLE_COLUMNS:
-            complete = complete & F.col(c).isNotNull()
-        self._write(out.filter(complete).select(*FEATURE_TABLE_COLUMNS), "features", batch_id)
-        self._write(st2.select("instrument_id", "frontier", F.col("upto").alias("closed"),
-                               "n_snap", F.col("ready").alias("emitted")), "state", batch_id)
-        st.unpersist()
-        judged.unpersist()
-
-    def start(self, source: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-        stream = file_stream(self.spark, source, files_per_batch)
-        return (stream.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(lambda df, bid: self.process(df, bid))
-                .trigger(availableNow=True).start())
-
-    def flush(self) -> None:
-        """Close every remaining bucket and emit every remaining row (after the stream drains)."""
-        prev = self._read("state")
-        last = -1 if prev is None else prev.agg(F.max("batch")).first()[0]
-        empty = self.spark.createDataFrame([], ", ".join(
-            f"`{c}` {t}" for c, t in self.spark.read.parquet(f"{self.root}/events").drop("batch").dtypes))
-        self.process(empty, (last if last is not None else -1) + 1, final=True)
-
-    def late_events(self) -> DataFrame:
-        """The events set aside because they came too late."""
-        return self.spark.read.parquet(f"{self.root}/late").drop("batch")
 
-    def late_counts(self) -> DataFrame:
-        """Late events per instrument; instruments without any are absent."""
-        return self.late_events().groupBy("instrument_id").agg(F.count(F.lit(1)).alias("n_late"))
+    def _emit(self, snapshots: DataFrame, batch_id: int) -> None:
+        tail = self._carried("tail", batch_id, ddl(SNAPSHOT_COLUMNS))
+        rows, tail = continue_features(tail, snapshots, self.instruments)
+        self._write(rows.select(*FEATURE_TABLE_COLUMNS), "features", batch_id)
+        self._write(tail, "tail", batch_id)
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/features").select(*FEATURE_TABLE_COLUMNS)
+        """All feature rows emitted so far."""
+        return self._output("features", ddl(FEATURE_TABLE_COLUMNS))
