@@ -61,6 +61,14 @@ def add_columns(df: DataFrame, source: str, added: StructType,
     return rows.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def _arrow_types(schema: StructType) -> list[pa.DataType]:
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -67,9 +67,10 @@ class ItemIndex:
     """An inverted index of test items; weights are shares of each chunk's own score."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.parts = {i: question_and_answer(text) for i, text in items}
+        self.ids = [i for i, _ in items]
+        self.parts = [question_and_answer(text) for _, text in items]
         self.owner, chunks = [], []
-        for i, (question, answer) in self.parts.items():
+        for i, (question, answer) in enumerate(self.parts):
             words = question + answer
             if len(words) < SHINGLE:
                 continue
@@ -154,7 +155,7 @@ class ItemIndex:
             found |= self.search(term[begins[p]:ends[p]].tolist())
         if not found:
             return []
-        held, out = shingles(words), []
+        held, out = shingles(words), {}
         for item in sorted({self.owner[c] for c in found}):
             question, answer = self.parts[item]
             shares = []
@@ -162,28 +163,29 @@ class ItemIndex:
                 wanted = shingles(part)
                 shares.append(len(wanted & held) / len(wanted) if len(part) >= SHINGLE or not part and wanted
                               else float(not part or b" " + b" ".join(part) + b" " in b" " + b" ".join(words) + b" "))
-            if min(shares) >= MIN_OVERLAP:
-                out.append({"item_id": item, "question": shares[0], "answer": shares[1]})
-        return out
+            best = out.get(self.ids[item], {"question": 0.0, "answer": 0.0})
+            if min(shares) >= max(MIN_OVERLAP, min(best["question"], best["answer"])):
+                out[self.ids[item]] = {"item_id": self.ids[item], "question": shares[0], "answer": shares[1]}
+        return [out[i] for i in sorted(out)]
 
 
 LEAK = StructType([StructField("item_id", LongType()), StructField("question", DoubleType()),
                    StructField("answer", DoubleType())])
 
 
-def add_leaks(docs: DataFrame, benchmark: DataFrame, source: str = "text") -> DataFrame:
-    """Add ``leaks``, the benchmark items found in each document.
+def add_leaks(docs: DataFrame, benchmark: DataFrame, source: str = "text", into: str = "leaks") -> DataFrame:
+    """Add the column ``into``: the benchmark items found in each document.
 
     ``benchmark`` has item_id and text.  It is indexed in shards of about 4 MB of text,
     so that an index fits in every task; each document is matched with every shard.
     Items of fewer than five words say too little and match nothing.  Null texts count
-    as empty, and of items with the same id the last text counts.
+    as empty.  Every text of a repeated item id is searched; the best match stands for the id.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(size / SHARD_BYTES))
     added = StructType([StructField("_found", ArrayType(LEAK))])
-    docs = docs.withColumn("leaks", F.array().cast(ArrayType(LEAK)))
+    docs = docs.withColumn(into, F.array().cast(ArrayType(LEAK)))
     for shard in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == shard).orderBy("item_id", "text").collect()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
@@ -193,5 +195,5 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, source: str = "text") -> Da
             return lambda texts: [[index.leaks(t) for t in texts]]
 
         docs = (add_columns(docs, source, added, kernel)
-                .withColumn("leaks", F.concat("leaks", "_found")).drop("_found"))
+                .withColumn(into, F.concat(into, "_found")).drop("_found"))
     return docs

@@ -193,7 +193,9 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         cut = r["level"]
     top = counts.where(level >= cut).orderBy(F.desc("n"), "word").collect()
     frequent = {bytes(r["word"]): r["n"] for r in top}
-    frequent.setdefault(END, 0)
+    if END not in frequent:
+        end = counts.where(F.col("word") == F.lit(END)).first()
+        frequent[END] = end["n"] if end else 0
     shape_tokens, shape_words = np.zeros(SHAPES, np.int64), np.zeros(SHAPES, np.int64)
     totals = [0, 0]
     for r in counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from hashlib import blake2b
 
 from pyspark.sql import DataFrame
@@ -33,17 +34,21 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 BESIDE = {"nav", "aside", "footer", "form", "menu", "button", "select", "dialog", "head"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog"}
-# Words in a class or id that name such a part of the page.
+# Words in a class or id that name such a part of the page.  They end the name, or a word
+# for a part of a layout follows: "side-bar" is such a part, "side-effects" is not.
 NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|"
                    r"sidebar|side|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-                   r"comments?|comment-?list|replies|disqus|share|sharing|social|related|recommended)(?:$|[\s_-])", re.I)
+                   r"comments?|comment-?list|replies|disqus|share|sharing|social|related|recommended)"
+                   r"(?:[_-](?:area|articles|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|"
+                   r"menu|module|nav|notice|panel|posts?|section|slot|stories|thread|top|bottom|unit|widget|wrap|wrapper|\d+))*"
+                   r"(?:$|\s)", re.I)
 
 # Branches on at least this many pages of a host, with less entropy than this share of
 # the most possible, are cut.
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.3
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 
@@ -58,22 +63,32 @@ def beside_article(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_blocks(page: str) -> list[tuple[str, bool, str]]:
-    """(branch, inside an article, text) for every block of text, in page order."""
-    blocks: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, bool, bool, str]] = [("", False, False, "")]  # tag, beside, in article, branch
+def page_blocks(page: str) -> list[tuple[int, bool, str]]:
+    """(branch, inside an article, text) for every block of text, in page order.
+
+    A branch is a hash of the block elements around the text.  Time and memory grow in
+    proportion to the page, also where tags are never closed.
+    """
+    blocks: list[tuple[int, bool, str]] = []
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, beside, in article, branch
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            branch = next(s[3] for s in reversed(stack) if s[0] in BLOCKS or not s[0])
-            blocks.append((branch, stack[-1][2], text))
+            blocks.append((stack[-1][3], stack[-1][2], text))
+
+    def innermost(tag: str) -> int | None:
+        if not opened[tag]:
+            return None
+        return next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag)
 
     def close(depth: int) -> None:
         if any(s[0] in BLOCKS for s in stack[depth:]):
             flush()
+        opened.subtract(s[0] for s in stack[depth:])
         del stack[depth:]
 
     at = 0
@@ -87,7 +102,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
         if not tag:
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
+            depth = innermost(tag)
             if depth:
                 close(depth)
             continue
@@ -102,7 +117,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
                 pieces.append(" ")
             continue
         if tag in BLOCKS:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"), None)
+            depth = innermost("p")
             if depth:
                 close(depth)
             flush()
@@ -114,7 +129,8 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
         if tag in BLOCKS:
             style = next(("".join(v) for n, *v in _ATTRIBUTE.findall(attributes) if n.lower() == "class"), "") \
                 if attributes else ""
-            branch = f"{branch}/{tag}.{style}" if style else f"{branch}/{tag}"
+            branch = digest(f"{branch}/{tag}.{style}")
+        opened[tag] += 1
         stack.append((tag, beside, inside or tag in ("article", "main"), branch))
     if not stack[-1][1]:
         pieces.append(page[at:])
@@ -141,15 +157,15 @@ def parse(page: str) -> tuple[bool, list[dict], list[dict]]:
     blocks = page_blocks(page)
     marked = any(inside for _, inside, _ in blocks)
     kept = [(b, t) for b, inside, t in blocks if inside or not marked]
-    texts: dict[str, list[str]] = {}
+    texts: dict[int, list[str]] = {}
     for b, t in kept:
         texts.setdefault(b, []).append(t)
-    return (marked, [{"branch": digest(b), "text": t} for b, t in kept],
-            [{"branch": digest(b), "content": digest("\n".join(t)), "layout": len(t)} for b, t in texts.items()])
+    return (marked, [{"branch": b, "text": t} for b, t in kept],
+            [{"branch": b, "content": digest("\n".join(t)), "layout": len(t)} for b, t in texts.items()])
 
 
 def unimportant_branches(parsed: DataFrame) -> DataFrame:
-    """(site, cut): per host the branches whose content and layout barely vary.
+    """(_cut_site, _cut): per host the branches whose content and layout barely vary.
 
     Importance is the larger of the two entropies over the host's pages, as a share of
     the entropy of all pages being different.  Pages of a host with the same text count
@@ -165,7 +181,7 @@ def unimportant_branches(parsed: DataFrame) -> DataFrame:
             "_site", "branch", "pages", (1 - F.col("s") / F.col("pages") / F.log("pages")).alias(value))
         found = entropy if found is None else found.join(entropy.drop("pages"), ["_site", "branch"])
     return (found.where(F.greatest("content", "layout") < MIN_IMPORTANCE)
-            .groupBy(F.col("_site").alias("site")).agg(F.collect_list("branch").alias("cut")))
+            .groupBy(F.col("_site").alias("_cut_site")).agg(F.collect_list("branch").alias("_cut")))
 
 
 def main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
@@ -180,8 +196,8 @@ def main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataF
         lambda: lambda rows: [list(c) for c in zip(*(parse(t.decode("utf-8", "replace")) for t in rows))])
         .drop(source), "page-blocks")
     cut = store(unimportant_branches(parsed), "cut-branches")
-    kept = F.when(F.col("cut").isNull(), F.col("_blocks")).otherwise(
-        F.filter("_blocks", lambda b: ~F.array_contains("cut", b["branch"])))
-    return (parsed.join(cut, F.col("_site") == F.col("site"), "left")
+    kept = F.when(F.col("_cut").isNull(), F.col("_blocks")).otherwise(
+        F.filter("_blocks", lambda b: ~F.array_contains("_cut", b["branch"])))
+    return (parsed.join(cut, F.col("_site") == F.col("_cut_site"), "left")
             .withColumn("text", F.array_join(F.transform(kept, lambda b: b["text"]), "\n"))
-            .drop("_site", "_article", "_blocks", "_branches", "site", "cut"))
+            .drop("_site", "_article", "_blocks", "_branches", "_cut_site", "_cut"))

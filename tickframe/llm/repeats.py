@@ -357,11 +357,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, follows the new text.  Documents that were empty before stay as they are.
     """
-    found = remove_repeats(docs, as_text=True)
+    row = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("whole"), F.struct("*").alias("row"))
+    found = remove_repeats(row, "id", "whole", as_text=True)
     cut = F.size("removed") > 0
-    kept = (found.withColumn("text", F.when(cut, F.col("rest")).otherwise(F.col("text")))
-            .where(~cut | F.col("text").rlike(r"\S")))
+    kept = found.withColumn("text", F.when(cut, F.col("rest")).otherwise(F.col("whole"))).where(
+        ~cut | F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType))
-                               .otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+        new["n_chars"] = F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(
+            F.col("row.n_chars"))
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

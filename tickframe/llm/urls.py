@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     listed = listed.select(canonical(F.col("url")).alias("address")).where("address is not null").distinct()
     n_blocks = min(MAX_BLOCKS, 1 + listed.count() // URLS_PER_BLOCK)
     # At most MAX_BLOCKS rows of 72 bytes, however long the list is.
-    blocks = F.broadcast(bloom_filter(listed, n_blocks))
+    blocks = F.broadcast(bloom_filter(listed, n_blocks).select(F.struct("*").alias("_bloom")))
 
     address = F.col("_address")
     ruled = (pages.drop("host", "path", "rule", "verdict")
@@ -94,10 +94,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
              .withColumn("_address", F.when(F.col("_rule").isNull(), canonical(F.col(url)))))
     inside = F.lit(True)
     for i, bit in enumerate(_bits(address)):
-        inside &= F.col(f"w{i}").bitwiseAND(bit) != 0
-    tested = (ruled.join(blocks, _block(address, n_blocks) == F.col("block"), "left")
+        inside &= F.col(f"_bloom.w{i}").bitwiseAND(bit) != 0
+    tested = (ruled.join(blocks, _block(address, n_blocks) == F.col("_bloom.block"), "left")
               .withColumn("_maybe", F.coalesce(address.isNotNull() & inside, F.lit(False)))
-              .drop("block", *[f"w{i}" for i in range(WORDS)]))
+              .drop("_bloom"))
     found = (tested.where("_maybe")
              .join(listed.withColumnRenamed("address", "_listed"), address == F.col("_listed"), "left"))
     rest = tested.where("not _maybe").withColumn("_listed", F.lit(None).cast("string"))
