@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage reads what the one before it kept.  All but the last return the columns
-of the documents table.
+of the documents table.  Null and empty texts count as empty documents, which the quality
+rules reject; repeated rows and very long texts are handled as the operators say.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import bpe, contamination, quality, repeats, simhash
-from tickframe.llm.batches import store
+from tickframe.llm.batches import free_name, store
 from tickframe.llm.queries import word_vocabulary
 from tickframe.sources.tables import read_table
 
@@ -32,13 +33,17 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contamination.add_leaks(docs, read_table(spark, root, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    leaks = free_name(docs, "leaks")
+    found = contamination.add_leaks(docs, read_table(spark, root, "benchmark"), into=leaks)
+    return found.where(F.size(leaks) == 0).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode every text; ``token_ids`` holds little-endian unsigned 32-bit integers."""
-    return bpe.encode_decode(docs, word_vocabulary(), decoded=False).drop("text")
+    """Encode every text and decode it again, which gives the text as a model sees it.
+
+    ``token_ids`` holds little-endian unsigned 32-bit integers.
+    """
+    return bpe.encode_decode(docs, word_vocabulary()).drop("text")
 
 
 STAGES = [
