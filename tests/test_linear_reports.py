@@ -103,3 +103,20 @@ def test_validation_tables_hold_every_number(spark):
                 key = (r.run_id, name, r["day"] if "day" in table.columns else None, float(r[point]) if point else None, c)
                 assert got[key] == pytest.approx(r[c])
     assert len({k[1] for k in got}) == 11
+
+
+def test_one_altered_value_is_found(spark, data_dir):
+    from tickframe.plans import jobs
+
+    root = f"{data_dir}/sf0.001"
+    table = jobs.feature_table_job(spark, root)
+    by_sql = quality.features_by_sql(jobs.label_snapshots_job(spark, root), spark.read.parquet(f"{root}/instruments.parquet"))
+    seq, instrument = table.select("seq", "instrument_id").first()
+    altered = table.withColumn("vol_ratio", F.when(F.col("seq") == seq, F.col("vol_ratio") + 1).otherwise(F.col("vol_ratio")))
+    got = quality.compare_feature_tables(altered, by_sql).collect()
+    assert len(got) == 30 * table.select("instrument_id").distinct().count()
+    assert [(r.instrument_id, r.feature, r.n_different) for r in got if r.n_different] == [(instrument, "vol_ratio", 1)]
+    assert not any(r.n_only_table or r.n_only_sql for r in got)
+    assert sum(r.n_matched for r in got) == 30 * table.count()
+    missing = quality.compare_feature_tables(table.filter(F.col("seq") != seq), by_sql).filter("n_only_sql > 0").collect()
+    assert {(r.instrument_id, r.n_only_sql) for r in missing} == {(instrument, 1)}

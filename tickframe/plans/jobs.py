@@ -340,6 +340,12 @@ def feature_screening_job(spark, root):
     return quality.feature_screening(_features(spark, root))
 
 
+def feature_table_sql_job(spark, root):
+    """Check the feature table against one plain SQL statement over the same snapshots."""
+    return quality.compare_feature_tables(
+        _features(spark, root), quality.features_by_sql(_labelled(spark, root), _instruments(spark, root)))
+
+
 def target_correlations_job(spark, root):
     return quality.target_correlations(_features(spark, root))
 

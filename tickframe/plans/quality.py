@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.features import feature_group, manifest_position
+from tickframe.functions.features import FEATURE_LAYERS_SQL, feature_group, manifest_position
 from tickframe.functions.moments import Moments, correlations, moments, per_group
 from tickframe.functions.stats import exact_quantiles, pearson
 from tickframe.operators.book import drop_crossed, is_crossed, utc_day
@@ -339,6 +339,40 @@ def feed_quality_by_day(events: DataFrame) -> DataFrame:
         F.min("ts_ns").alias("start_ns"), F.max("ts_ns").alias("end_ns")))
 
 
+def features_by_sql(labelled: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The feature table from one plain SQL statement over labelled snapshots.
+
+    It states the 30 formulas a second time and shares nothing with the feature builders.
+    Its windows take each instrument whole, so it suits checks, not daily production.
+    """
+    statement = FEATURE_LAYERS_SQL.lstrip(", ").replace("FROM labelled l JOIN instruments i", "FROM {labelled} l JOIN {instruments} i")
+    return labelled.sparkSession.sql("WITH " + statement + " SELECT * FROM ftable", labelled=labelled, instruments=instruments)
+
+
+def compare_feature_tables(table: DataFrame, by_sql: DataFrame) -> DataFrame:
+    """Per instrument and feature: rows on both sides or one, and values that differ.
+
+    Rows match by ``seq``.  Values differ if they are further apart than
+    ``1e-12 + 1e-6 * |SQL value|``; equal infinities agree.
+    """
+    pack = lambda df, name: df.select("seq", F.col("instrument_id").alias(f"id_{name}"), F.struct(*FEATURES).alias(name))
+    both = pack(table, "a").join(pack(by_sql, "b"), "seq", "full").withColumn("instrument_id", F.coalesce("id_a", "id_b"))
+
+    def counts(feature: str):
+        a, b = F.col("a")[feature], F.col("b")[feature]
+        apart = ~a.eqNullSafe(b) & ~F.coalesce(F.abs(a - b) <= F.lit(1e-12) + F.abs(b) * 1e-6, F.lit(False))
+        return F.struct(F.lit(feature).alias("feature"),
+                        F.count_if(F.col("id_a").isNotNull() & F.col("id_b").isNotNull() & apart).alias("n_different"),
+                        F.max(F.abs(b)).alias("max_abs"))
+
+    found = both.groupBy("instrument_id").agg(
+        F.count_if(F.col("id_a").isNotNull() & F.col("id_b").isNotNull()).alias("n_matched"),
+        F.count_if(F.col("id_b").isNull()).alias("n_only_table"), F.count_if(F.col("id_a").isNull()).alias("n_only_sql"),
+        F.array(*[counts(f) for f in FEATURES]).alias("f"))
+    return found.withColumn("f", F.explode("f")).select(
+        "instrument_id", "f.feature", "n_matched", "n_only_table", "n_only_sql", "f.n_different", "f.max_abs")
+
+
 # ---- The same reports in plain SQL over the stored tables (used as tests) ----
 
 SPREAD_QUANTILES_SQL = """
