@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -97,6 +98,29 @@ def test_model_beats_single_counts_on_held_out_texts(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_rare_words_follow_their_own_states(spark, monkeypatch):
+    # Two made-up tongues; all words but two of each are rare, and all rare ones have one shape.
+    monkeypatch.setattr(hmm, "FREQUENT", 6)
+    draw = random.Random(5)
+    tongues = [(["red", "green"], ["abc", "abd", "abe", "abf"]), (["uno", "due"], ["xyz", "xyy", "xyw", "xyv"])]
+    rows = [(i, " ".join(draw.choices(common, k=20) + draw.choices(rare, k=4)))
+            for i in range(200) for common, rare in [tongues[i % 2]]]
+    held = [(500, "red green abc abd"), (505, "red green xyz xyy"), (510, "red green new new")]
+    df = spark.createDataFrame(rows + held, "doc_id long, text string")
+    mix_words, made = hmm.mix_words, []
+    monkeypatch.setattr(hmm, "mix_words", lambda *args: made.append(mix_words(*args)) or made[0])
+    got = {r.doc_id: r for r in hmm.score_texts(df, F.col("doc_id") % 5 == 0, states=2).collect()}
+    assert [got[i].n_known for i in (500, 505, 510)] == [5, 5, 3]
+    assert got[500].score > got[505].score + 1 > got[510].score
+    # One shape's words and one unseen word share out exactly all of each state's draws.
+    [mix] = made
+    draws = [(r.n + 1) * np.array([r.mix >> mix.bits * k & (1 << mix.bits) - 1 for k in range(2)])
+             for r in mix.words.collect()]
+    assert len(draws) == 8
+    shape = hmm.shape(b"abc")
+    assert (sum(draws) + mix.unseen[shape]).tolist() == mix.total[shape].tolist()
+
+
 def test_quality_counts_and_group_limits(spark):
     assert quality.text_counts(b"a b c a b c\n\nx #\nx #") == (10, 10, 2, 3, 1, 6)
     clean = " ".join(f"word{i}" for i in range(80))

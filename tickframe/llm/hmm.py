@@ -1,9 +1,10 @@
 """A hidden Markov language model trained and applied with Spark.
 
 Words are emitted by a few latent states.  Each frequent word is a symbol of its own;
-the open-ended rest is grouped by the word's shape, and a word within a shape is drawn
-by its share of the training counts, with one more share for words never seen.  So the
-model's table has a fixed size while every word of the corpus is counted exactly.
+the open-ended rest is grouped by the word's shape.  Which word of a shape a state emits
+follows the word's own expected counts in that state, and one more share goes to words
+never seen.  The table of these counts has a row for every word of the corpus and stays in
+Spark; only the symbols' table, which has a fixed size, is sent to every task.
 
 Baum-Welch training sums expected counts over all training texts, task by task.  The
 scaled forward recursion then gives the exact probability of each text.
@@ -19,8 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, LongType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from tickframe.llm.batches import add_columns, slices, store, texts
 
@@ -36,6 +36,8 @@ START_TEXTS = 600
 START_PASSES = 25
 # Each state's emissions are smoothed with this many tokens of the overall distribution.
 PRIOR_TOKENS = 200.0
+# A word's own mix of states is smoothed with this many tokens of its shape's mix.
+PRIOR_WORD = 2.0
 COUNTED_WORDS = 200_000
 # Texts run through the recursions together up to this many bytes of symbols (two each).
 SYMBOL_BYTES = 1 << 20
@@ -66,6 +68,7 @@ class Batch:
     symbols: np.ndarray
     widths: np.ndarray  # texts still running at each step
     order: np.ndarray   # the text in each lane
+    places: np.ndarray  # where each token lies in ``symbols``, text after text in ``order``
 
 
 def line_up(rows: list[np.ndarray]) -> Batch:
@@ -75,20 +78,24 @@ def line_up(rows: list[np.ndarray]) -> Batch:
     widths = np.searchsorted(-ranked, -np.arange(ranked[0]), "left")
     begins = np.concatenate(([0], np.cumsum(widths)))
     time = np.arange(ranked.sum()) - np.repeat(np.cumsum(ranked) - ranked, ranked)
+    places = begins[time] + np.repeat(np.arange(len(rows)), ranked)
     symbols = np.empty(len(time), np.int64)
-    symbols[begins[time] + np.repeat(np.arange(len(rows)), ranked)] = np.concatenate([rows[i] for i in order])
-    return Batch(symbols, widths, order)
+    symbols[places] = np.concatenate([rows[i] for i in order])
+    return Batch(symbols, widths, order, places)
 
 
-def forward(model: Model, batch: Batch, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Natural log-probability per text, and the scaled forward values and scales if kept."""
+def forward(model: Model, batch: Batch, emitted: np.ndarray,
+            keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Natural log-probability per text, and the scaled forward values and scales if kept.
+
+    ``emitted`` holds each token's probability in every state.
+    """
     total = np.zeros(len(batch.order))
     saved = np.empty((len(batch.symbols), len(model.start))) if keep else None
     scales = np.empty(len(batch.symbols)) if keep else None
     alpha, at = None, 0
     for m in batch.widths:
-        emitted = model.emit[batch.symbols[at:at + m]]
-        alpha = (model.start if alpha is None else alpha[:m] @ model.move) * emitted
+        alpha = (model.start if alpha is None else alpha[:m] @ model.move) * emitted[at:at + m]
         scale = alpha.sum(1)
         alpha /= scale[:, None]
         total[:m] += np.log(scale)
@@ -100,9 +107,13 @@ def forward(model: Model, batch: Batch, keep: bool = False) -> tuple[np.ndarray,
     return logs, saved, scales
 
 
-def expected_counts(model: Model, batch: Batch) -> Model:
-    """How often each state is expected to start, follow another and emit each symbol."""
-    _, alpha, scale = forward(model, batch, keep=True)
+def expected_counts(model: Model, batch: Batch) -> tuple[Model, np.ndarray]:
+    """How often each state is expected to start, follow another and emit each symbol.
+
+    Also returns each token's probabilities of the states, given its whole text.
+    """
+    emitted = model.emit[batch.symbols]
+    _, alpha, scale = forward(model, batch, emitted, keep=True)
     k = len(model.start)
     moves, beta, after = np.zeros((k, k)), None, 0
     at = len(batch.symbols)
@@ -112,13 +123,13 @@ def expected_counts(model: Model, batch: Batch) -> Model:
         now = np.ones((m, k))
         if beta is not None:
             ahead = slice(at + m, at + m + after)
-            pull = model.emit[batch.symbols[ahead]] * beta / scale[ahead, None]
+            pull = emitted[ahead] * beta / scale[ahead, None]
             moves += alpha[at:at + after].T @ pull
             now[:after] = pull @ model.move.T
         beta, after = now, m
         state[at:at + m] = alpha[at:at + m] * beta
     emits = np.stack([np.bincount(batch.symbols, state[:, i], len(model.emit)) for i in range(k)], 1)
-    return Model(state[:batch.widths[0]].sum(0), moves * model.move, emits)
+    return Model(state[:batch.widths[0]].sum(0), moves * model.move, emits), state
 
 
 def normalised(counts: Model, overall: np.ndarray) -> Model:
@@ -222,7 +233,7 @@ def starting_model(rows: list[np.ndarray], vocab: Vocabulary, states: int) -> Mo
     if rows:
         batch = line_up(rows)
         for _ in range(START_PASSES):
-            model = normalised(expected_counts(model, batch), vocab.overall)
+            model = normalised(expected_counts(model, batch)[0], vocab.overall)
     return model
 
 
@@ -230,60 +241,140 @@ def symbol_rows(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, "<u2") for x in column.to_pylist()]
 
 
-def train_pass(training: DataFrame, vocab: Vocabulary, model: Model) -> Model:
-    """One Baum-Welch pass over all texts' ``symbols``; the summed table has one row per symbol."""
-    states = len(model.start)
+def word_states(batch: Batch, state: np.ndarray, rare: pa.Array, first_shape: int) -> tuple[np.ndarray, ...]:
+    """Symbol, word, count and expected state counts of each word outside the frequent ones."""
+    at = batch.places[batch.symbols[batch.places] >= first_shape]
+    coded = rare.take(pa.array(batch.order)).flatten().dictionary_encode()
+    ids, size = coded.indices.to_numpy(), len(coded.dictionary)
+    symbol = np.empty(size, np.int64)
+    symbol[ids] = batch.symbols[at]
+    sums = np.stack([np.bincount(ids, state[at, k], size) for k in range(state.shape[1])], 1)
+    # Whole 256ths hold all that the later rounding keeps, and they compress well.
+    return symbol, coded.dictionary, np.bincount(ids, minlength=size), np.rint(sums * 256) / 256
+
+
+def train_pass(training: DataFrame, vocab: Vocabulary, model: Model, words: bool = False) -> tuple[Model, DataFrame]:
+    """Expected counts over all texts' ``symbols``, and with ``words`` a table of those of rare words.
+
+    The words' table (symbol, word, n and one count per state) stays in Spark.
+    """
+    states, first_shape = len(model.start), len(vocab.symbol)
     shared = training.sparkSession.sparkContext.broadcast(model)
+    names = ["symbol", "word", "n", *[f"s{i}" for i in range(states)]]
+
+    def rows(symbol: np.ndarray, word: pa.Array, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(symbol, pa.int64()), word, pa.array(n, pa.int64()), *[pa.array(x) for x in sums.T]], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for part in slices(batch, "symbols", SYMBOL_BYTES):
-                c = expected_counts(shared.value, line_up(symbol_rows(part.column(0))))
+                lanes = line_up(symbol_rows(part.column("symbols")))
+                c, state = expected_counts(shared.value, lanes)
                 table = np.concatenate((c.emit, c.move, c.start[None]))
                 total = table if total is None else total + table
+                if words:
+                    yield rows(*word_states(lanes, state, part.column("rare"), first_shape))
         if total is not None:
             used = np.flatnonzero(total.any(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), *[pa.array(total[used, i]) for i in range(states)]],
-                ["symbol", *[f"s{i}" for i in range(states)]])
+            yield rows(used, pa.nulls(len(used), pa.binary()), np.zeros(len(used)), total[used])
 
-    schema = "symbol long, " + ", ".join(f"s{i} double" for i in range(states))
-    summed = (training.select("symbols").mapInArrow(run, schema)
-              .groupBy("symbol").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(states)]).toPandas())
+    schema = "symbol long, word binary, n long, " + ", ".join(f"s{i} double" for i in range(states))
+    summed = store(training.select("symbols", *(["rare"] if words else [])).mapInArrow(run, schema)
+                   .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in names[2:]]), "state-counts")
+    found = summed.where("word is null").drop("word", "n").toPandas()
     size = vocab.size
     table = np.zeros((size + states + 1, states))
-    table[summed["symbol"].to_numpy(np.int64)] = summed.drop(columns="symbol").to_numpy(float)
-    return normalised(Model(table[-1], table[size:-1], table[:size]), vocab.overall)
+    table[found["symbol"].to_numpy(np.int64)] = found.drop(columns="symbol").to_numpy(float)
+    return Model(table[-1], table[size:-1], table[:size]), summed.where("word is not null")
+
+
+@dataclass
+class WordMix:
+    """How the states share out the words of each shape.
+
+    ``words`` holds every rare word's count and its mix of states: one whole number of
+    ``bits`` bits per state, packed into one.  A word never seen has its shape's own mix,
+    ``unseen``.  A state draws a word of a shape by (count + 1) * mix / ``total``, which adds
+    up to exactly one over all words of the shape and one unseen word.
+    """
+
+    words: DataFrame
+    bits: int
+    unseen: np.ndarray
+    total: np.ndarray
+
+
+def mix_words(counted: DataFrame, counts: Model, vocab: Vocabulary) -> WordMix:
+    """The words' mixes from the tables of the last training pass."""
+    states = len(counts.start)
+    bits = min(16, 63 // states)
+    top = (1 << bits) - 1
+    shapes = counts.emit[len(vocab.symbol):] + 1.0
+    shapes /= shapes.sum(1, keepdims=True)
+    place = (F.col("symbol") - len(vocab.symbol)).cast("int")
+    levels = []
+    for k in range(states):
+        usual = F.get(F.array(*[F.lit(float(x)) for x in shapes[:, k]]), place)
+        share = (F.col(f"s{k}") + PRIOR_WORD * usual) / (F.col("n") + PRIOR_WORD)
+        levels.append(F.least(F.lit(top), F.greatest(F.lit(1), F.round(share * top))).cast("long"))
+    mixed = counted.select("word", "n", place.alias("shape"), *[x.alias(f"m{k}") for k, x in enumerate(levels)])
+    unseen = np.maximum(1, np.rint(shapes * top)).astype(np.int64)
+    total = unseen.astype(float)
+    for r in mixed.groupBy("shape").agg(*[F.sum((F.col("n") + 1) * F.col(f"m{k}")) for k in range(states)]).collect():
+        total[r[0]] += r[1:]
+    packed = sum((F.shiftleft(f"m{k}", bits * k) for k in range(states)), F.lit(0).cast("long"))
+    return WordMix(mixed.select("word", "n", packed.alias("mix")), bits, unseen, total)
 
 
 READ = StructType([StructField("symbols", BinaryType()), StructField("rare", ArrayType(BinaryType()))])
-SCORED = "row long, n_tokens long, n_frequent long, frequent_log double, model_log double"
+SCORED = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+                     StructField("count_log", DoubleType()), StructField("score", DoubleType())])
 
 
-def score_symbols(read: DataFrame, vocab: Vocabulary, model: Model) -> DataFrame:
-    """Per row: tokens, known frequent words, their log10 counts, and the model's log10 probability.
+def score_symbols(read: DataFrame, key: str, vocab: Vocabulary, model: Model, mix: WordMix) -> DataFrame:
+    """Per text: tokens, known tokens, their log10 counts, and the model's log10 probability.
 
-    The rare words' own counts are left out of both sums.
+    The rare words' counts and mixes come by a join, in the order of the text.
     """
+    found = (read.select("row", F.posexplode("rare").alias("at", "word")).join(mix.words, "word", "left")
+             .select("row", F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("mix", F.lit(0)).alias("mix"))
+                     .alias("word"))
+             .repartition("row").groupBy("row").agg(F.array_sort(F.collect_list("word")).alias("rare")))
+    texts_read = read.select("row", key, "held_out", "symbols").join(found, "row", "left").drop("row")
+    first_shape = len(vocab.symbol)
     log_counts = np.concatenate((np.log10(vocab.counts + 1.0), np.zeros(SHAPES)))
-    log_shares = np.concatenate((np.zeros(len(vocab.counts)), np.log10(vocab.shares)))
     known = np.concatenate((vocab.counts > 0, np.zeros(SHAPES, bool)))
-    shared = read.sparkSession.sparkContext.broadcast((model, log_counts, log_shares, known))
+    shifts, mask = mix.bits * np.arange(len(model.start)), (1 << mix.bits) - 1
+    shared = read.sparkSession.sparkContext.broadcast((model, log_counts, known, mix.unseen, mix.total))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, counted, shares, seen = shared.value
+        fitted, counted, seen, unseen, total = shared.value
         for batch in batches:
             for part in slices(batch, "symbols", SYMBOL_BYTES):
                 rows = symbol_rows(part.column("symbols"))
-                logs = forward(fitted, line_up(rows))[0] / np.log(10)
+                lanes = line_up(rows)
+                emitted = fitted.emit[lanes.symbols]
+                logs, is_known = counted[lanes.symbols], seen[lanes.symbols]
+                at = lanes.places[lanes.symbols[lanes.places] >= first_shape]
+                if len(at):
+                    _, n, packed = part.column("rare").take(pa.array(lanes.order)).flatten().flatten()
+                    n, packed = n.to_numpy(), packed.to_numpy()
+                    shapes = lanes.symbols[at] - first_shape
+                    weights = np.where(n[:, None] > 0, packed[:, None] >> shifts & mask, unseen[shapes])
+                    emitted[at] *= (n[:, None] + 1.0) * weights / total[shapes]
+                    logs[at], is_known[at] = np.log10(n + 1.0), n > 0
+                lengths = np.array([len(r) for r in rows])
+                begins = np.cumsum(lengths[lanes.order]) - lengths[lanes.order]
+                n_known, count_log = np.empty(len(rows), np.int64), np.empty(len(rows))
+                n_known[lanes.order] = np.add.reduceat(is_known[lanes.places].astype(np.int64), begins)
+                count_log[lanes.order] = np.add.reduceat(logs[lanes.places], begins)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array([len(r) for r in rows]), pa.array([int(seen[r].sum()) for r in rows]),
-                     pa.array([float(counted[r].sum()) for r in rows]),
-                     pa.array([float(x - shares[r].sum()) for x, r in zip(logs, rows)])],
-                    ["row", "n_tokens", "n_frequent", "frequent_log", "model_log"])
+                    [part.column(key), part.column("held_out"), pa.array(lengths), pa.array(n_known), pa.array(count_log),
+                     pa.array(forward(fitted, lanes, emitted)[0] / np.log(10))], [key, "held_out", *SCORED.names])
 
-    return read.select("row", "symbols").mapInArrow(run, SCORED)
+    return texts_read.mapInArrow(run, StructType(texts_read.select(key, "held_out").schema.fields + SCORED.fields))
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", source: str = "text",
@@ -315,18 +406,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", source:
 
     read = store(add_columns(docs, source, READ, kernel).drop(source)
                  .withColumn("row", F.monotonically_increasing_id()), "symbols")
-    for _ in range(PASSES):
-        model = train_pass(read.where("not held_out"), vocab, model)
-    # The rare words get their exact counts by a join; frequent ones never reach it.
-    rare = (read.select("row", F.explode("rare").alias("word"))
-            .join(counts.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.count("n").alias("known"),
-                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("log")))
+    training = read.where("not held_out")
+    for i in range(PASSES):
+        counts, words = train_pass(training, vocab, model, words=i == PASSES - 1)
+        model = normalised(counts, vocab.overall)
     size = float(np.log10(vocab.n_tokens + vocab.n_words + 1))
-    rare_log = F.coalesce("log", F.lit(0.0))
-    scored = read.select("row", key, "held_out").join(score_symbols(read, vocab, model), "row")
-    return scored.join(rare, "row", "left").select(
-        key, "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(vocab.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_log") + rare_log - F.col("n_tokens") * size).alias("base_score"),
-        (F.col("model_log") + rare_log).alias("score"))
+    return score_symbols(read, key, vocab, model, mix_words(words, counts, vocab)).select(
+        key, "held_out", "n_tokens", "n_known", F.lit(vocab.n_tokens).cast("long").alias("train_tokens"),
+        (F.col("count_log") - F.col("n_tokens") * size).alias("base_score"), "score")
