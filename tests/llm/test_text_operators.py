@@ -112,13 +112,12 @@ def test_rare_words_follow_their_own_states(spark, monkeypatch):
     got = {r.doc_id: r for r in hmm.score_texts(df, F.col("doc_id") % 5 == 0, states=2).collect()}
     assert [got[i].n_known for i in (500, 505, 510)] == [5, 5, 3]
     assert got[500].score > got[505].score + 1 > got[510].score
-    # One shape's words and one unseen word share out exactly all of each state's draws.
+    # One shape's words and one unseen word share out all of each state's draws.
     [mix] = made
-    draws = [(r.n + 1) * np.array([r.mix >> mix.bits * k & (1 << mix.bits) - 1 for k in range(2)])
-             for r in mix.words.collect()]
-    assert len(draws) == 8
+    n, share = mix.read(np.array([r.code for r in mix.words.collect()]))
+    assert len(n) == 8 and n.min() > 10
     shape = hmm.shape(b"abc")
-    assert (sum(draws) + mix.unseen[shape]).tolist() == mix.total[shape].tolist()
+    assert np.allclose(((n[:, None] + 1) * share).sum(0) + mix.unseen[shape], mix.total[shape], rtol=1e-12)
 
 
 def test_quality_counts_and_group_limits(spark):

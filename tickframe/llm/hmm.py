@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -249,8 +249,8 @@ def word_states(batch: Batch, state: np.ndarray, rare: pa.Array, first_shape: in
     symbol = np.empty(size, np.int64)
     symbol[ids] = batch.symbols[at]
     sums = np.stack([np.bincount(ids, state[at, k], size) for k in range(state.shape[1])], 1)
-    # Whole 256ths hold all that the later rounding keeps, and they compress well.
-    return symbol, coded.dictionary, np.bincount(ids, minlength=size), np.rint(sums * 256) / 256
+    # Whole sixteenths of a token keep what the words' mixes can hold, and compress well.
+    return symbol, coded.dictionary, np.bincount(ids, minlength=size), np.rint(sums * 16) / 16
 
 
 def train_pass(training: DataFrame, vocab: Vocabulary, model: Model, words: bool = False) -> tuple[Model, DataFrame]:
@@ -281,8 +281,10 @@ def train_pass(training: DataFrame, vocab: Vocabulary, model: Model, words: bool
             yield rows(used, pa.nulls(len(used), pa.binary()), np.zeros(len(used)), total[used])
 
     schema = "symbol long, word binary, n long, " + ", ".join(f"s{i} double" for i in range(states))
-    summed = store(training.select("symbols", *(["rare"] if words else [])).mapInArrow(run, schema)
-                   .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in names[2:]]), "state-counts")
+    summed = (training.select("symbols", *(["rare"] if words else [])).mapInArrow(run, schema)
+              .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in names[2:]]))
+    if words:
+        summed = store(summed, "state-counts")
     found = summed.where("word is null").drop("word", "n").toPandas()
     size = vocab.size
     table = np.zeros((size + states + 1, states))
@@ -294,38 +296,45 @@ def train_pass(training: DataFrame, vocab: Vocabulary, model: Model, words: bool
 class WordMix:
     """How the states share out the words of each shape.
 
-    ``words`` holds every rare word's count and its mix of states: one whole number of
-    ``bits`` bits per state, packed into one.  A word never seen has its shape's own mix,
-    ``unseen``.  A state draws a word of a shape by (count + 1) * mix / ``total``, which adds
-    up to exactly one over all words of the shape and one unseen word.
+    ``words`` holds every rare word with a code: its count, then ``bits`` bits per state for
+    the state's share of the word, in steps of the root of a half.  A word never seen has its shape's
+    own shares, ``unseen``.  A state draws a word of a shape by (count + 1) * share /
+    ``total``, which adds up to one over all words of the shape and one unseen word.
     """
 
-    words: DataFrame
+    words: DataFrame | None
     bits: int
     unseen: np.ndarray
     total: np.ndarray
 
+    def read(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and shares of the words with these codes."""
+        states = self.unseen.shape[1]
+        steps = codes[:, None] >> self.bits * np.arange(states) & (1 << self.bits) - 1
+        return codes >> self.bits * states, 0.5 ** (steps / 2)
+
 
 def mix_words(counted: DataFrame, counts: Model, vocab: Vocabulary) -> WordMix:
-    """The words' mixes from the tables of the last training pass."""
+    """The words' shares from the tables of the last training pass."""
     states = len(counts.start)
-    bits = min(16, 63 // states)
-    top = (1 << bits) - 1
+    bits = min(4, 32 // states)
     shapes = counts.emit[len(vocab.symbol):] + 1.0
     shapes /= shapes.sum(1, keepdims=True)
     place = (F.col("symbol") - len(vocab.symbol)).cast("int")
-    levels = []
+    steps = []
     for k in range(states):
         usual = F.get(F.array(*[F.lit(float(x)) for x in shapes[:, k]]), place)
         share = (F.col(f"s{k}") + PRIOR_WORD * usual) / (F.col("n") + PRIOR_WORD)
-        levels.append(F.least(F.lit(top), F.greatest(F.lit(1), F.round(share * top))).cast("long"))
-    mixed = counted.select("word", "n", place.alias("shape"), *[x.alias(f"m{k}") for k, x in enumerate(levels)])
-    unseen = np.maximum(1, np.rint(shapes * top)).astype(np.int64)
-    total = unseen.astype(float)
-    for r in mixed.groupBy("shape").agg(*[F.sum((F.col("n") + 1) * F.col(f"m{k}")) for k in range(states)]).collect():
+        steps.append(F.least(F.lit((1 << bits) - 1), F.greatest(F.lit(0), F.floor(F.lit(0.5) - 2 * F.log2(share)))))
+    code = sum((F.shiftleft(f"m{k}", bits * k) for k in range(states)), F.shiftleft("n", bits * states))
+    mixed = counted.select("word", "n", place.alias("shape"), *[x.cast("long").alias(f"m{k}") for k, x in enumerate(steps)])
+    words = store(mixed.select("word", "shape", code.alias("code")), "word-shares")
+    total = shapes.copy()
+    drawn = [F.sum((F.shiftright("code", bits * states) + 1) * F.pow(
+        F.lit(0.5), F.shiftright("code", bits * k).bitwiseAND(F.lit((1 << bits) - 1)) / 2)) for k in range(states)]
+    for r in words.groupBy("shape").agg(*drawn).collect():
         total[r[0]] += r[1:]
-    packed = sum((F.shiftleft(f"m{k}", bits * k) for k in range(states)), F.lit(0).cast("long"))
-    return WordMix(mixed.select("word", "n", packed.alias("mix")), bits, unseen, total)
+    return WordMix(words.select("word", "code"), bits, shapes, total)
 
 
 READ = StructType([StructField("symbols", BinaryType()), StructField("rare", ArrayType(BinaryType()))])
@@ -336,21 +345,20 @@ SCORED = StructType([StructField("n_tokens", LongType()), StructField("n_known",
 def score_symbols(read: DataFrame, key: str, vocab: Vocabulary, model: Model, mix: WordMix) -> DataFrame:
     """Per text: tokens, known tokens, their log10 counts, and the model's log10 probability.
 
-    The rare words' counts and mixes come by a join, in the order of the text.
+    The rare words' counts and shares come by a join, in the order of the text.
     """
     found = (read.select("row", F.posexplode("rare").alias("at", "word")).join(mix.words, "word", "left")
-             .select("row", F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("mix", F.lit(0)).alias("mix"))
-                     .alias("word"))
-             .repartition("row").groupBy("row").agg(F.array_sort(F.collect_list("word")).alias("rare")))
+             .select("row", "at", F.coalesce("code", F.lit(0)).alias("code"))
+             .repartition("row").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "code"))).alias("rare")))
     texts_read = read.select("row", key, "held_out", "symbols").join(found, "row", "left").drop("row")
     first_shape = len(vocab.symbol)
     log_counts = np.concatenate((np.log10(vocab.counts + 1.0), np.zeros(SHAPES)))
     known = np.concatenate((vocab.counts > 0, np.zeros(SHAPES, bool)))
-    shifts, mask = mix.bits * np.arange(len(model.start)), (1 << mix.bits) - 1
-    shared = read.sparkSession.sparkContext.broadcast((model, log_counts, known, mix.unseen, mix.total))
+    shares = replace(mix, words=None)  # the words' table stays in Spark
+    shared = read.sparkSession.sparkContext.broadcast((model, log_counts, known, shares))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, counted, seen, unseen, total = shared.value
+        fitted, counted, seen, shares = shared.value
         for batch in batches:
             for part in slices(batch, "symbols", SYMBOL_BYTES):
                 rows = symbol_rows(part.column("symbols"))
@@ -359,11 +367,11 @@ def score_symbols(read: DataFrame, key: str, vocab: Vocabulary, model: Model, mi
                 logs, is_known = counted[lanes.symbols], seen[lanes.symbols]
                 at = lanes.places[lanes.symbols[lanes.places] >= first_shape]
                 if len(at):
-                    _, n, packed = part.column("rare").take(pa.array(lanes.order)).flatten().flatten()
-                    n, packed = n.to_numpy(), packed.to_numpy()
+                    codes = part.column("rare").take(pa.array(lanes.order)).flatten().flatten()[1]
+                    n, share = shares.read(codes.to_numpy())
                     shapes = lanes.symbols[at] - first_shape
-                    weights = np.where(n[:, None] > 0, packed[:, None] >> shifts & mask, unseen[shapes])
-                    emitted[at] *= (n[:, None] + 1.0) * weights / total[shapes]
+                    share = np.where(n[:, None] > 0, share, shares.unseen[shapes])
+                    emitted[at] *= (n[:, None] + 1.0) * share / shares.total[shapes]
                     logs[at], is_known[at] = np.log10(n + 1.0), n > 0
                 lengths = np.array([len(r) for r in rows])
                 begins = np.cumsum(lengths[lanes.order]) - lengths[lanes.order]
