@@ -395,6 +395,20 @@ def cross_instrument_signal_job(spark, root):
     return market.cross_instrument_signal(_features(spark, root))
 
 
+def price_impact_job(spark, root):
+    return market.price_impact(_cleaned(spark, root))
+
+
+def sweep_cost_job(spark, root):
+    return market.sweep_cost(_t(spark, root, "feed_records"))
+
+
+def position_backtest_job(spark, root):
+    """Trade every instrument's ridge signal on its test rows."""
+    d, coefs = _fit(spark, root, ("ridge",))
+    return market.position_backtest(linear.score(d.filter(F.col("split") == "test"), coefs, ["instrument_id"]))
+
+
 # ---- scored rows ---------------------------------------------------------------
 
 def nonfinite_counts_job(spark, root):
