@@ -27,9 +27,9 @@ from tickframe.sources.ingest import ingest_report
 from tickframe.streaming import features as streaming_features
 from tickframe.streaming import quotes as streaming_quotes
 from tickframe.streaming import snapshots as streaming_snapshots
-from tickframe.sources.runlog import log_runs, read_results, write_results
+from tickframe.sources.runlog import log_runs, logged_runs, read_results, write_results
 from tickframe.sources.manifest import write_feature_manifest
-from tickframe.sources.models import load_model, save_model
+from tickframe.sources.models import load_model, save_model, save_trees
 from tickframe.sources.tables import (fingerprint, publish, read_table, stage_exists, stage_root,
                                      stored, table_shape)
 
@@ -581,27 +581,32 @@ def feature_ablation_job(spark, root):
     return linear.feature_ablation(_split_features(spark, root))
 
 
-def linear_phase_job(spark, root):
-    """OLS, ridge and lasso per instrument; metrics per split, run log and saved models."""
-    stages, started = new_stages(spark, "linear_phase"), datetime.now(timezone.utc)
-    by = ["instrument_id"]
-    d, coefs = _fit(spark, root, ("ols", "ridge", "lasso"))
-    for m in ("ols", "ridge", "lasso"):
-        save_model(coefs.filter(F.col("model") == m), f"linear/{m}")
-    # Three coefficient rows per instrument: one read of the feature rows
+def _linear_records(d, coefs, by):
+    """One run record per group and model, with metrics of the train and test rows."""
+    # Several coefficient rows per group: one read of the feature rows
     # scores every model, and one aggregate gives all their metrics.
     scored = linear.score(d, coefs, by, carry=["model"]).withColumn("y", F.col(linear.TARGET))
     met = linear.split_fit_metrics(scored, by + ["model", "split"])
     allm = met.join(coefs.select(*by, "model", F.col("secs").alias("train_time_sec")), by + ["model"])
     metrics = ["r2", "mae_bps", "rmse_bps", "direction_acc_all", "direction_acc_nonzero",
                "correlation", "pct_zeros"]
-    wide = allm.groupBy("instrument_id", "model", "train_time_sec").pivot("split", ["train", "test"]) \
+    wide = allm.groupBy(*by, "model", "train_time_sec").pivot("split", ["train", "test"]) \
         .agg(F.first("n").alias("n"), *[F.first(c).alias(c) for c in metrics])
-    out = wide.select(
-        "instrument_id", "model", F.lit(linear.TARGET).alias("horizon"),
+    return wide.select(
+        *by, "model", F.lit(linear.TARGET).alias("horizon"),
         F.lit(len(FEATURES)).cast("bigint").alias("n_features"),
         F.col("train_n").alias("n_train"), F.col("test_n").alias("n_test"), "train_time_sec",
         *[F.col(f"train_{c}") for c in metrics], *[F.col(f"test_{c}") for c in metrics])
+
+
+def linear_phase_job(spark, root):
+    """OLS, ridge and lasso per instrument; metrics per split, run log and saved models."""
+    stages, started = new_stages(spark, "linear_phase"), datetime.now(timezone.utc)
+    by = ["instrument_id"]
+    d, coefs = _fit(spark, root, ("ols", "ridge", "lasso"))
+    for m in ("ols", "ridge", "lasso"):
+        save_model(coefs.filter(F.col("model") == m), f"linear/{m}")
+    out = _linear_records(d, coefs, by)
     out = materialize(spark, out, stages.path("metrics"))
     log_runs(out, "linear", started)
     return out
@@ -790,6 +795,45 @@ def boosting_sweep_phase_job(spark, root):
     return res
 
 
+def phase_comparison_job(spark, root):
+    """Train every kind of model on the same time cuts, log the runs and rank them from the log.
+
+    Linear models train up to the last cut, tree models up to the first one, and boosting
+    stops on the rows between.  Linear models, the forest, the boosted model and the best
+    preset by test R² are stored.
+    """
+    started = datetime.now(timezone.utc)
+    d = trees.design(trees.pooled_splits(_features(spark, root))).persist()
+    train, val = (d.filter(F.col("split") == s) for s in ("train", "val"))
+
+    by = ["_all"]
+    seen = d.withColumns({"_all": F.lit(0), "split": F.when(F.col("split") == "test", "test").otherwise("train")})
+    coefs = linear.fit_linear(seen.filter(F.col("split") == "train"), by, ("ols", "ridge", "lasso"))
+    save_model(coefs, "comparison/linear")
+    log_runs(_linear_records(seen, coefs, by).drop(*by), "linear", started)
+
+    def log(fitted, attrs):
+        record = stored(trees.run_row(spark, trees.fit_metrics(fitted.model, d), attrs), "run_record")
+        log_runs(record, attrs["phase"], started)
+        return record.first()["test_r2"]
+
+    forest = trees.fit_forest(train)
+    log(forest, _forest_attrs(forest))
+    save_trees(spark, forest.model, "comparison/random_forest")
+    boosted = trees.fit_boosted(train, val)
+    log(boosted, _boost_attrs(boosted, "hist_gbt"))
+    save_trees(spark, boosted.model, "comparison/hist_gbt")
+    best, best_r2 = None, None
+    for name, params in trees.sweep_configs():
+        fitted = trees.fit_boosted(train, val, params, trees.SWEEP_PATIENCE)
+        r2 = log(fitted, _boost_attrs(fitted, f"boost_{name}", "boosting_sweep", params))
+        if best is None or r2 is not None and (best_r2 is None or r2 > best_r2):
+            best, best_r2 = fitted, r2
+    save_trees(spark, best.model, "comparison/boost_best")
+    d.unpersist()
+    return stored(runs.phase_comparison(logged_runs(spark).filter(F.col("started_at") >= F.lit(started))), "comparison")
+
+
 def _score_stored(spark, root) -> DataFrame:
     """Fit and store each instrument's ridge model, then score its test rows with the stored one."""
     d, coefs = _fit(spark, root, ("ridge",))
