@@ -795,6 +795,27 @@ def boosting_sweep_phase_job(spark, root):
     return res
 
 
+def _every_tree_model(train, val):
+    """Fit the forest, the boosted model and the boosted presets in turn, each with its run attributes."""
+    forest = trees.fit_forest(train)
+    yield forest, _forest_attrs(forest)
+    boosted = trees.fit_boosted(train, val)
+    yield boosted, _boost_attrs(boosted, "hist_gbt")
+    for name, params in trees.sweep_configs():
+        fitted = trees.fit_boosted(train, val, params, trees.SWEEP_PATIENCE)
+        yield fitted, _boost_attrs(fitted, f"boost_{name}", "boosting_sweep", params)
+
+
+def tree_feature_importance_job(spark, root):
+    """All features of every tree model, ranked by their share in the reduction of squared error."""
+    d, train, val = _tree_data(spark, root)
+    n_train = train.count()
+    rows = [(attrs["model"], feature, share, rank, n_train) for fitted, attrs in _every_tree_model(train, val)
+            for rank, feature, share in trees.ranked_importances(fitted.model)]
+    d.unpersist()
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank bigint, n_train bigint")
+
+
 def phase_comparison_job(spark, root):
     """Train every kind of model on the same time cuts, log the runs and rank them from the log.
 
@@ -817,17 +838,12 @@ def phase_comparison_job(spark, root):
         log_runs(record, attrs["phase"], started)
         return record.first()["test_r2"]
 
-    forest = trees.fit_forest(train)
-    log(forest, _forest_attrs(forest))
-    save_trees(spark, forest.model, "comparison/random_forest")
-    boosted = trees.fit_boosted(train, val)
-    log(boosted, _boost_attrs(boosted, "hist_gbt"))
-    save_trees(spark, boosted.model, "comparison/hist_gbt")
     best, best_r2 = None, None
-    for name, params in trees.sweep_configs():
-        fitted = trees.fit_boosted(train, val, params, trees.SWEEP_PATIENCE)
-        r2 = log(fitted, _boost_attrs(fitted, f"boost_{name}", "boosting_sweep", params))
-        if best is None or r2 is not None and (best_r2 is None or r2 > best_r2):
+    for fitted, attrs in _every_tree_model(train, val):
+        r2 = log(fitted, attrs)
+        if attrs["phase"] != "boosting_sweep":
+            save_trees(spark, fitted.model, f"comparison/{attrs['model']}")
+        elif best is None or r2 is not None and (best_r2 is None or r2 > best_r2):
             best, best_r2 = fitted, r2
     save_trees(spark, best.model, "comparison/boost_best")
     d.unpersist()
