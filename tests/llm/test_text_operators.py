@@ -120,6 +120,15 @@ def test_rare_words_follow_their_own_states(spark, monkeypatch):
     assert np.allclose(((n[:, None] + 1) * share).sum(0) + mix.unseen[shape], mix.total[shape], rtol=1e-12)
 
 
+def test_scores_without_training_texts(spark):
+    schema = "doc_id long, text string"
+    assert hmm.score_texts(spark.createDataFrame([], schema), F.lit(False)).count() == 0
+    unseen = spark.createDataFrame([(1, "never seen"), (2, None)], schema)
+    got = {r.doc_id: r for r in hmm.score_texts(unseen, F.lit(True)).collect()}
+    assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens) for i in (1, 2)] == [(3, 0, 0), (1, 0, 0)]
+    assert got[1].score < got[2].score < 0
+
+
 def test_quality_counts_and_group_limits(spark):
     assert quality.text_counts(b"a b c a b c\n\nx #\nx #") == (10, 10, 2, 3, 1, 6)
     clean = " ".join(f"word{i}" for i in range(80))

@@ -150,7 +150,8 @@ class Vocabulary:
         self.size = len(frequent) + SHAPES
         # Every shape has a share for its tokens, one more for each word, and one for unseen words.
         self.shares = shape_tokens + shape_words + 1
-        symbols = np.concatenate((self.counts, self.shares)).astype(float)
+        # The end counts at least once, so that texts have a probability without training rows too.
+        symbols = np.maximum(np.concatenate((self.counts, self.shares)), 1).astype(float)
         self.overall = symbols / symbols.sum()
 
     def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
