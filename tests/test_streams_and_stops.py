@@ -1,6 +1,10 @@
 """Streams over folder tables, and the boosting stop."""
 
+import pytest
+
+from tickframe.plans import jobs
 from tickframe.plans.trees import stopping_round
+from tickframe.sources.tables import finished_stages
 from tickframe.streaming.sources import file_stream
 
 
@@ -17,3 +21,20 @@ def test_boosting_stops_at_the_first_stall():
     errors = [5.0, 4.0] + [4.5] * 30 + [1.0]
     assert stopping_round(errors, 30) == (2, 32, True)
     assert stopping_round(errors[:20], 30) == (2, 20, False)
+
+
+@pytest.fixture
+def unordered(spark, data_dir, tmp_path):
+    """A folder of tables in six files each that do not follow each other in time."""
+    for table in ("book_events", "instruments"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(6).write.parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+def test_stored_files_stream_in_order_and_in_one_batch(spark, unordered, monkeypatch):
+    stages, inputs = [], jobs._stream_inputs
+    monkeypatch.setattr(jobs, "_stream_inputs", lambda *args: stages.append(args[2]) or inputs(*args))
+    got = sorted(r.seq for r in jobs.stream_snapshots_job(spark, unordered).collect())
+    assert got == sorted(r.seq for r in jobs.sample_snapshots_job(spark, unordered).collect())
+    # The last batch closes what was still open.
+    assert finished_stages(spark, stages[0].path("stream") + "/state") == ["batch-0", "batch-1"]
