@@ -38,3 +38,8 @@ def test_stored_files_stream_in_order_and_in_one_batch(spark, unordered, monkeyp
     assert got == sorted(r.seq for r in jobs.sample_snapshots_job(spark, unordered).collect())
     # The last batch closes what was still open.
     assert finished_stages(spark, stages[0].path("stream") + "/state") == ["batch-0", "batch-1"]
+
+
+def test_features_of_stored_files_lack_no_row(spark, unordered):
+    got = sorted(r.seq for r in jobs.stream_features_labels_job(spark, unordered).collect())
+    assert got and got == sorted(r.seq for r in jobs.feature_table_job(spark, unordered).collect())
