@@ -1,9 +1,13 @@
 """Streams over folder tables, and the boosting stop."""
 
+import random
+
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
-from tickframe.plans import jobs
-from tickframe.plans.trees import stopping_round
+from tickframe.plans import jobs, trees
+from tickframe.plans.trees import first_rounds, stopping_round
 from tickframe.sources.tables import finished_stages
 from tickframe.streaming.sources import file_stream
 
@@ -43,3 +47,38 @@ def test_stored_files_stream_in_order_and_in_one_batch(spark, unordered, monkeyp
 def test_features_of_stored_files_lack_no_row(spark, unordered):
     got = sorted(r.seq for r in jobs.stream_features_labels_job(spark, unordered).collect())
     assert got and got == sorted(r.seq for r in jobs.feature_table_job(spark, unordered).collect())
+
+
+def test_a_cut_boosted_model_equals_a_shorter_fit(spark, tmp_path):
+    draw = random.Random(5)
+    data = spark.createDataFrame([(Vectors.dense(x, draw.random(), 0.0), x * x + draw.random())
+                                  for x in (draw.random() for _ in range(300))], ["features", "label"])
+    settings = dict(maxDepth=3, seed=7, subsamplingRate=0.8, featureSubsetStrategy="0.8")
+    cut = first_rounds(GBTRegressor(maxIter=6, **settings).fit(data), 3)
+    short = GBTRegressor(maxIter=3, **settings).fit(data)
+    assert cut.toDebugString.split("\n")[1:] == short.toDebugString.split("\n")[1:]
+    assert cut.featureImportances == short.featureImportances and cut.getMaxIter() == 3
+    cut.save(str(tmp_path / "cut"))
+    scores = [[r.prediction for r in m.transform(data).collect()]
+              for m in (short, cut, GBTRegressionModel.load(str(tmp_path / "cut")))]
+    assert scores[0] == scores[1] == scores[2]
+
+
+def test_boosting_is_not_fitted_again_for_its_best_round(monkeypatch):
+    fits = []
+
+    class Model:
+        def evaluateEachIteration(self, val, loss):
+            return [3.0, 1.0, 2.0, 2.0]
+
+    class Regressor:
+        def __init__(self, **settings):
+            fits.append(settings["maxIter"])
+
+        def fit(self, train):
+            return Model()
+
+    monkeypatch.setattr(trees, "GBTRegressor", Regressor)
+    monkeypatch.setattr(trees, "first_rounds", lambda model, rounds: rounds)
+    fitted = trees.fit_boosted(None, None, dict(maxIter=50), patience=2)
+    assert fits == [4] and fitted.model == fitted.best_round == 2
