@@ -1,6 +1,7 @@
 """Streams over folder tables, and the boosting stop."""
 
 import random
+from threading import Barrier
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -82,3 +83,43 @@ def test_boosting_is_not_fitted_again_for_its_best_round(monkeypatch):
     monkeypatch.setattr(trees, "first_rounds", lambda model, rounds: rounds)
     fitted = trees.fit_boosted(None, None, dict(maxIter=50), patience=2)
     assert fits == [4] and fitted.model == fitted.best_round == 2
+
+
+def test_boosted_models_are_fitted_at_the_same_time(monkeypatch):
+    together = Barrier(3, timeout=20)
+
+    def fit(train, val, params, patience):
+        together.wait()
+        return params["maxIter"] + patience
+
+    monkeypatch.setattr(trees, "fit_boosted", fit)
+    configs = [(name, dict(maxIter=n), 2) for n, name in enumerate("abc")]
+    assert [(name, fitted) for name, _, fitted in trees.fit_boosted_configs(None, None, configs)] == [("a", 2), ("b", 3), ("c", 4)]
+
+
+@pytest.fixture
+def scattered(spark):
+    """Few rows in many partitions."""
+    rows = [(n, 1, Vectors.dense(n % 7, n % 3), float(n % 7)) for n in range(60)]
+    return spark.createDataFrame(rows, ["seq", "instrument_id", "features", "label"]).repartition(12)
+
+
+def test_the_forest_keeps_each_rows_place_in_its_trees(scattered):
+    model = trees.fit_forest(scattered, dict(trees.FOREST, numTrees=2, maxDepth=2)).model
+    assert model.getCacheNodeIds() and model.getMaxMemoryInMB() == 1024
+
+
+def test_few_rows_make_one_task_per_bag(scattered, monkeypatch):
+    class Fitting(Exception):
+        pass
+
+    class Regressor:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            raise Fitting(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(trees, "RandomForestRegressor", Regressor)
+    with pytest.raises(Fitting, match="^1$"):
+        trees.oob_score(scattered, dict(trees.FOREST, numTrees=1))
