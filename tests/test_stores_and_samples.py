@@ -7,7 +7,7 @@ from tickframe.operators.sampling import hash_key
 from tickframe.plans.pipeline import materialize
 from tickframe.plans.validation import scatter_sample
 from tickframe.sources.runlog import read_log, write_results
-from tickframe.sources.tables import fingerprint
+from tickframe.sources.tables import fingerprint, write_stage
 from util import events
 
 
@@ -60,3 +60,9 @@ def test_short_series_split_like_long_ones(spark):
     assert {(r.seq, r.split) for r in splits.time_split(df).collect()} == {
         (0, "test"), (3, "train"), (2, "train"), (1, "test")}
     assert {r.role for r in splits.walk_forward_folds(df).collect()} == {"train"}
+
+
+def test_stages_are_packed_tightly(spark, tmp_path):
+    write_stage(spark.range(10), str(tmp_path / "s"))
+    assert [f.name.endswith(".zstd.parquet") for f in (tmp_path / "s").glob("part-*")].count(False) == 0
+    assert spark.read.parquet(str(tmp_path / "s")).count() == 10
