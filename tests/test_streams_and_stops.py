@@ -6,9 +6,11 @@ from threading import Barrier
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
 from tickframe.plans import jobs, trees
 from tickframe.plans.trees import first_rounds, stopping_round
+from tickframe.schema import FEATURES
 from tickframe.sources.tables import finished_stages
 from tickframe.streaming.sources import file_stream
 
@@ -123,3 +125,16 @@ def test_few_rows_make_one_task_per_bag(scattered, monkeypatch):
     monkeypatch.setattr(trees, "RandomForestRegressor", Regressor)
     with pytest.raises(Fitting, match="^1$"):
         trees.oob_score(scattered, dict(trees.FOREST, numTrees=1))
+
+
+def test_fits_share_few_equal_parts_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(trees, "FEW_TASK_ROWS", 200)
+    monkeypatch.setattr(trees, "MOST_TASK_ROWS", 400)
+    # One part holds most rows, eleven hold almost none.
+    values = [F.col("seq").cast("double").alias(f) for f in FEATURES]
+    table = spark.range(1000).withColumnRenamed("id", "seq").repartition(12, F.greatest("seq", F.lit(950)))
+    rows = trees.fit_rows(table.select("seq", F.lit(1).alias("instrument_id"), F.lit("train").alias("split"),
+                                       *values, F.col("seq").cast("double").alias(trees.TARGET)))
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    rows.unpersist()
+    assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= 12
