@@ -5,7 +5,7 @@ from threading import Barrier
 
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tickframe.plans import jobs, trees
@@ -138,3 +138,16 @@ def test_fits_share_few_equal_parts_of_the_rows(spark, monkeypatch):
     sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     rows.unpersist()
     assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= 12
+
+
+def test_the_out_of_bag_score_is_that_of_the_given_forest(scattered, monkeypatch, tmp_path):
+    params = dict(trees.FOREST, numTrees=5, maxDepth=3, minInstancesPerNode=1)
+    expected = trees.oob_score(scattered, params)
+    forest = trees.fit_bagged_forest(scattered, params).model
+    monkeypatch.setattr(trees, "RandomForestRegressor", None)
+    assert trees.oob_score(scattered, params, forest=forest) == pytest.approx(expected)
+    assert forest.getNumTrees == len(forest.trees) == 5
+    forest.save(str(tmp_path / "forest"))
+    stored = RandomForestRegressionModel.load(str(tmp_path / "forest"))
+    for row in stored.transform(scattered).collect():
+        assert row.prediction == pytest.approx(sum(t.predict(row.features) for t in forest.trees) / 5)
