@@ -135,8 +135,10 @@ def test_fits_share_few_equal_parts_of_the_rows(spark, monkeypatch):
     table = spark.range(1000).withColumnRenamed("id", "seq").repartition(12, F.greatest("seq", F.lit(950)))
     rows = trees.fit_rows(table.select("seq", F.lit(1).alias("instrument_id"), F.lit("train").alias("split"),
                                        *values, F.col("seq").cast("double").alias(trees.TARGET)))
-    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    parts = rows.rdd.map(lambda r: r.seq).glom().collect()
+    sizes = [len(part) for part in parts]
     rows.unpersist()
+    assert all(part == sorted(part) for part in parts)
     assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= 12
 
 
