@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickframe.functions.features import FEATURE_LAYERS_SQL, feature_group, manifest_position
 from tickframe.functions.moments import Moments, correlations, moments, per_group
@@ -120,13 +122,38 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+# Values that one task tells apart at most, so that its memory does not grow with the table.
+DISTINCT_TASK_VALUES = 1 << 21
+
+
+def distinct_counts(df: DataFrame, cols: Sequence[str], value_type: str, n_rows: int) -> DataFrame:
+    """Exact number of distinct non-NULL values per column of a table of ``n_rows`` rows.
+
+    Each batch of rows sends every value once, so a frequent value does not pile up anywhere.
+    The values are told apart after the shuffle, in as many tasks as their number asks for.
+    """
+    cols = list(cols)
+    schema = T.StructType.fromDDL(f"column string, value {value_type}")
+    arrow = to_arrow_schema(schema)
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(cols, batch.columns):
+                values = column.unique().drop_null()
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(values)), values], schema=arrow)
+
+    tasks = max(1, -(-n_rows * len(cols) // DISTINCT_TASK_VALUES))
+    values = df.select(*[F.col(c).cast(value_type).alias(c) for c in cols]).mapInArrow(once, schema)
+    return (values.repartition(tasks, "column", "value").groupBy("column", "value").agg(F.lit(1).alias("_one"))
+            .groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct")))
+
+
 def column_profile(df: DataFrame, distinct: bool = True) -> DataFrame:
     """Per column: type, NULLs, zeros, exact distinct count, and moments if numeric.
 
     Integer columns are profiled in a BIGINT long table and floating columns in
     a DOUBLE one, so large integers never collide when counted.  Distinct
-    counts are a two-level aggregation (per value, then per column); they shuffle
-    the values, so ``distinct=False`` leaves them out and only tells in
+    counts (:func:`distinct_counts`) shuffle the values, so ``distinct=False`` leaves them out and only tells in
     ``constant`` whether a column has at most one value.
     """
     fields = df.schema.fields
@@ -139,6 +166,7 @@ def column_profile(df: DataFrame, distinct: bool = True) -> DataFrame:
     types = df.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(fields)],
         "column string, data_type string, _pos int")
+    n_rows = df.count() if distinct else 0
     parts = []
     for vtype, cols in groups.items():
         if not cols:
@@ -159,9 +187,7 @@ def column_profile(df: DataFrame, distinct: bool = True) -> DataFrame:
         if not distinct:
             parts.append(stats)
             continue
-        values = (long.filter(v.isNotNull()).groupBy("column", "value").agg(F.lit(1).alias("_one"))
-                    .groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct")))
-        parts.append(stats.join(values, "column", "left"))
+        parts.append(stats.join(distinct_counts(df, cols, vtype, n_rows), "column", "left"))
     prof = parts[0]
     for p in parts[1:]:
         prof = prof.unionByName(p)
